@@ -64,15 +64,16 @@ def route_divisible(
     """Every row tagged ``divisible_by``, ``not_divisible_by`` or ``error`` for ``divisor``.
 
     Numeric strings count as numbers. Other strings, nulls and a zero divisor
-    are errors carrying the text Python raises for ``value % divisor``.
+    are errors carrying the text Python raises for ``value % divisor``; a zero
+    divisor rejects every non-null value.
     """
     v = F.col(value)
     number = plain_int(v)
     d = F.lit(int(divisor))
     error = (
         F.when(v.isNull(), F.lit(NONE_MOD_ERROR))
-        .when(number.isNull(), F.lit(STRING_MOD_ERROR))
         .when(d == 0, F.lit(ZERO_MOD_ERROR))
+        .when(number.isNull(), F.lit(STRING_MOD_ERROR))
     )
     output = (
         F.when(error.isNotNull(), F.lit(ERROR))
