@@ -10,7 +10,7 @@ element) and as ``{"k": payload}``. Any trailing text breaks at least one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MALFORMED = "malformed JSON"
@@ -24,21 +24,34 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_object(value: Column) -> Column:
-    """VARIANT holding ``{"k": payload}`` when the bytes are one strict JSON object, else null.
+def with_object(df: DataFrame, value: str = "value", name: str = "_obj") -> DataFrame:
+    """``df`` plus a VARIANT column ``name`` holding ``{"k": payload}`` when the bytes in
+    ``value`` are one strict JSON object, else null.
 
-    Keys of the object are then read with :func:`field` as ``$.k.<key>``.
+    Keys of the object are then read with :func:`field` as ``$.k.<key>``. Both
+    parses happen inside a generator, so each runs once per row: Catalyst
+    neither inlines them into later expressions nor pushes filters below them.
     """
-    text = value.cast("string")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    text = F.col(value).cast("string")
+    parsed = df.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_listed"),
+                    F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).alias("_wrapped"),
+                )
+            )
+        ),
+    )
+    listed = F.col("_listed")
     ok = (
         F.is_valid_utf8(text)
         & text.rlike(_OBJECT_START)
         & listed.isNotNull()
         & F.try_variant_get(listed, "$[1]", "variant").isNull()
     )
-    return F.when(ok, wrapped)
+    return parsed.withColumn(name, F.when(ok, F.col("_wrapped"))).drop("_listed", "_wrapped")
 
 
 def field(obj: Column, key: str) -> Column:

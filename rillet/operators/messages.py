@@ -36,7 +36,8 @@ def first_delivery(df: DataFrame, key: str = "message_id") -> DataFrame:
 
 def tag_rides(messages: DataFrame) -> DataFrame:
     """Every message with ride fields, ``event_time`` from the ts attribute and ``error``."""
-    obj = jsonmsg.parse_object(F.col("value"))
+    messages = jsonmsg.with_object(messages)
+    obj = F.col("_obj")
     ts = F.col("attributes").getItem("ts")
     event_time = ts_attribute_time(ts)
     error = F.coalesce(
@@ -78,7 +79,8 @@ def ingest_rides(messages: DataFrame, dedupe: bool = True) -> Routed:
 
 def ride_payload_checks(messages: DataFrame) -> DataFrame:
     """Rides whose payload passes the JSON and key checks, ignoring the ts attribute."""
-    obj = jsonmsg.parse_object(F.col("value"))
+    messages = jsonmsg.with_object(messages)
+    obj = F.col("_obj")
     return messages.where(jsonmsg.first_failure(obj, RIDE_KEYS).isNull()).select(
         "message_id",
         "publish_time",
@@ -107,7 +109,8 @@ def ride_event_times(messages: DataFrame) -> DataFrame:
 
 def tag_scores(messages: DataFrame) -> DataFrame:
     """Every message with score fields, ``event_time`` from the payload and ``error``."""
-    obj = jsonmsg.parse_object(F.col("value"))
+    messages = jsonmsg.with_object(messages)
+    obj = F.col("_obj")
     seconds = F.try_variant_get(obj, "$.k.timestamp", "decimal(38,6)")
     in_range = F.abs(seconds) < MAX_EPOCH_SECONDS
     error = F.coalesce(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rillet.functions.fingerprint import fingerprint
 from rillet.functions.times import wall_clock
 from rillet.operators import aggregates, messages, windows
-from rillet.sources.files import read_named
+from rillet.sources.files import read_named, spread
 from rillet.sources.messages import json_object_message
 from rillet.streaming.watermark import replay_late_drop
 
@@ -30,7 +30,7 @@ SUMMARY_COLUMNS = ["window_start", "window_end", "ride_status", "passenger_count
 
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "ride_messages")
+    return spread(read_named(spark, data_dir, "ride_messages"))
 
 
 def _routed(spark: SparkSession, data_dir: str):

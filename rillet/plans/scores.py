@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import aggregates, messages, windows
-from rillet.sources.files import read_named
+from rillet.sources.files import read_named, spread
 from rillet.streaming.panes import replay_late_panes
 from rillet.streaming.watermark import replay_late_drop
 
@@ -24,7 +24,7 @@ TOTAL_COLUMNS = ["window_start", "window_end", "player", "total"]
 
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "score_messages")
+    return spread(read_named(spark, data_dir, "score_messages"))
 
 
 def _routed(spark: SparkSession, data_dir: str):

@@ -31,14 +31,14 @@ from rillet.operators.transactions import (
     strict_check,
     tag_transactions,
 )
-from rillet.sources.files import read_named, read_text_lines
+from rillet.sources.files import read_named, read_text_lines, spread
 from rillet.sources.tables import append_table, write_dead_letters
 
 VALID_COLUMNS = ["line_id", "store_id", "txn_date", "product_name", "qty", "amount"]
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "txn_lines")
+    return spread(read_named(spark, data_dir, "txn_lines"))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:

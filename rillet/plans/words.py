@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators import text
-from rillet.sources.files import read_named, read_text_lines, write_text_lines
+from rillet.sources.files import read_named, read_text_lines, spread, write_text_lines
 
 SMALL_OUTPUT = "small_words"
 LARGE_OUTPUT = "larger_than_average_words"
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "text_lines")
+    return spread(read_named(spark, data_dir, "text_lines"))
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

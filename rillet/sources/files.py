@@ -34,6 +34,22 @@ def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows read from fewer splits than the session has cores over all cores.
+
+    Validation runs JSON parsing and pattern checks per row; a table stored as
+    one large row group would otherwise be checked by a single task. Inputs
+    that already have at least one split per core (any large table) pass
+    through unchanged and never pay for the extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df if splits >= target else df.repartition(target)
+
+
 def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row as sharded text files in ``path``."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
