@@ -254,5 +254,78 @@ def mean_qty_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.mean_by_key(_valid(spark, data_dir), "product_name", "qty", "mean_qty", "lines")
 
 
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return, over the table registered
+# as the view ``txn_lines``; the test suite compares both.
+
+_TRANSACTION_CTES = r"""
+WITH parts AS (
+    SELECT line_id, file_name, value, string_split(value, ',') AS p FROM txn_lines
+), checked AS (
+    SELECT *, len(p) AS n,
+        CASE WHEN len(p) >= 5 AND regexp_matches(p[5],
+            '^[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*[+-]?[0-9]+(_[0-9]+)*[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')
+        THEN TRY_CAST(regexp_replace(p[5], '[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}_]', '', 'g') AS BIGINT) END AS qty,
+        CASE WHEN len(p) >= 6 AND regexp_matches(p[6],
+            '^[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*[+-]?(([0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?|\.[0-9]+(_[0-9]+)*)([eE][+-]?[0-9]+(_[0-9]+)*)?|(?i:inf|infinity|nan))[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')
+        THEN CASE WHEN lower(p[6]) LIKE '%nan%' THEN 'nan'::DOUBLE
+             ELSE TRY_CAST(regexp_replace(p[6], '[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}_]', '', 'g') AS DOUBLE) END
+        END AS amount
+    FROM parts
+), valid AS (
+    SELECT line_id, file_name, p[1] AS txn_date, p[2] AS txn_id, p[3] AS store_id, p[4] AS product_name, qty, amount
+    FROM checked WHERE n >= 6 AND qty IS NOT NULL AND amount IS NOT NULL
+)
+"""
+
+VALID_TRANSACTIONS_SQL = _TRANSACTION_CTES + """
+SELECT line_id, store_id, txn_date, product_name, qty, amount FROM valid
+"""
+
+STORE_PRODUCT_TOTALS_SQL = _TRANSACTION_CTES + """
+SELECT store_id, product_name, sum(qty)::BIGINT AS qty, sum(amount) AS sales, count(*)::BIGINT AS lines
+FROM valid GROUP BY store_id, product_name
+"""
+
+PRODUCT_LINE_COUNTS_SQL = _TRANSACTION_CTES + """
+SELECT product_name, count(*)::BIGINT AS n FROM valid GROUP BY product_name
+"""
+
+MEAN_QTY_BY_PRODUCT_SQL = _TRANSACTION_CTES + """
+SELECT product_name, avg(qty) AS mean_qty, count(*)::BIGINT AS lines FROM valid GROUP BY product_name
+"""
+
+TRANSACTION_INGEST_BALANCE_SQL = _TRANSACTION_CTES + """
+SELECT c.file_name, count(*)::BIGINT AS lines, count(v.line_id)::BIGINT AS valid,
+       (count(*) - count(v.line_id))::BIGINT AS rejected
+FROM checked c LEFT JOIN valid v ON c.line_id = v.line_id
+GROUP BY c.file_name
+"""
+
+STORE_OUTPUT_ROW_COUNTS_SQL = _TRANSACTION_CTES + """
+SELECT 'store_table' AS output, count(DISTINCT store_id)::BIGINT AS row_count FROM valid
+UNION ALL
+SELECT 'error_table', ((SELECT count(*) FROM txn_lines) - (SELECT count(*) FROM valid))::BIGINT
+"""
+
+STORE_DAILY_SALES_SQL = _TRANSACTION_CTES + r"""
+, dated AS (
+    SELECT store_id, amount,
+        CASE WHEN regexp_matches(txn_date, '^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*$')
+             THEN date_trunc('day', TRY_CAST(replace(trim(txn_date), 'T', ' ') AS TIMESTAMP)) END AS day
+    FROM valid
+)
+SELECT store_id, day AS window_start, day + INTERVAL 1 DAY AS window_end, sum(amount) AS sales, count(*)::BIGINT AS lines
+FROM dated WHERE day IS NOT NULL GROUP BY store_id, day
+"""
+
+TXN_LINES_FINGERPRINT_SQL = """
+SELECT count(*)::BIGINT AS row_count,
+       coalesce(sum(('0x' || substr(sha1(concat_ws(chr(31), line_id::VARCHAR, file_name, line_no::VARCHAR, value)), 1, 15))::UBIGINT::DECIMAL(38,0)), 0)::DECIMAL(38,0) AS fingerprint
+FROM txn_lines
+"""
+
+
 if __name__ == "__main__":
     main()

@@ -114,5 +114,36 @@ def cold_day_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("month", "cold_days", "readings", mean.alias("global_mean"))
 
 
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return, over the view ``weather_readings``.
+
+GLOBAL_MEAN_TEMPERATURE_SQL = """
+SELECT count(mean_temp)::BIGINT AS readings, avg(mean_temp) AS mean_temp FROM weather_readings
+"""
+
+MONTHLY_MEAN_TEMPERATURE_SQL = """
+SELECT month, avg(mean_temp) AS mean_temp, count(mean_temp)::BIGINT AS readings FROM weather_readings GROUP BY month
+"""
+
+STATION_MEAN_TEMPERATURE_SQL = """
+SELECT station_number, avg(mean_temp) AS mean_temp, count(mean_temp)::BIGINT AS readings,
+       min(make_date(year, month, day)) AS first_day, max(make_date(year, month, day)) AS last_day
+FROM weather_readings GROUP BY station_number
+"""
+
+COLD_DAYS_JOB_SQL = """
+SELECT year, month, day, mean_temp FROM weather_readings
+WHERE month = 7 AND mean_temp < (SELECT avg(mean_temp) FROM weather_readings)
+"""
+
+COLD_DAY_COUNTS_BY_MONTH_SQL = """
+WITH g AS (SELECT avg(mean_temp) AS m FROM weather_readings)
+SELECT month, count(*) FILTER (WHERE mean_temp < g.m)::BIGINT AS cold_days,
+       count(mean_temp)::BIGINT AS readings, any_value(g.m) AS global_mean
+FROM weather_readings, g GROUP BY month
+"""
+
+
 if __name__ == "__main__":
     main()

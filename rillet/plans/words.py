@@ -139,5 +139,50 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return, over the view ``text_lines``.
+
+_TOKEN_CTE = r"""
+WITH tokens AS (
+    SELECT line_id, unnest(regexp_extract_all(value, '[\p{L}\p{N}_'']+')) AS word FROM text_lines
+), counts AS (
+    SELECT word, count(*)::BIGINT AS count, length(word)::BIGINT AS length FROM tokens GROUP BY word
+)
+"""
+
+WORD_COUNTS_SQL = _TOKEN_CTE + "SELECT word, count FROM counts"
+
+MEAN_WORD_LENGTH_SQL = _TOKEN_CTE + """
+SELECT coalesce(sum(count), 0)::BIGINT AS tokens, coalesce(sum(count * length), 0)::BIGINT AS characters,
+       CASE WHEN sum(count) > 0 THEN sum(count * length) / sum(count) END AS mean_length
+FROM counts
+"""
+
+WORD_LENGTH_HISTOGRAM_SQL = _TOKEN_CTE + """
+SELECT length, sum(count)::BIGINT AS tokens, count(*)::BIGINT AS distinct_words FROM counts GROUP BY length
+"""
+
+SMALL_WORD_COUNTS_SQL = _TOKEN_CTE + "SELECT word, count FROM counts WHERE length BETWEEN 4 AND 5"
+
+LONG_WORD_COUNTS_SQL = _TOKEN_CTE + """
+, m AS (SELECT sum(count * length) / sum(count) AS mean_length FROM counts)
+SELECT word, count, mean_length FROM counts, m WHERE length >= mean_length
+"""
+
+WORD_LENGTH_JOB_SQL = _TOKEN_CTE + """
+, m AS (SELECT sum(count * length) / sum(count) AS mean_length FROM counts)
+SELECT 'small_words' AS output, word, count FROM counts WHERE length BETWEEN 1 AND 3
+UNION ALL
+SELECT 'larger_than_average_words', word, count FROM counts, m WHERE length >= mean_length
+"""
+
+WORD_COUNT_TEXT_LINES_SQL = _TOKEN_CTE + """
+SELECT word, '(' || CASE WHEN contains(word, '''') THEN '"' || word || '"' ELSE '''' || word || '''' END
+       || ', ' || count::VARCHAR || ')' AS line
+FROM counts
+"""
+
+
 if __name__ == "__main__":
     main()
