@@ -13,6 +13,11 @@ row's micro-batch to be the UTC minute of its arrival (publish) time. It needs
 no driver loop: per-minute maxima are a small aggregate whose size is bounded
 by the time span (not by data volume), a running max over them gives each
 minute's watermark, and a join brings it back to the rows.
+
+Spark's engine (3.4 and later) filters late rows with the watermark as it
+stood before the previous micro-batch, one batch behind the rule above, so a
+live stream may keep a few rows the replay drops. The replay is the exact
+statement of the rule; the streaming operator is the production path.
 """
 
 from __future__ import annotations
