@@ -131,3 +131,108 @@ def replay_late_panes(
         F.sort_array(F.transform(F.filter("_items", in_pane), lambda x: x["e"])).alias("elements"),
     )
 
+
+
+PANE_SCHEMA = (
+    "key string, window_start timestamp, window_end timestamp, pane_index long, timing string, "
+    "elements array<struct<event_time:timestamp,player:string,score:long>>"
+)
+_STATE_SCHEMA = "times array<long>, players array<string>, scores array<long>, fired boolean, panes long"
+
+
+def _pane_function(size_us: int, lateness_us: int, key: str):
+    """Per-window state machine for :func:`late_panes_stream` (times in microseconds)."""
+    import pandas as pd
+
+    shift_ms = (lateness_us + size_us) // 1000
+
+    def emit(start_us, panes, timing, times, players, scores):
+        order = sorted(zip(times, players, scores))
+        elements = [
+            {"event_time": pd.Timestamp(t, unit="us", tz="UTC"), "player": p, "score": s} for t, p, s in order
+        ]
+        return pd.DataFrame(
+            {
+                "key": [key],
+                "window_start": [pd.Timestamp(start_us, unit="us", tz="UTC")],
+                "window_end": [pd.Timestamp(start_us + size_us, unit="us", tz="UTC")],
+                "pane_index": [panes],
+                "timing": [timing],
+                "elements": [elements],
+            }
+        )
+
+    def step(group_key, batches, state):
+        start_us = int(group_key[0])
+        end_us = start_us + size_us
+        if state.exists:
+            times, players, scores, fired, panes = state.get
+            times, players, scores = list(times), list(players), list(scores)
+        else:
+            times, players, scores, fired, panes = [], [], [], False, 0
+        spark_wm_ms = state.getCurrentWatermarkMs()
+        logical_us = (spark_wm_ms + shift_ms) * 1000 if spark_wm_ms > 0 else None
+        out = []
+        if times and not fired and logical_us is not None and logical_us >= end_us:
+            out.append(emit(start_us, panes, ON_TIME, times, players, scores))
+            fired, panes = True, panes + 1
+        expired = logical_us is not None and logical_us >= end_us + lateness_us
+        if expired:
+            if state.exists:
+                state.remove()
+            yield from out
+            return
+        added = False
+        for pdf in batches:
+            rows = pdf[pdf["player"].notna()]
+            if len(rows):
+                times += [int(v) for v in rows["t_us"]]
+                players += [str(v) for v in rows["player"]]
+                scores += [int(v) for v in rows["score"]]
+                added = True
+        if added and fired:
+            out.append(emit(start_us, panes, LATE, times, players, scores))
+            panes += 1
+        if times:
+            state.update((times, players, scores, fired, panes))
+            threshold_us = end_us + lateness_us if fired else end_us
+            state.setTimeoutTimestamp(max(0, threshold_us // 1000 - shift_ms - 1))
+        yield from out
+
+    return step
+
+
+def late_panes_stream(
+    rows: DataFrame,
+    time: str = "event_time",
+    size_seconds: int = 10,
+    lateness_seconds: int = 10,
+    delay_seconds: int = 0,
+    key: str = "key",
+) -> DataFrame:
+    """Streaming on-time and late panes of fixed windows over ``event_time, player, score`` rows.
+
+    Spark's watermark delay is set to ``delay + lateness + size`` so that Spark
+    never discards a row whose window can still take it; the window logic uses
+    the logical watermark (Spark's plus ``lateness + size``). Rows with a null
+    player only move the watermark. Emit with output mode ``append``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    size_us, lateness_us = size_seconds * MICROS, lateness_seconds * MICROS
+    spark_delay = delay_seconds + lateness_seconds + size_seconds
+    t = F.unix_micros(F.col(time))
+    windowed = rows.withWatermark(time, f"{spark_delay} seconds").select(
+        time,
+        (F.floor(t / F.lit(size_us)) * F.lit(size_us)).alias("window_start_us"),
+        t.alias("t_us"),
+        "player",
+        "score",
+    )
+    return windowed.groupBy("window_start_us").applyInPandasWithState(
+        _pane_function(size_us, lateness_us, key),
+        PANE_SCHEMA,
+        _STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
