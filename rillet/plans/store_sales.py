@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rillet.functions.fingerprint import fingerprint
 from rillet.functions.times import parse_local_datetime
 from rillet.operators import aggregates
+from rillet.operators.audit import diff_outputs
 from rillet.operators.transactions import (
     ingest_transactions,
     parse_transaction,
@@ -170,22 +171,13 @@ def strict_vs_loose_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     fields, loose_error = parse_transaction(value, strict=False)
     _, strict_error = parse_transaction(value, strict=True)
-    both = (
-        lines(spark, data_dir)
-        .select(
-            *[fields[c].alias(c) for c in _TUPLE],
-            loose_error.isNull().alias("in_left"),
-            strict_error.isNull().alias("in_right"),
-        )
-        .where(F.col("in_left") != F.col("in_right"))
-    )
-    diff = both.groupBy(*_TUPLE).agg(
-        F.sum(F.when(F.col("in_left"), 1).otherwise(-1)).alias("delta")
-    )
-    return diff.where(F.col("delta") != 0).select(
-        F.when(F.col("delta") > 0, F.lit("only_left")).otherwise(F.lit("only_right")).alias("side"),
-        *_TUPLE,
-        F.abs("delta").cast("bigint").alias("copies"),
+    narrowed = lines(spark, data_dir).select(
+        *[fields[c].alias(c) for c in _TUPLE],
+        loose_error.isNull().alias("in_left"),
+        strict_error.isNull().alias("in_right"),
+    ).where(F.col("in_left") != F.col("in_right"))
+    return diff_outputs(
+        narrowed.where("in_left").select(*_TUPLE), narrowed.where("in_right").select(*_TUPLE)
     )
 
 

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rillet.operators import aggregates
+from rillet.operators.filters import below_global_mean, filter_equals, project_fields, strictly_below
 from rillet.sources.files import read_named, read_table
 from rillet.sources.tables import overwrite_table
 
@@ -39,26 +40,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, data_dir, "weather_readings")
 
 
-def below(value: Column, mean: Column) -> Column:
-    """``value < mean`` with Python's float semantics: false whenever either side is NaN or null."""
-    return F.coalesce((value < mean) & ~F.isnan(value) & ~F.isnan(mean), F.lit(False))
-
-
-def project_fields(df: DataFrame) -> DataFrame:
-    """Keep ``year, month, day, mean_temp``."""
-    return df.select("year", "month", "day", "mean_temp")
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Keep rows whose ``column`` equals ``value``."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def cold_days(table: DataFrame, month: int = 7) -> DataFrame:
-    """Days of ``month`` colder than the mean of ``mean_temp`` over the whole input."""
-    mean = aggregates.mean_value(table, "mean_temp")
-    days = project_fields(table)
-    return filter_equals(days, "month", int(month)).where(below(F.col("mean_temp"), mean))
+    """Days of ``month`` colder than the mean of ``mean_temp`` over the whole input.
+
+    The mean is taken over every month, before the month filter.
+    """
+    days = project_fields(table, "year", "month", "day", "mean_temp")
+    return filter_equals(below_global_mean(days, "mean_temp", over=table), "month", int(month))
 
 
 def run_cold_days(spark: SparkSession, input_table: str, output_table: str, month: int = 7) -> None:
@@ -109,7 +97,7 @@ def cold_day_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     table = readings(spark, data_dir)
     mean = aggregates.mean_value(table, "mean_temp")
     return table.groupBy("month").agg(
-        F.count_if(below(F.col("mean_temp"), mean)).alias("cold_days"),
+        F.count_if(strictly_below(F.col("mean_temp"), mean)).alias("cold_days"),
         F.count("mean_temp").alias("readings"),
     ).select("month", "cold_days", "readings", mean.alias("global_mean"))
 
