@@ -52,13 +52,13 @@ def mean_value(df: DataFrame, value: str | Column) -> Column:
 
 def store_product_totals(valid: DataFrame) -> DataFrame:
     """Quantity, sales, line count and date range per (store_id, product_name)."""
-    when = parse_local_datetime(F.col("txn_date"))
-    return valid.groupBy("store_id", "product_name").agg(
+    dated = valid.select("store_id", "product_name", "qty", "amount", parse_local_datetime(F.col("txn_date")).alias("_when"))
+    return dated.groupBy("store_id", "product_name").agg(
         F.sum("qty").alias("qty"),
         F.sum("amount").alias("sales"),
         F.count(F.lit(1)).alias("lines"),
-        F.min(when).alias("start_date"),
-        F.max(when).alias("end_date"),
+        F.min("_when").alias("start_date"),
+        F.max("_when").alias("end_date"),
     )
 
 

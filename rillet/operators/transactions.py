@@ -6,8 +6,9 @@ literals and amounts float() literals (see :mod:`rillet.functions.numbers`).
 The first failure wins and is reported with Python's own error text, so the
 dead-letter table reads the same as one written by a Python parser.
 
-Both checks are single projections: they run map-side, inside code
-generation, on batches and streams alike.
+Validation is map-side only (no shuffle) and works on batches and streams
+alike: one generator parses each line once, then the validity test and the
+error text are plain expressions over the parsed columns.
 """
 
 from __future__ import annotations
@@ -27,60 +28,79 @@ MAIN = "main"
 ERROR = "error"
 
 
-def _parts(value: Column) -> Column:
-    return F.split(value, ",", -1)
+def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``lines`` plus the split fields, the parsed ``qty`` and ``amount`` and the field count.
+
+    The split and both number parses run once per line inside a generator:
+    Catalyst can neither copy them into later expressions nor push the
+    validity filters beneath them (and below a repartition that spreads the
+    work over the cores).
+    """
+    parts = F.split(F.col(value), ",", -1)
+    qty_text, amount_text = F.get(parts, 4), F.get(parts, 5)
+    return lines.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.size(parts).alias("_n"),
+                    F.get(parts, 0).alias("txn_date"),
+                    F.get(parts, 1).alias("txn_id"),
+                    F.get(parts, 2).alias("store_id"),
+                    F.get(parts, 3).alias("product_name"),
+                    qty_text.alias("_qty_text"),
+                    amount_text.alias("_amount_text"),
+                    python_int(qty_text).alias("qty"),
+                    python_float(amount_text).alias("amount"),
+                )
+            )
+        ),
+    )
+
+
+def is_valid(strict: bool = False) -> Column:
+    """Validity of a parsed line: the field count, then quantity and amount."""
+    n = F.col("_n")
+    count_ok = (n == 6) if strict else (n >= 6)
+    return count_ok & F.col("qty").isNotNull() & F.col("amount").isNotNull()
 
 
-def parse_transaction(value: Column, strict: bool = False) -> tuple[dict[str, Column], Column]:
-    """Parsed field columns and the first-failure error column for one CSV line.
+def error_text(strict: bool = False) -> Column:
+    """The first failure of a parsed line, as Python words it; null when the line is valid.
 
-    Loose rules: at least 6 fields (extra ones ignored); the order of checks is
-    fewer than 5 fields, quantity, missing sixth field, amount. Strict rules:
-    exactly 6 fields, checked first, then quantity and amount.
+    Loose rules check fewer than 5 fields, quantity, a missing sixth field,
+    amount. Strict rules check for exactly 6 fields first, then quantity and
+    amount.
     """
-    parts = _parts(value)
-    n = F.size(parts)
-    qty_text, amount_text = F.get(parts, 4), F.get(parts, 5)
-    qty, amount = python_int(qty_text), python_float(amount_text)
+    n, qty, amount = F.col("_n"), F.col("qty"), F.col("amount")
     if strict:
-        error = (
+        return (
             F.when(n != 6, F.lit(FIELD_COUNT_ERROR))
-            .when(qty.isNull(), int_error(qty_text))
-            .when(amount.isNull(), float_error(amount_text))
-        )
-    else:
-        error = (
-            F.when(n < 5, F.lit(INDEX_ERROR))
-            .when(qty.isNull(), int_error(qty_text))
-            .when(n == 5, F.lit(INDEX_ERROR))
-            .when(amount.isNull(), float_error(amount_text))
+            .when(qty.isNull(), int_error(F.col("_qty_text")))
+            .when(amount.isNull(), float_error(F.col("_amount_text")))
         )
-    fields = {
-        "txn_date": F.get(parts, 0),
-        "txn_id": F.get(parts, 1),
-        "store_id": F.get(parts, 2),
-        "product_name": F.get(parts, 3),
-        "qty": qty,
-        "amount": amount,
-    }
-    return fields, error
+    return (
+        F.when(n < 5, F.lit(INDEX_ERROR))
+        .when(qty.isNull(), int_error(F.col("_qty_text")))
+        .when(n == 5, F.lit(INDEX_ERROR))
+        .when(amount.isNull(), float_error(F.col("_amount_text")))
+    )
 
 
 def tag_transactions(lines: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
-    """Every line with its parsed fields, ``error`` (null when valid) and ``output`` tag.
+    """Every line with its parsed fields, ``ok``, ``error`` (null when valid) and ``output`` tag.
 
     Other columns of ``lines`` (ids, file names) are carried through.
     """
-    fields, error = parse_transaction(F.col(value), strict)
     keep = [c for c in lines.columns if c != value]
-    tagged = lines.select(
+    ok = is_valid(strict)
+    return parse_lines(lines, value).select(
         *keep,
         F.col(value).alias("payload"),
-        *[col.alias(name) for name, col in fields.items()],
-        error.alias("error"),
-    )
-    return tagged.withColumn(
-        "output", F.when(F.col("error").isNull(), F.lit(MAIN)).otherwise(F.lit(ERROR))
+        *FIELDS,
+        ok.alias("ok"),
+        F.when(~ok, error_text(strict)).alias("error"),
+        F.when(ok, F.lit(MAIN)).otherwise(F.lit(ERROR)).alias("output"),
     )
 
 
@@ -93,10 +113,8 @@ def ingest_transactions(lines: DataFrame, value: str = "value", strict: bool = F
     """
     tagged = tag_transactions(lines, value, strict)
     keep = [c for c in lines.columns if c != value]
-    valid = tagged.where(F.col("error").isNull()).select(*keep, *FIELDS)
-    errors = tagged.where(F.col("error").isNotNull()).select(
-        *keep, "error", "payload", F.lit(ERROR_STEP).alias("error_step_id")
-    )
+    valid = tagged.where(F.col("ok")).select(*keep, *FIELDS)
+    errors = tagged.where(~F.col("ok")).select(*keep, "error", "payload", F.lit(ERROR_STEP).alias("error_step_id"))
     return Routed(valid, errors)
 
 
@@ -104,7 +122,7 @@ def strict_check(lines: DataFrame, value: str = "value") -> DataFrame:
     """Strict validation of each line: ``output`` main/error, parsed fields on main rows only."""
     tagged = tag_transactions(lines, value, strict=True)
     keep = [c for c in lines.columns if c != value]
-    main = F.col("error").isNull()
+    main = F.col("ok")
     return tagged.select(
         *keep,
         "output",

@@ -28,7 +28,8 @@ from rillet.operators import aggregates
 from rillet.operators.audit import diff_outputs
 from rillet.operators.transactions import (
     ingest_transactions,
-    parse_transaction,
+    is_valid,
+    parse_lines,
     strict_check,
     tag_transactions,
 )
@@ -119,7 +120,7 @@ def transaction_error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_ingest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input file: lines read, accepted and rejected (lines = valid + rejected)."""
     tagged = tag_transactions(lines(spark, data_dir))
-    ok = F.col("error").isNull()
+    ok = F.col("ok")
     return tagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(ok).alias("valid"),
@@ -146,7 +147,7 @@ def stores_below_mean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_output_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the store table and the error table, from one scan."""
     tagged = tag_transactions(lines(spark, data_dir))
-    ok = F.col("error").isNull()
+    ok = F.col("ok")
     counts = tagged.agg(
         F.count_distinct(F.when(ok, F.col("store_id"))).alias("store_table"),
         F.count_if(~ok).alias("error_table"),
@@ -168,14 +169,11 @@ def strict_vs_loose_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     lines valid under exactly one rule can make a difference: those few lines
     are the only ones shuffled.
     """
-    value = F.col("value")
-    fields, loose_error = parse_transaction(value, strict=False)
-    _, strict_error = parse_transaction(value, strict=True)
-    narrowed = lines(spark, data_dir).select(
-        *[fields[c].alias(c) for c in _TUPLE],
-        loose_error.isNull().alias("in_left"),
-        strict_error.isNull().alias("in_right"),
-    ).where(F.col("in_left") != F.col("in_right"))
+    narrowed = (
+        parse_lines(lines(spark, data_dir))
+        .select(*_TUPLE, is_valid(strict=False).alias("in_left"), is_valid(strict=True).alias("in_right"))
+        .where(F.col("in_left") != F.col("in_right"))
+    )
     return diff_outputs(
         narrowed.where("in_left").select(*_TUPLE), narrowed.where("in_right").select(*_TUPLE)
     )
