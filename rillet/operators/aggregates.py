@@ -94,3 +94,36 @@ def summarize_rides(rides: DataFrame, keys: Sequence[str | Column] = ("ride_stat
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
+
+
+def approx_distinct_by_key(
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    value: str,
+    name: str = "distinct",
+    rsd: float = 0.01,
+    exact_below: int = 200,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Distinct ``value`` count per key: a HyperLogLog++ estimate, made exact for small groups.
+
+    Every group gets a sketch (a few KB, merged map-side). Groups whose
+    estimate is under ``exact_below`` are then counted exactly from their own
+    rows only (a semi-join on those keys), so small counts are exact while the
+    exact pass moves at most about ``exact_below`` distinct values per small
+    group. ``extra`` adds other aggregates to the first pass.
+    """
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    first = df.groupBy(*key_cols).agg(
+        F.approx_count_distinct(value, rsd).alias("_estimate"),
+        *[c.alias(n) for n, c in (extra or {}).items()],
+    )
+    names = first.columns[: len(key_cols)]
+    small = first.where(F.col("_estimate") < exact_below).select(*names)
+    keyed = df.select(*[c.alias(n) for c, n in zip(key_cols, names)], F.col(value))
+    exact = keyed.join(small, names, "left_semi").groupBy(*names).agg(F.count_distinct(value).alias("_exact"))
+    return first.join(exact, names, "left").select(
+        *names,
+        F.coalesce(F.col("_exact"), F.col("_estimate")).alias(name),
+        *(extra or {}),
+    )

@@ -103,14 +103,19 @@ def late_window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_players_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and approximate distinct players per UTC hour (HyperLogLog++, 1% error)."""
-    return windows.windowed(
+    """Messages and approximate distinct players per UTC hour (exact below 200)."""
+    hourly = aggregates.approx_distinct_by_key(
         _routed(spark, data_dir).valid,
-        "event_time",
-        3600,
-        None,
-        [],
-        {"messages": F.count(F.lit(1)), "distinct_players": F.approx_count_distinct("player", 0.01)},
+        [windows.window_column("event_time", 3600).alias("window")],
+        "player",
+        "distinct_players",
+        extra={"messages": F.count(F.lit(1))},
+    )
+    return hourly.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "messages",
+        "distinct_players",
     )
 
 

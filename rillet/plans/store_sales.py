@@ -204,14 +204,9 @@ def approx_store_qty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_txn_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct transaction ids per store (HyperLogLog++), exact line count."""
-    return (
-        _valid(spark, data_dir)
-        .groupBy("store_id")
-        .agg(
-            F.approx_count_distinct("txn_id", 0.01).alias("distinct_txns"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+    """Approximate distinct transaction ids per store (exact below 200), exact line count."""
+    return aggregates.approx_distinct_by_key(
+        _valid(spark, data_dir), ["store_id"], "txn_id", "distinct_txns", extra={"lines": F.count(F.lit(1))}
     )
 
 
