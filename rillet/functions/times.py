@@ -53,3 +53,15 @@ def ts_attribute_time(ts: Column) -> Column:
     ).when(
         ts.rlike(RFC3339_PATTERN), F.upper(ts).try_cast("timestamp")
     )
+
+
+
+
+def floor_div(c: Column, n: int) -> Column:
+    """Exact floor of ``c / n`` for BIGINT ``c`` and positive ``n``, without going through DOUBLE.
+
+    ``c - pmod(c, n)`` is a multiple of ``n``, so the truncating integer
+    division that follows is exact, also for negative ``c``.
+    """
+    step = F.lit(int(n)).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, step), step)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.times import floor_div
 from rillet.operators import aggregates, messages, windows
 from rillet.sources.files import read_named, spread
 from rillet.streaming.panes import replay_late_panes
@@ -124,7 +125,7 @@ def score_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = _routed(spark, data_dir).valid
     lag_micros = F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col("event_time"))
     return aggregates.count_by_key(
-        valid.select(F.floor(lag_micros / F.lit(60_000_000)).cast("bigint").alias("lag_minutes")),
+        valid.select(floor_div(lag_micros, 60_000_000).alias("lag_minutes")),
         "lag_minutes",
         "messages",
     )

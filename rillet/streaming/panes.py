@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.functions.times import floor_div
 from rillet.streaming.watermark import MICROS, minute_of
 
 ON_TIME = "ON_TIME"
@@ -72,7 +73,7 @@ def replay_late_panes(
     t = F.unix_micros(F.col(time))
     batched = rows.select(
         minute_of(F.col(arrival)).alias("_batch"),
-        (F.floor(t / F.lit(size)) * F.lit(size) + F.lit(size)).alias("_end"),
+        (floor_div(t, size) * F.lit(size) + F.lit(size)).alias("_end"),
         F.struct(*elements).alias("_element"),
         t.alias("_t"),
     )
@@ -224,7 +225,7 @@ def late_panes_stream(
     t = F.unix_micros(F.col(time))
     windowed = rows.withWatermark(time, f"{spark_delay} seconds").select(
         time,
-        (F.floor(t / F.lit(size_us)) * F.lit(size_us)).alias("window_start_us"),
+        (floor_div(t, size_us) * F.lit(size_us)).alias("window_start_us"),
         t.alias("t_us"),
         "player",
         "score",

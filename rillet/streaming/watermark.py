@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.functions.times import floor_div
 from rillet.operators.windows import check_window, window_column
 
 MICROS = 1_000_000
@@ -62,8 +63,8 @@ def explode_windows(df: DataFrame, time: str, size_seconds: int, slide_seconds:
     check_window(size_seconds, slide_seconds)
     t = F.unix_micros(F.col(time))
     size, slide = size_seconds * MICROS, slide_seconds * MICROS
-    first = F.floor((t - F.lit(size)) / F.lit(slide)) + 1
-    last = F.floor(t / F.lit(slide))
+    first = floor_div(t - F.lit(size), slide) + 1
+    last = floor_div(t, slide)
     return (
         df.withColumn("_k", F.explode(F.sequence(first, last)))
         .withColumn("window_start", F.timestamp_micros(F.col("_k") * F.lit(slide)))
@@ -74,7 +75,7 @@ def explode_windows(df: DataFrame, time: str, size_seconds: int, slide_seconds:
 
 def minute_of(c: Column) -> Column:
     """UTC minute index of a timestamp, the micro-batch a row arrived in."""
-    return F.floor(F.unix_micros(c) / F.lit(60 * MICROS))
+    return floor_div(F.unix_micros(c), 60 * MICROS)
 
 
 def replay_late_drop(
