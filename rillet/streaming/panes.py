@@ -25,10 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.times import floor_div
+from rillet.operators import messages
+from rillet.sources.messages import read_message_stream
+from rillet.sources.tables import write_batch
+from rillet.streaming.common import start_foreach_batch
 from rillet.streaming.watermark import MICROS, minute_of
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
+PANDAS_MAX_TIME = "2262-04-11 00:00:00"
 
 
 def _first_batch_reaching(marks: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -134,9 +139,11 @@ def replay_late_panes(
 
 
 
-PANE_SCHEMA = (
-    "key string, window_start timestamp, window_end timestamp, pane_index long, timing string, "
-    "elements array<struct<event_time:timestamp,player:string,score:long>>"
+# Rows the per-window function emits; times stay epoch microseconds on the Python side
+# (pandas timestamps end in 2262) and become TIMESTAMPs in Spark afterwards.
+_EMIT_SCHEMA = (
+    "key string, window_start_us long, pane_index long, timing string, "
+    "elements array<struct<t_us:long,player:string,score:long>>"
 )
 _STATE_SCHEMA = "times array<long>, players array<string>, scores array<long>, fired boolean, panes long"
 
@@ -148,15 +155,11 @@ def _pane_function(size_us: int, lateness_us: int, key: str):
     shift_ms = (lateness_us + size_us) // 1000
 
     def emit(start_us, panes, timing, times, players, scores):
-        order = sorted(zip(times, players, scores))
-        elements = [
-            {"event_time": pd.Timestamp(t, unit="us", tz="UTC"), "player": p, "score": s} for t, p, s in order
-        ]
+        elements = [{"t_us": t, "player": p, "score": s} for t, p, s in sorted(zip(times, players, scores))]
         return pd.DataFrame(
             {
                 "key": [key],
-                "window_start": [pd.Timestamp(start_us, unit="us", tz="UTC")],
-                "window_end": [pd.Timestamp(start_us + size_us, unit="us", tz="UTC")],
+                "window_start_us": [start_us],
                 "pane_index": [panes],
                 "timing": [timing],
                 "elements": [elements],
@@ -210,9 +213,13 @@ def late_panes_stream(
     lateness_seconds: int = 10,
     delay_seconds: int = 0,
     key: str = "key",
+    dedupe_on: str | None = None,
 ) -> DataFrame:
     """Streaming on-time and late panes of fixed windows over ``event_time, player, score`` rows.
 
+    ``dedupe_on`` names an id column whose repeats are dropped within the
+    same (event-time) watermark.
+
     Spark's watermark delay is set to ``delay + lateness + size`` so that Spark
     never discards a row whose window can still take it; the window logic uses
     the logical watermark (Spark's plus ``lateness + size``). Rows with a null
@@ -223,17 +230,58 @@ def late_panes_stream(
     size_us, lateness_us = size_seconds * MICROS, lateness_seconds * MICROS
     spark_delay = delay_seconds + lateness_seconds + size_seconds
     t = F.unix_micros(F.col(time))
-    windowed = rows.withWatermark(time, f"{spark_delay} seconds").select(
+    marked = rows.withWatermark(time, f"{spark_delay} seconds")
+    if dedupe_on:
+        marked = marked.dropDuplicatesWithinWatermark([dedupe_on])
+    # The watermarked column must reach the stateful function; pandas holds
+    # timestamps only up to 2262, so rows beyond it (they still move the
+    # watermark, which is tracked upstream) are not handed to it.
+    windowed = marked.where(F.col(time) < F.lit(PANDAS_MAX_TIME).cast("timestamp")).select(
         time,
         (floor_div(t, size_us) * F.lit(size_us)).alias("window_start_us"),
         t.alias("t_us"),
         "player",
         "score",
     )
-    return windowed.groupBy("window_start_us").applyInPandasWithState(
+    emitted = windowed.groupBy("window_start_us").applyInPandasWithState(
         _pane_function(size_us, lateness_us, key),
-        PANE_SCHEMA,
+        _EMIT_SCHEMA,
         _STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+    return emitted.select(
+        "key",
+        F.timestamp_micros("window_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
+        "pane_index",
+        "timing",
+        F.transform(
+            "elements",
+            lambda e: F.struct(
+                F.timestamp_micros(e["t_us"]).alias("event_time"), e["player"].alias("player"), e["score"].alias("score")
+            ),
+        ).alias("elements"),
+    )
+
+
+def run_late_panes(
+    spark,
+    input_subscription: str,
+    output_table: str,
+    checkpoint: str,
+    size_seconds: int = 10,
+    lateness_seconds: int = 10,
+    available_now: bool = True,
+):
+    """Stream score messages into on-time and late panes, appended per micro-batch to a table.
+
+    The pane operator sets the only watermark (on event time); repeated
+    deliveries, which share their event time, are dropped within it.
+    """
+    raw = read_message_stream(spark, input_subscription)
+    valid = messages.ingest_scores(raw, dedupe=False).valid
+    panes = late_panes_stream(valid, "event_time", size_seconds, lateness_seconds, dedupe_on="message_id")
+    return start_foreach_batch(
+        panes, lambda df, batch_id: write_batch(df, output_table, batch_id), checkpoint, available_now=available_now
+    )

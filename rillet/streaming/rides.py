@@ -49,7 +49,14 @@ KEYS = ["window_start", "window_end", "ride_status"]
 
 
 def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: int = 30) -> DataFrame:
-    """Running summary per sliding window and ride status (emit with update mode)."""
+    """Summary per sliding window and ride status.
+
+    Without a watermark on ``event_time`` every message counts however late
+    (emit with update mode; one small state row per window and status). With
+    one (see :func:`valid_rides_stream`), messages whose window has closed are
+    dropped and each window's state is freed when the watermark passes its
+    end (emit with append mode: one final row per window).
+    """
     w = window_column("event_time", size_seconds, slide_seconds).alias("window")
     return valid.groupBy(w, "ride_status").agg(
         F.sum("passenger_count").alias("passenger_count"),
@@ -65,6 +72,24 @@ def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: in
     )
 
 
+def valid_rides_stream(
+    raw: DataFrame, redelivery_horizon: str = "1 hour", late_delay_seconds: int | None = None
+) -> DataFrame:
+    """Valid rides of a message stream, each message id once.
+
+    Without a late delay, repeats are dropped within a publish-time horizon.
+    With one, the stream's only watermark is on event time (Spark combines
+    several watermarks by taking the smallest, which would widen the delay),
+    and repeats, which share their event time, are dropped within it.
+    """
+    if late_delay_seconds is None:
+        return messages.ingest_rides(drop_redeliveries(raw, redelivery_horizon), dedupe=False).valid
+    valid = messages.ingest_rides(raw, dedupe=False).valid
+    return valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds").dropDuplicatesWithinWatermark(
+        ["message_id"]
+    )
+
+
 def _write_summaries(summary_table: str, output_topic: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -105,14 +130,18 @@ def run_ride_summary(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str = "1 hour",
+    late_delay_seconds: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the error query and the summary query; returns both handles."""
+    """Start the error query and the summary query; returns both handles.
+
+    ``late_delay_seconds`` switches the summary to late dropping (see
+    :func:`summarize_stream`).
+    """
     def source() -> DataFrame:
-        raw = read_message_stream(spark, input_subscription, max_files_per_trigger)
-        return drop_redeliveries(raw, redelivery_horizon)
+        return read_message_stream(spark, input_subscription, max_files_per_trigger)
 
-    errors = messages.ingest_rides(source(), dedupe=False).errors
-    valid = messages.ingest_rides(source(), dedupe=False).valid
+    errors = messages.ingest_rides(drop_redeliveries(source(), redelivery_horizon), dedupe=False).errors
+    valid = valid_rides_stream(source(), redelivery_horizon, late_delay_seconds)
     error_query = start_foreach_batch(
         errors, _write_errors(output_err_table), f"{checkpoint}/errors", available_now=available_now
     )
@@ -120,7 +149,7 @@ def run_ride_summary(
         summarize_stream(valid),
         _write_summaries(output_table, output_topic),
         f"{checkpoint}/summary",
-        output_mode="update",
+        output_mode="update" if late_delay_seconds is None else "append",
         available_now=available_now,
     )
     return [error_query, summary_query]
@@ -148,11 +177,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output_err_table", required=True, help="dead-letter table folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     parser.add_argument("--continuous", action="store_true", help="keep running instead of draining")
+    parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop messages later than this")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("ride_summary").getOrCreate()
     queries = run_ride_summary(
         spark, args.input_subscription, args.output_topic, args.output_table, args.output_err_table,
-        args.checkpoint, available_now=not args.continuous,
+        args.checkpoint, available_now=not args.continuous, late_delay_seconds=args.late_delay_seconds,
     )
     for q in queries:
         q.awaitTermination()

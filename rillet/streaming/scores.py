@@ -38,7 +38,13 @@ KEYS = ["window_start", "window_end", "player"]
 
 
 def totals_stream(valid: DataFrame, size_seconds: int = 30, slide_seconds: int = 20) -> DataFrame:
-    """Running total per sliding window and player (emit with update mode)."""
+    """Total per sliding window and player.
+
+    Without a watermark on ``event_time`` every score counts however late
+    (update mode). With one, scores whose window has closed are dropped and
+    window state is freed once the watermark passes the window end (append
+    mode).
+    """
     w = window_column("event_time", size_seconds, slide_seconds).alias("window")
     return valid.groupBy(w, "player").agg(F.sum("score").alias("total")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "player", "total"
@@ -67,16 +73,25 @@ def run_player_scores(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str = "1 hour",
+    late_delay_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the score query; returns its handle."""
     check_window(window_size, slide_size)
-    raw = drop_redeliveries(read_message_stream(spark, input_subscription, max_files_per_trigger), redelivery_horizon)
-    valid = messages.ingest_scores(raw, dedupe=False).valid
+    raw = read_message_stream(spark, input_subscription, max_files_per_trigger)
+    if late_delay_seconds is None:
+        valid = messages.ingest_scores(drop_redeliveries(raw, redelivery_horizon), dedupe=False).valid
+    else:
+        # One watermark only, on event time; repeats share their event time.
+        valid = (
+            messages.ingest_scores(raw, dedupe=False)
+            .valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
+            .dropDuplicatesWithinWatermark(["message_id"])
+        )
     return start_foreach_batch(
         totals_stream(valid, window_size, slide_size),
         _publish_totals(output_topic),
         checkpoint,
-        output_mode="update",
+        output_mode="update" if late_delay_seconds is None else "append",
         available_now=available_now,
     )
 
@@ -102,11 +117,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--window_size", type=int, default=30, help="window length in seconds")
     parser.add_argument("--slide_size", type=int, default=20, help="window period in seconds")
     parser.add_argument("--continuous", action="store_true")
+    parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop scores later than this")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("player_scores").getOrCreate()
     run_player_scores(
         spark, args.input_subscription, args.output_topic, args.checkpoint,
         args.window_size, args.slide_size, available_now=not args.continuous,
+        late_delay_seconds=args.late_delay_seconds,
     ).awaitTermination()
 
 

@@ -170,3 +170,32 @@ def test_watermarked_stream_drops_late_scores(spark, tmp_path):
     q.awaitTermination()
     ann = sorted(r["total"] for r in out if r["player"] == "ann")
     assert ann == [10, 10]
+
+
+def test_ride_stream_late_drop_mode(spark, small_dir, tmp_path):
+    root = _root(tmp_path)
+    _stage_in_order(spark.read.parquet(f"{small_dir}/ride_messages.parquet"), f"{root}/in", slices=6)
+    for q in ride_stream.run_ride_summary(
+        spark, f"{root}/in", f"{root}/topic", f"{root}/table", f"{root}/errors", f"{root}/ck",
+        max_files_per_trigger=1, late_delay_seconds=0,
+    ):
+        q.awaitTermination()
+    published = spark.read.parquet(f"{root}/topic")
+    dropped = ride_stream.current_summary(spark, f"{root}/topic")
+    # Append mode: each window and status is published once, when it closes.
+    assert published.count() == dropped.count()
+    full = {(r["window_start"], r["ride_status"]): r["passenger_count"] for r in rides.ride_summary_job(spark, small_dir).collect()}
+    for r in dropped.collect():
+        assert r["passenger_count"] <= full[(r["window_start"], r["ride_status"])]
+
+
+def test_late_panes_job(spark, small_dir, tmp_path):
+    from rillet.streaming.panes import run_late_panes
+
+    root = _root(tmp_path)
+    _stage_in_order(spark.read.parquet(f"{small_dir}/score_messages.parquet"), f"{root}/in", slices=3)
+    run_late_panes(spark, f"{root}/in", f"{root}/panes", f"{root}/ck").awaitTermination()
+    panes = spark.read.parquet(f"{root}/panes")
+    assert panes.count() > 0
+    assert panes.where("timing not in ('ON_TIME', 'LATE')").count() == 0
+    assert panes.groupBy("window_start", "pane_index").count().where("count > 1").count() == 0
