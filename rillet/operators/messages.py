@@ -3,8 +3,8 @@
 Messages are rows of ``message_id, publish_time, attributes, value``. Each
 validator is one projection that tags every message with its first failure,
 then two filters split valid rows from dead letters. Duplicate deliveries of a
-message (same ``message_id``) are removed after validation, when rows are
-narrow, with a hash aggregate that combines map-side.
+message (same ``message_id``, same content) are removed after validation,
+when rows are narrow, with a hash distinct that combines map-side.
 """
 
 from __future__ import annotations
@@ -29,9 +29,15 @@ SCORE_KEYS = [("player", "string"), ("score", "integer"), ("timestamp", "number"
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
-def first_delivery(df: DataFrame, key: str = "message_id") -> DataFrame:
-    """One row per message id. Repeated deliveries are identical rows, so any copy will do."""
-    return df.dropDuplicates([key])
+def first_delivery(df: DataFrame) -> DataFrame:
+    """One row per message: repeated deliveries are identical rows (same id, same content).
+
+    A whole-row hash distinct keeps one copy. It combines map-side and needs
+    no sort, unlike keeping the first row per id, whose string buffers force a
+    sort-based aggregate. Aggregates that ignore duplicates (max, min) let
+    Catalyst drop it altogether.
+    """
+    return df.distinct()
 
 
 def tag_rides(messages: DataFrame) -> DataFrame:
