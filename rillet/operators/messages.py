@@ -40,6 +40,19 @@ def first_delivery(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Message ids delivered more than once, with their number of deliveries.
+
+    Counts combine map-side, so a message repeated a third of the time still
+    costs one partial row per task.
+    """
+    return (
+        messages.groupBy("message_id")
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+        .where(F.col("deliveries") > 1)
+    )
+
+
 def tag_rides(messages: DataFrame) -> DataFrame:
     """Every message with ride fields, ``event_time`` from the ts attribute and ``error``."""
     messages = jsonmsg.with_object(messages)

@@ -185,9 +185,22 @@ def ride_output_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ride_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride messages delivered more than once, and how many times."""
+    return messages.redeliveries(read_named(spark, data_dir, "ride_messages"))
+
+
 def ride_dead_letter_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-independent checksum and row count of the dead letters."""
     errors = _routed(spark, data_dir).errors
     return fingerprint(
         errors, F.col("message_id"), F.col("error"), F.col("payload"), F.col("error_step_id")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return, over the view ``ride_messages``.
+
+RIDE_REDELIVERIES_SQL = """
+SELECT message_id, count(*)::BIGINT AS deliveries FROM ride_messages GROUP BY message_id HAVING count(*) > 1
+"""

@@ -47,6 +47,11 @@ def score_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _routed(spark, data_dir).errors.select("message_id", "error", "payload")
 
 
+def score_dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected score messages per error text."""
+    return aggregates.count_by_key(_routed(spark, data_dir).errors, "error", "messages")
+
+
 def player_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total score and message count per player."""
     return _routed(spark, data_dir).valid.groupBy("player").agg(

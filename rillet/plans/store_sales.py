@@ -182,6 +182,22 @@ def strict_vs_loose_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 _TUPLE = ["store_id", "txn_date", "product_name", "qty", "amount"]
 
 
+def resent_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line texts delivered in more than one file: how many files and lines carry each.
+
+    Resent files repeat their lines under a new name; every copy is counted as
+    a sale, so these are the lines to check first when totals look high.
+    Counts combine map-side, so one text repeated a third of the time (a
+    blank line, a header) is one partial row per task.
+    """
+    raw = read_named(spark, data_dir, "txn_lines")
+    return (
+        raw.groupBy("value")
+        .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"))
+        .where(F.col("files") > 1)
+    )
+
+
 def txn_lines_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-independent checksum and row count of the raw line table."""
     raw = lines(spark, data_dir)
@@ -305,6 +321,11 @@ SELECT store_id, day AS window_start, day + INTERVAL 1 DAY AS window_end, sum(am
 FROM dated WHERE day IS NOT NULL GROUP BY store_id, day
 """
 
+RESENT_TRANSACTION_LINES_SQL = """
+SELECT value, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS lines
+FROM txn_lines GROUP BY value HAVING count(DISTINCT file_name) > 1
+"""
+
 TXN_LINES_FINGERPRINT_SQL = """
 SELECT count(*)::BIGINT AS row_count,
        coalesce(sum(('0x' || substr(sha1(concat_ws(chr(31), line_id::VARCHAR, file_name, line_no::VARCHAR, value)), 1, 15))::UBIGINT::DECIMAL(38,0)), 0)::DECIMAL(38,0) AS fingerprint

@@ -107,3 +107,8 @@ def test_event_times_cover_every_message(spark, odd_dir):
     assert forms <= {"millis", "rfc3339", "missing", "invalid"}
     assert times.count() == times.select("message_id").distinct().count()
     assert times.where("(event_time is null) != (ts_form in ('missing', 'invalid'))").count() == 0
+
+
+def test_score_dead_letter_reasons_sum_to_dead_letters(spark, odd_dir):
+    reasons = scores.score_dead_letter_reasons(spark, odd_dir).collect()
+    assert sum(r["messages"] for r in reasons) == scores.score_dead_letters(spark, odd_dir).count()

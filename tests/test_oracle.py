@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from rillet.plans import numbers, store_sales, weather, words
+from rillet.plans import numbers, rides, store_sales, weather, words
 
 CASES = [
     (store_sales.valid_transactions, store_sales.VALID_TRANSACTIONS_SQL),
@@ -16,6 +16,8 @@ CASES = [
     (store_sales.store_output_row_counts, store_sales.STORE_OUTPUT_ROW_COUNTS_SQL),
     (store_sales.store_daily_sales, store_sales.STORE_DAILY_SALES_SQL),
     (store_sales.txn_lines_fingerprint, store_sales.TXN_LINES_FINGERPRINT_SQL),
+    (store_sales.resent_transaction_lines, store_sales.RESENT_TRANSACTION_LINES_SQL),
+    (rides.ride_redeliveries, rides.RIDE_REDELIVERIES_SQL),
     (weather.global_mean_temperature, weather.GLOBAL_MEAN_TEMPERATURE_SQL),
     (weather.monthly_mean_temperature, weather.MONTHLY_MEAN_TEMPERATURE_SQL),
     (weather.station_mean_temperature, weather.STATION_MEAN_TEMPERATURE_SQL),
@@ -61,7 +63,7 @@ def _same(a, b):
 def test_report_matches_sql(spark, data_root, name, query, sql):
     d = data_root / name
     con = duckdb.connect()
-    for table in ("txn_lines", "weather_readings", "number_values", "text_lines"):
+    for table in ("txn_lines", "weather_readings", "number_values", "text_lines", "ride_messages"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d / (table + '.parquet')}')")
     expected = con.execute(sql).fetchall()
     got = [tuple(r) for r in query(spark, str(d)).collect()]
