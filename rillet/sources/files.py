@@ -50,6 +50,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df if splits >= target else df.repartition(target)
 
 
-def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
-    """Write one text line per row as sharded text files in ``path``."""
+def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
+    """Write one text line per row as sharded text files in a new folder ``path``.
+
+    By default an existing folder is an error rather than replaced; pass
+    ``mode="overwrite"`` to replace it.
+    """
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)

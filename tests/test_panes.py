@@ -3,7 +3,6 @@
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from rillet.streaming.panes import late_panes_stream, replay_late_panes
 
