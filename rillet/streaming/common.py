@@ -65,3 +65,12 @@ def window_bounds() -> list[Column]:
         F.timestamp_micros(attrs["window_end_us"].cast("bigint")).alias("window_end"),
     ]
 
+
+
+def compact_updates(table: DataFrame, keys: list[str], target: str, order: str = "batch_id") -> None:
+    """Fold a per-batch update log into its current rows (one per key), written to a new table.
+
+    Long-running streams leave one folder of small files per micro-batch; this
+    batch job rewrites the current state compactly. The log itself is kept.
+    """
+    latest_rows(table, keys, order).write.mode("errorifexists").parquet(target)

@@ -199,3 +199,12 @@ def test_late_panes_job(spark, small_dir, tmp_path):
     assert panes.count() > 0
     assert panes.where("timing not in ('ON_TIME', 'LATE')").count() == 0
     assert panes.groupBy("window_start", "pane_index").count().where("count > 1").count() == 0
+
+
+def test_compact_updates_keeps_latest_row(spark, tmp_path):
+    from rillet.streaming.common import compact_updates
+
+    log = spark.createDataFrame([("w1", 1, 0), ("w1", 5, 2), ("w2", 3, 1)], "k string, total long, batch_id long")
+    target = str(tmp_path / uuid.uuid4().hex)
+    compact_updates(log, ["k"], target)
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("w1", 5), ("w2", 3)]
