@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,3 +74,15 @@ def compact_updates(table: DataFrame, keys: list[str], target: str, order: str =
     batch job rewrites the current state compactly. The log itself is kept.
     """
     latest_rows(table, keys, order).write.mode("errorifexists").parquet(target)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def streaming_session(app_name: str) -> SparkSession:
+    """The active session for a streaming job, keeping window and dedup state in RocksDB
+    (on local disk, checkpointed to shared storage) unless a state store is already chosen."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return spark

@@ -38,6 +38,7 @@ from rillet.operators.windows import window_column
 from rillet.sources.messages import json_object_message, publish_batch, read_message_stream
 from rillet.sources.tables import write_batch
 from rillet.streaming.common import (
+    streaming_session,
     drop_redeliveries,
     latest_rows,
     start_foreach_batch,
@@ -179,7 +180,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--continuous", action="store_true", help="keep running instead of draining")
     parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop messages later than this")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("ride_summary").getOrCreate()
+    spark = streaming_session("ride_summary")
     queries = run_ride_summary(
         spark, args.input_subscription, args.output_topic, args.output_table, args.output_err_table,
         args.checkpoint, available_now=not args.continuous, late_delay_seconds=args.late_delay_seconds,

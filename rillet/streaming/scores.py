@@ -27,6 +27,7 @@ from rillet.operators import messages
 from rillet.operators.windows import check_window, window_column
 from rillet.sources.messages import json_array_message, publish_batch, read_message_stream
 from rillet.streaming.common import (
+    streaming_session,
     drop_redeliveries,
     latest_rows,
     start_foreach_batch,
@@ -119,7 +120,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--continuous", action="store_true")
     parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop scores later than this")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("player_scores").getOrCreate()
+    spark = streaming_session("player_scores")
     run_player_scores(
         spark, args.input_subscription, args.output_topic, args.checkpoint,
         args.window_size, args.slide_size, available_now=not args.continuous,

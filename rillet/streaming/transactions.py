@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rillet.operators.transactions import ingest_transactions
 from rillet.sources.tables import write_batch
-from rillet.streaming.common import start_foreach_batch
+from rillet.streaming.common import start_foreach_batch, streaming_session
 
 LINE_SCHEMA = StructType(
     [
@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("transaction_ingest").getOrCreate()
+    spark = streaming_session("transaction_ingest")
     run_transaction_ingest(
         spark, args.landing, args.valid_table, args.err_table, args.checkpoint, available_now=not args.continuous
     ).awaitTermination()
