@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rillet.functions.times import floor_div
 from rillet.operators import messages
 from rillet.sources.messages import read_message_stream
-from rillet.sources.tables import write_batch
+from rillet.sources.tables import reuse, write_batch
 from rillet.streaming.common import start_foreach_batch
 from rillet.streaming.watermark import MICROS, minute_of
 
@@ -76,11 +76,13 @@ def replay_late_panes(
     """
     size, lateness, delay = size_seconds * MICROS, lateness_seconds * MICROS, delay_seconds * MICROS
     t = F.unix_micros(F.col(time))
-    batched = rows.select(
-        minute_of(F.col(arrival)).alias("_batch"),
-        (floor_div(t, size) * F.lit(size) + F.lit(size)).alias("_end"),
-        F.struct(*elements).alias("_element"),
-        t.alias("_t"),
+    batched = reuse(
+        rows.select(
+            minute_of(F.col(arrival)).alias("_batch"),
+            (floor_div(t, size) * F.lit(size) + F.lit(size)).alias("_end"),
+            F.struct(*elements).alias("_element"),
+            t.alias("_t"),
+        )
     )
     per_batch = batched.groupBy("_batch").agg(F.max("_t").alias("_max_t"))
     # One row per non-empty minute: bounded by the time span, not by data volume.
@@ -89,12 +91,14 @@ def replay_late_panes(
         "_batch", (F.max("_max_t").over(order.rowsBetween(Window.unboundedPreceding, -1)) - delay).alias("_wm")
     )
     ends = batched.select("_end").distinct()
-    close = _first_batch_reaching(marks, ends.select(F.col("_end").alias("_threshold"))).select(
-        F.col("_threshold").alias("_end"), F.col("_batch").alias("_close")
+    thresholds = ends.select(F.col("_end").alias("_threshold")).unionByName(
+        ends.select((F.col("_end") + F.lit(lateness)).alias("_threshold"))
+    )
+    reached = _first_batch_reaching(marks, thresholds.distinct())
+    close = reached.select(F.col("_threshold").alias("_end"), F.col("_batch").alias("_close"))
+    expire = reached.select(
+        (F.col("_threshold") - F.lit(lateness)).alias("_end"), F.col("_batch").alias("_expire")
     )
-    expire = _first_batch_reaching(
-        marks, ends.select((F.col("_end") + F.lit(lateness)).alias("_threshold"))
-    ).select((F.col("_threshold") - F.lit(lateness)).alias("_end"), F.col("_batch").alias("_expire"))
     tagged = (
         batched.join(close, "_end", "left")
         .join(expire, "_end", "left")

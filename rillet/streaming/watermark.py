@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.times import floor_div
+from rillet.sources.tables import reuse
 from rillet.operators.windows import check_window, window_column
 
 MICROS = 1_000_000
@@ -93,7 +94,7 @@ def replay_late_drop(
     ``rows`` are the valid rows, one per message (first delivery). Each row's
     micro-batch is the UTC minute of ``arrival``.
     """
-    batched = rows.withColumn("_batch", minute_of(F.col(arrival)))
+    batched = reuse(rows.withColumn("_batch", minute_of(F.col(arrival))))
     per_batch = batched.groupBy("_batch").agg(F.max(time).alias("_max_time"))
     # One row per non-empty minute: the window below runs over a table whose
     # size is bounded by the stream's time span, not by the number of rows.
