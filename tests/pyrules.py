@@ -142,3 +142,41 @@ def words(line: str) -> list[str]:
     import regex
 
     return regex.findall(r"[\p{L}\p{N}_']+", line)
+
+
+def ride_event_micros(attributes) -> int | None:
+    """Event time in epoch microseconds from a ride's ts attribute, or None."""
+    from datetime import datetime, timezone
+
+    ts = (attributes or {}).get("ts")
+    if not _ts_ok(ts):
+        return None
+    if re.fullmatch(r"[0-9]+", ts):
+        return int(ts) * 1000
+    s = ts.upper().replace("Z", "+00:00")
+    m = re.fullmatch(r"(.{19})(\.\d+)?([+-]\d{2}:\d{2})", s)
+    base = datetime.fromisoformat(m.group(1) + m.group(3))
+    micros = int((m.group(2) or ".0")[1:].ljust(6, "0")[:6])
+    return int((base - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds()) * 1_000_000 + micros
+
+
+def valid_rides(pdf):
+    """(message_id, event_us, ride_id, ride_status, timestamp, passenger_count, publish_us) of valid rides."""
+    out = []
+    for r in pdf.drop_duplicates("message_id").itertuples():
+        attrs = dict(r.attributes) if r.attributes is not None else None
+        if ride_error(bytes(r.value), attrs) is not None:
+            continue
+        o = json.loads(bytes(r.value))
+        rid = o.get("ride_id") if isinstance(o.get("ride_id"), str) else None
+        out.append((r.message_id, ride_event_micros(attrs), rid, o["ride_status"], o["timestamp"], o["passenger_count"],
+                    int(r.publish_time.value // 1000)))
+    return out
+
+
+def sliding_starts(t_us: int, size_s: int, slide_s: int):
+    size, slide = size_s * 1_000_000, slide_s * 1_000_000
+    start = (t_us // slide) * slide
+    while start > t_us - size:
+        yield start
+        start -= slide
