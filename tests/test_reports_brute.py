@@ -180,3 +180,73 @@ def test_event_times(spark, data_root, name):
         else:
             assert form == ("millis" if attrs["ts"].isdigit() else "rfc3339")
             assert lag == pytest.approx((r.publish_time.value // 1000 - t) / 1e6)
+
+
+def _local_datetime(s):
+    import re
+    from datetime import datetime
+
+    m = re.fullmatch(r"\s*(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?\s*", s)
+    if not m:
+        return None
+    try:
+        base = datetime(*(int(m.group(i)) for i in range(1, 7)))
+    except ValueError:
+        return None
+    return base.replace(microsecond=int((m.group(7) or ".0")[1:].ljust(6, "0")[:6]))
+
+
+@pytest.mark.parametrize("name", DATASETS)
+def test_store_summary_and_below_mean(spark, data_root, name):
+    import math
+
+    from rillet.plans import store_sales
+
+    pdf = pd.read_parquet(data_root / name / "txn_lines.parquet")
+    stores = {}
+    for r in pdf.itertuples():
+        if pyrules.transaction_error(r.value) is not None:
+            continue
+        p = r.value.split(",")
+        s = stores.setdefault(p[2], {"sales": 0.0, "dates": [], "products": defaultdict(int)})
+        s["sales"] += pyrules.python_float(p[5])
+        when = _local_datetime(p[0])
+        if when is not None:
+            s["dates"].append(when)
+        s["products"][p[3]] += pyrules.python_int(p[4])
+    d = str(data_root / name)
+    got = {r["store_id"]: r for r in store_sales.store_sales_job(spark, d).collect()}
+    assert set(got) == set(stores)
+    for store, s in stores.items():
+        r = got[store]
+        if math.isnan(s["sales"]):
+            assert math.isnan(r["sales"])
+        else:
+            assert r["sales"] == pytest.approx(s["sales"], rel=1e-9)
+        assert r["start_date"] == (min(s["dates"]) if s["dates"] else None)
+        assert r["end_date"] == (max(s["dates"]) if s["dates"] else None)
+        assert [(x["product_name"], x["qty"]) for x in r["products"]] == sorted(s["products"].items())
+    finite = [s["sales"] for s in stores.values() if not math.isnan(s["sales"])]
+    mean = sum(finite) / len(finite) if finite else None
+    expected = {k for k, s in stores.items() if mean is not None and s["sales"] < mean}
+    assert {r["store_id"] for r in store_sales.stores_below_mean_sales(spark, d).collect()} == expected
+
+
+def test_lines_to_messages_match_python(spark, odd_dir):
+    from rillet.sources.messages import lines_to_messages
+
+    pdf = pd.read_parquet(f"{odd_dir}/ride_messages.parquet").drop_duplicates("message_id")
+    lines = [(int(r.message_id), bytes(r.value).decode("utf-8", "replace")) for r in pdf.itertuples()]
+    df = spark.createDataFrame(lines, "source_message_id long, line string")
+    got = {
+        r["source_message_id"]: (bytes(r["value"]), dict(r["attributes"]))
+        for r in lines_to_messages(df, "line", keep=("source_message_id",)).collect()
+    }
+    expected = {}
+    for mid, line in lines:
+        if not line.strip(pyrules.PY_WS):
+            continue
+        obj = pyrules.strict_object(line.encode("utf-8"))
+        ts = obj.get("timestamp") if obj is not None else None
+        expected[mid] = (line.encode("utf-8"), {"ts": ts} if isinstance(ts, str) else {})
+    assert got == expected
