@@ -177,6 +177,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output_table", required=True, help="summary table folder")
     parser.add_argument("--output_err_table", required=True, help="dead-letter table folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    parser.add_argument("--max_files_per_trigger", type=int, default=1000, help="bound on files per micro-batch")
     parser.add_argument("--continuous", action="store_true", help="keep running instead of draining")
     parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop messages later than this")
     args = parser.parse_args(argv)
@@ -184,6 +185,7 @@ def main(argv: list[str] | None = None) -> None:
     queries = run_ride_summary(
         spark, args.input_subscription, args.output_topic, args.output_table, args.output_err_table,
         args.checkpoint, available_now=not args.continuous, late_delay_seconds=args.late_delay_seconds,
+        max_files_per_trigger=args.max_files_per_trigger,
     )
     for q in queries:
         q.awaitTermination()

@@ -117,6 +117,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--window_size", type=int, default=30, help="window length in seconds")
     parser.add_argument("--slide_size", type=int, default=20, help="window period in seconds")
+    parser.add_argument("--max_files_per_trigger", type=int, default=1000, help="bound on files per micro-batch")
     parser.add_argument("--continuous", action="store_true")
     parser.add_argument("--late_delay_seconds", type=int, default=None, help="drop scores later than this")
     args = parser.parse_args(argv)
@@ -124,7 +125,7 @@ def main(argv: list[str] | None = None) -> None:
     run_player_scores(
         spark, args.input_subscription, args.output_topic, args.checkpoint,
         args.window_size, args.slide_size, available_now=not args.continuous,
-        late_delay_seconds=args.late_delay_seconds,
+        late_delay_seconds=args.late_delay_seconds, max_files_per_trigger=args.max_files_per_trigger,
     ).awaitTermination()
 
 

@@ -59,9 +59,13 @@ def run_transaction_ingest(
     err_table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
 ) -> StreamingQuery:
-    """Start the ingest query over the landing folder; returns its handle."""
+    """Start the ingest query over the landing folder; returns its handle.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in steps instead of one unbounded batch.
+    """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -77,10 +81,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--err_table", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--continuous", action="store_true")
+    parser.add_argument("--max_files_per_trigger", type=int, default=100)
     args = parser.parse_args(argv)
     spark = streaming_session("transaction_ingest")
     run_transaction_ingest(
-        spark, args.landing, args.valid_table, args.err_table, args.checkpoint, available_now=not args.continuous
+        spark, args.landing, args.valid_table, args.err_table, args.checkpoint,
+        available_now=not args.continuous, max_files_per_trigger=args.max_files_per_trigger,
     ).awaitTermination()
 
 
