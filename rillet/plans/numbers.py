@@ -26,7 +26,7 @@ def route_divisible(spark: SparkSession, data_dir: str, divisor: int = 6) -> Dat
     return routing.route_divisible(number_values(spark, data_dir), divisor)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of what the reports above return, over the view ``number_values``.
 
 ROUTE_PARITY_SQL = r"""

@@ -198,7 +198,7 @@ def ride_dead_letter_fingerprint(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of what the reports above return, over the view ``ride_messages``.
 
 RIDE_REDELIVERIES_SQL = """

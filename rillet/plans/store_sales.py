@@ -256,7 +256,7 @@ def mean_qty_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of what the reports above return, over the table registered
 # as the view ``txn_lines``; the test suite compares both.
 

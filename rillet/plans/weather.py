@@ -103,7 +103,7 @@ def cold_day_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of what the reports above return, over the view ``weather_readings``.
 
 GLOBAL_MEAN_TEMPERATURE_SQL = """

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the validation rules, used as brute-force references."""
+"""Plain-Python statements of the validation rules, used for brute-force checks."""
 
 from __future__ import annotations
 

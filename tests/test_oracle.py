@@ -1,4 +1,4 @@
-"""Reports against their DuckDB reference SQL over the same tables."""
+"""Reports against DuckDB SQL statements of the same results over the same tables."""
 
 import math
 
