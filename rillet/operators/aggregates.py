@@ -46,10 +46,20 @@ def global_mean(df: DataFrame, value: str | Column, name: str = "mean") -> DataF
 
 
 def mean_value(df: DataFrame, value: str | Column) -> Column:
-    """The global mean as a scalar subquery column, usable inside ``where`` on another frame."""
+    """The global mean as a scalar subquery column; bind it with :func:`with_scalar`."""
     return global_mean(df, value, "m").scalar()
 
 
+def with_scalar(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` plus column ``name`` holding a scalar (a one-row subquery), computed once.
+
+    Each place a scalar subquery appears in a plan runs it again, and
+    Catalyst copies it into every filter that reads the column. Binding it in
+    a generator keeps it in one place: filters on ``name`` stay above it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def store_product_totals(valid: DataFrame) -> DataFrame:
     """Quantity, sales, line count and date range per (store_id, product_name)."""
     dated = valid.select("store_id", "product_name", "qty", "amount", parse_local_datetime(F.col("txn_date")).alias("_when"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import mean_value
+from rillet.operators.aggregates import mean_value, with_scalar
 
 
 def project_fields(df: DataFrame, *columns: str) -> DataFrame:
@@ -30,4 +30,4 @@ def below_global_mean(df: DataFrame, column: str, over: DataFrame | None = None)
     mean is taken before any later filter on ``df``.
     """
     mean = mean_value(over if over is not None else df, column)
-    return df.where(strictly_below(F.col(column), mean))
+    return with_scalar(df, mean, "_mean").where(strictly_below(F.col(column), F.col("_mean"))).drop("_mean")

@@ -26,6 +26,7 @@ from rillet.functions.fingerprint import fingerprint
 from rillet.functions.times import parse_local_datetime
 from rillet.operators import aggregates
 from rillet.operators.audit import diff_outputs
+from rillet.operators.filters import strictly_below
 from rillet.operators.transactions import (
     ingest_transactions,
     is_valid,
@@ -34,7 +35,7 @@ from rillet.operators.transactions import (
     tag_transactions,
 )
 from rillet.sources.files import read_named, read_text_lines, spread
-from rillet.sources.tables import append_table, write_dead_letters
+from rillet.sources.tables import append_table, reuse, write_dead_letters
 
 VALID_COLUMNS = ["line_id", "store_id", "txn_date", "product_name", "qty", "amount"]
 
@@ -135,13 +136,13 @@ def store_sales_totals(valid: DataFrame) -> DataFrame:
 
 def stores_below_mean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose total sales lie strictly below the mean store total (NaN totals ignored)."""
-    totals = store_sales_totals(_valid(spark, data_dir))
-    mean = totals.agg(
-        F.avg(F.when(~F.isnan("sales"), F.col("sales"))).alias("m")
-    ).scalar()
-    # Spark orders NaN above every number; Python's `x < nan` is false, and so is ours.
-    below = (F.col("sales") < mean) & ~F.isnan("sales") & ~F.isnan(mean)
-    return totals.where(below).select("store_id", "sales", mean.alias("mean_sales"))
+    totals = reuse(store_sales_totals(_valid(spark, data_dir)))
+    mean = totals.agg(F.avg(F.when(~F.isnan("sales"), F.col("sales"))).alias("m")).scalar()
+    return (
+        aggregates.with_scalar(totals, mean, "mean_sales")
+        .where(strictly_below(F.col("sales"), F.col("mean_sales")))
+        .select("store_id", "sales", "mean_sales")
+    )
 
 
 def store_output_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

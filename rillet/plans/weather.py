@@ -95,11 +95,12 @@ def station_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_day_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: readings below the all-time mean, readings with a value, and the mean."""
     table = readings(spark, data_dir)
-    mean = aggregates.mean_value(table, "mean_temp")
-    return table.groupBy("month").agg(
-        F.count_if(strictly_below(F.col("mean_temp"), mean)).alias("cold_days"),
+    marked = aggregates.with_scalar(table, aggregates.mean_value(table, "mean_temp"), "global_mean")
+    return marked.groupBy("month").agg(
+        F.count_if(strictly_below(F.col("mean_temp"), F.col("global_mean"))).alias("cold_days"),
         F.count("mean_temp").alias("readings"),
-    ).select("month", "cold_days", "readings", mean.alias("global_mean"))
+        F.first("global_mean").alias("global_mean"),
+    )
 
 
 
