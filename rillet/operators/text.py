@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import with_scalar
-from rillet.sources.tables import reuse
 
 # Characters that make up a word token.
 WORD_PATTERN = r"[\p{L}\p{N}_']+"
@@ -69,10 +68,9 @@ def at_least_mean_length(counts: DataFrame) -> DataFrame:
     """Words at least as long as the mean token length (every occurrence counted).
 
     The mean is a one-row aggregate used as a scalar subquery, bound once.
-    The per-word counts are read twice (for the mean and for the filter), so
-    they are checkpointed when the session has a checkpoint folder.
+    ``counts`` is read twice (for the mean and for the filter); callers pass
+    it through :func:`rillet.sources.tables.reuse` first.
     """
-    counts = reuse(counts)
     mean = mean_length_of_counts(counts).select("mean_length").scalar()
     return with_scalar(counts, mean, "mean_length").where(F.col("length") >= F.col("mean_length"))
 

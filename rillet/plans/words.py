@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import text
 from rillet.sources.files import read_named, read_text_lines, spread, write_text_lines
+from rillet.sources.tables import reuse
 
 SMALL_OUTPUT = "small_words"
 LARGE_OUTPUT = "larger_than_average_words"
@@ -38,6 +39,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_length_outputs(counts: DataFrame, small_min: int = 1, small_max: int = 3) -> DataFrame:
     """``output, word, count`` rows of both job outputs, from per-word counts."""
+    counts = reuse(counts)
     small = text.filter_by_length(counts, small_min, small_max).select(
         F.lit(SMALL_OUTPUT).alias("output"), "word", "count"
     )
@@ -49,8 +51,9 @@ def run_word_lengths(
     spark: SparkSession, input_path: str, output_dir: str, small_min: int = 1, small_max: int = 3
 ) -> None:
     """Write ``<output_dir>/small_words`` and ``<output_dir>/larger_than_average_words``."""
-    counts = text.word_counts(text.tokenize_words(read_text_lines(spark, input_path), key=None))
-    counts = counts.persist()
+    # Per-word counts (one row per distinct word) feed the mean and both outputs;
+    # the job keeps them cached while it writes.
+    counts = text.word_counts(text.tokenize_words(read_text_lines(spark, input_path), key=None)).persist()
     try:
         outputs = word_length_outputs(counts, small_min, small_max)
         for name in (SMALL_OUTPUT, LARGE_OUTPUT):
@@ -96,7 +99,7 @@ def small_word_counts(spark: SparkSession, data_dir: str, lower: int = 4, upper:
 
 def long_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word at least as long as the mean token length."""
-    return text.at_least_mean_length(_counts(spark, data_dir)).select("word", "count", "mean_length")
+    return text.at_least_mean_length(reuse(_counts(spark, data_dir))).select("word", "count", "mean_length")
 
 
 def mean_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
