@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.times import parse_local_datetime
+from rillet.sources.tables import reuse
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -121,17 +122,19 @@ def approx_distinct_by_key(
     estimate is under ``exact_below`` are then counted exactly from their own
     rows only (a semi-join on those keys), so small counts are exact while the
     exact pass moves at most about ``exact_below`` distinct values per small
-    group. ``extra`` adds other aggregates to the first pass.
+    group. The (key, value) pairs are read twice, so they go through
+    :func:`rillet.sources.tables.reuse`. ``extra`` adds aggregates over the
+    keys and ``value`` (such as a row count) to the first pass.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    first = df.groupBy(*key_cols).agg(
+    pairs = reuse(df.select(*key_cols, F.col(value)))
+    names = pairs.columns[: len(key_cols)]
+    first = pairs.groupBy(*names).agg(
         F.approx_count_distinct(value, rsd).alias("_estimate"),
         *[c.alias(n) for n, c in (extra or {}).items()],
     )
-    names = first.columns[: len(key_cols)]
     small = first.where(F.col("_estimate") < exact_below).select(*names)
-    keyed = df.select(*[c.alias(n) for c, n in zip(key_cols, names)], F.col(value))
-    exact = keyed.join(small, names, "left_semi").groupBy(*names).agg(F.count_distinct(value).alias("_exact"))
+    exact = pairs.join(small, names, "left_semi").groupBy(*names).agg(F.count_distinct(value).alias("_exact"))
     return first.join(exact, names, "left").select(
         *names,
         F.coalesce(F.col("_exact"), F.col("_estimate")).alias(name),

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from rillet.functions.fingerprint import fingerprint
 from rillet.functions.times import wall_clock
 from rillet.operators import aggregates, messages, windows
+from rillet.operators.audit import output_row_counts
 from rillet.sources.files import read_named, spread
 from rillet.sources.messages import json_object_message
+from rillet.sources.tables import reuse
 from rillet.streaming.watermark import replay_late_drop
 
 SIZE_SECONDS = 60
@@ -173,16 +175,16 @@ def approx_distinct_rides_per_window(spark: SparkSession, data_dir: str) -> Data
 
 
 def ride_output_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the summary table and the error table."""
-    routed = _routed(spark, data_dir)
-    summary = windows.sliding_ride_summary(routed.valid, "event_time", SIZE_SECONDS, SLIDE_SECONDS)
-    return summary.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("summary_table").alias("output"), "row_count"
-    ).unionByName(
-        routed.errors.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("error_table").alias("output"), "row_count"
+    """Row counts of the summary table and the error table, from one validation pass."""
+    tagged = reuse(
+        messages.tag_rides(ride_messages(spark, data_dir)).select(
+            "message_id", "event_time", "ride_status", "timestamp", "passenger_count", "error"
         )
     )
+    valid = messages.first_delivery(tagged.where(F.col("error").isNull()).drop("error"))
+    rejected = tagged.where(F.col("error").isNotNull()).select("message_id").distinct()
+    summary = windows.sliding_ride_summary(valid, "event_time", SIZE_SECONDS, SLIDE_SECONDS)
+    return output_row_counts({"summary_table": summary, "error_table": rejected})
 
 
 def ride_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_event_times_cover_every_message(spark, odd_dir):
 def test_score_dead_letter_reasons_sum_to_dead_letters(spark, odd_dir):
     reasons = scores.score_dead_letter_reasons(spark, odd_dir).collect()
     assert sum(r["messages"] for r in reasons) == scores.score_dead_letters(spark, odd_dir).count()
+
+
+def test_ride_output_row_counts_agree(spark, odd_dir):
+    counts = {r["output"]: r["row_count"] for r in rides.ride_output_row_counts(spark, odd_dir).collect()}
+    assert counts == {
+        "summary_table": rides.ride_summary_job(spark, odd_dir).count(),
+        "error_table": rides.ride_dead_letters(spark, odd_dir).count(),
+    }
