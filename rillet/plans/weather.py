@@ -83,7 +83,10 @@ def monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and first and last day per station."""
-    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    # Impossible dates (a 30 February) give null and are left out of the range.
+    day = F.try_make_timestamp_ntz(
+        F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"), F.lit(0), F.lit(0), F.lit(0)
+    ).cast("date")
     return readings(spark, data_dir).groupBy("station_number").agg(
         F.avg("mean_temp").alias("mean_temp"),
         F.count("mean_temp").alias("readings"),
