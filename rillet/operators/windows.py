@@ -98,21 +98,24 @@ def tumbling_collect(
     element: Column,
     order: Sequence[Column],
     key: str = "key",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Every element of each fixed window, in a list under the constant ``key``.
 
     Elements are ordered by the ``order`` columns (then by the element itself),
     which makes lists independent of arrival order and partitioning. Empty
-    windows yield no row. One window's list is one output value, so it must
-    fit in a task's memory; the list is bounded by the window's duration.
+    windows yield no row. One list is one output value, so it must fit in a
+    task's memory: it is bounded by the window's duration, and ``by`` columns
+    split each window's list per value of those columns.
     """
     keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], element.alias("_e"))
     out = windowed(
-        df, time, size_seconds, None, [], {"_items": F.sort_array(F.collect_list(keyed))}
+        df, time, size_seconds, None, list(by), {"_items": F.sort_array(F.collect_list(keyed))}
     )
     return out.select(
         F.lit(key).alias("key"),
         "window_start",
         "window_end",
+        *by,
         F.transform("_items", lambda x: x["_e"]).alias("elements"),
     )

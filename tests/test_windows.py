@@ -61,3 +61,11 @@ def test_sliding_ride_summary(spark):
 def test_slide_longer_than_window_is_refused():
     with pytest.raises(ValueError):
         windows.window_column("event_time", 10, 20)
+
+
+def test_tumbling_lists_split_by_key(spark):
+    df = spark.createDataFrame(
+        [("a", "p", _at(0)), ("b", "q", _at(1)), ("c", "p", _at(2))], "value string, who string, event_time timestamp"
+    )
+    out = windows.tumbling_collect(df, "event_time", 4, F.col("value"), [F.col("event_time")], by=["who"])
+    assert {r["who"]: r["elements"] for r in out.collect()} == {"p": ["a", "c"], "q": ["b"]}
