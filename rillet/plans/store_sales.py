@@ -322,6 +322,43 @@ SELECT store_id, day AS window_start, day + INTERVAL 1 DAY AS window_end, sum(am
 FROM dated WHERE day IS NOT NULL GROUP BY store_id, day
 """
 
+_LOCAL_DATETIME = r"""
+CASE WHEN regexp_matches(txn_date, '^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*$')
+     THEN TRY_CAST(replace(trim(txn_date), 'T', ' ') AS TIMESTAMP) END
+"""
+
+STORE_SALES_JOB_SQL = _TRANSACTION_CTES + f"""
+, per_product AS (
+    SELECT store_id, product_name, sum(qty)::BIGINT AS qty, sum(amount) AS sales,
+           min({_LOCAL_DATETIME}) AS start_date, max({_LOCAL_DATETIME}) AS end_date
+    FROM valid GROUP BY store_id, product_name
+)
+SELECT store_id, sum(sales) AS sales, min(start_date) AS start_date, max(end_date) AS end_date,
+       list(struct_pack(product_name := product_name, qty := qty) ORDER BY product_name) AS products
+FROM per_product GROUP BY store_id
+"""
+
+STRICT_VS_LOOSE_DIFF_SQL = _TRANSACTION_CTES + """
+, sides AS (
+    SELECT p[3] AS store_id, p[1] AS txn_date, p[4] AS product_name, qty, amount,
+           CASE WHEN n >= 6 THEN 1 ELSE 0 END - CASE WHEN n = 6 THEN 1 ELSE 0 END AS delta
+    FROM checked WHERE qty IS NOT NULL AND amount IS NOT NULL AND n >= 6
+), diff AS (
+    SELECT store_id, txn_date, product_name, qty, amount, sum(delta) AS d
+    FROM sides GROUP BY store_id, txn_date, product_name, qty, amount
+)
+SELECT CASE WHEN d > 0 THEN 'only_left' ELSE 'only_right' END AS side,
+       store_id, txn_date, product_name, qty, amount, abs(d)::BIGINT AS copies
+FROM diff WHERE d <> 0
+"""
+
+STORES_BELOW_MEAN_SALES_SQL = _TRANSACTION_CTES + """
+, totals AS (SELECT store_id, sum(amount) AS sales FROM valid GROUP BY store_id),
+m AS (SELECT avg(sales) FILTER (WHERE NOT isnan(sales)) AS mean_sales FROM totals)
+SELECT store_id, sales, mean_sales FROM totals, m
+WHERE NOT isnan(sales) AND NOT isnan(mean_sales) AND sales < mean_sales
+"""
+
 RESENT_TRANSACTION_LINES_SQL = """
 SELECT value, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS lines
 FROM txn_lines GROUP BY value HAVING count(DISTINCT file_name) > 1

@@ -9,6 +9,9 @@ from rillet.plans import numbers, rides, store_sales, weather, words
 
 CASES = [
     (store_sales.valid_transactions, store_sales.VALID_TRANSACTIONS_SQL),
+    (store_sales.store_sales_job, store_sales.STORE_SALES_JOB_SQL),
+    (store_sales.strict_vs_loose_diff, store_sales.STRICT_VS_LOOSE_DIFF_SQL),
+    (store_sales.stores_below_mean_sales, store_sales.STORES_BELOW_MEAN_SALES_SQL),
     (store_sales.store_product_totals, store_sales.STORE_PRODUCT_TOTALS_SQL),
     (store_sales.product_line_counts, store_sales.PRODUCT_LINE_COUNTS_SQL),
     (store_sales.mean_qty_by_product, store_sales.MEAN_QTY_BY_PRODUCT_SQL),
@@ -38,6 +41,12 @@ CASES = [
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
     if v.__class__.__name__ == "Decimal":
