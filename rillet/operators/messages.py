@@ -1,8 +1,9 @@
 """Validation of JSON message payloads (taxi rides and game scores).
 
 Messages are rows of ``message_id, publish_time, attributes, value``. Each
-validator is one projection that tags every message with its first failure,
-then two filters split valid rows from dead letters. Duplicate deliveries of a
+payload is parsed once (see :func:`rillet.functions.jsonmsg.with_object`),
+one projection tags every message with its first failure, and two filters
+split valid rows from dead letters. Duplicate deliveries of a
 message (same ``message_id``, same content) are removed after validation,
 when rows are narrow, with a hash distinct that combines map-side.
 """
