@@ -250,3 +250,24 @@ def test_lines_to_messages_match_python(spark, odd_dir):
         ts = obj.get("timestamp") if obj is not None else None
         expected[mid] = (line.encode("utf-8"), {"ts": ts} if isinstance(ts, str) else {})
     assert got == expected
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from rillet.plans import store_sales
+
+    d = str(data_root / "sf0.001")
+
+    def snap(df):
+        cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c).cast("string").alias(c) for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(cols).collect()), key=repr)
+
+    queries = [rides.ride_hourly_passengers, rides.ride_summary_table_rows, store_sales.store_daily_sales, scores.score_message_lag]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([snap(q(spark, d)) for q in queries])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
