@@ -42,10 +42,11 @@ def spread(df: DataFrame) -> DataFrame:
     that already have at least one split per core (any large table) pass
     through unchanged and never pay for the extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
     try:
+        target = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own splits.
         return df
     return df if splits >= target else df.repartition(target)
 

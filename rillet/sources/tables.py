@@ -70,6 +70,9 @@ def reuse(df: DataFrame) -> DataFrame:
     costs a re-read rather than a recomputation. Without one, ``df`` is
     returned unchanged and each branch recomputes it.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect): recompute instead.
+        folder = None
+    return df.checkpoint(eager=True) if folder else df
