@@ -29,7 +29,7 @@ from rillet.operators import messages
 from rillet.sources.messages import read_message_stream
 from rillet.sources.tables import reuse, write_batch
 from rillet.streaming.common import start_foreach_batch
-from rillet.streaming.watermark import MICROS, minute_of
+from rillet.streaming.watermark import HOUR_MICROS, MICROS, minute_of, watermarks
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
@@ -40,22 +40,30 @@ def _first_batch_reaching(marks: DataFrame, thresholds: DataFrame) -> DataFrame:
     """``_threshold -> _batch``: the first batch whose watermark is at least each threshold.
 
     ``marks`` holds ``_batch, _wm`` with the watermark non-decreasing in the
-    batch order. Walking all values from the largest down, the running minimum
-    batch of the marks seen so far is the first batch reaching the current
-    threshold. Both inputs have one row per non-empty minute or per window
-    with data, so this single ordered pass is over a table bounded by the time
-    span, not by the number of rows.
+    batch order, so the first batch reaching a threshold is the smallest batch
+    among marks at or above it: a suffix minimum over values in descending
+    order. It is taken in two levels, within each hour of values (a window
+    partitioned by hour) and across hours over one row per hour, so no step
+    sees more than the marks and thresholds of one hour, or one row per hour.
     """
     values = marks.where(F.col("_wm").isNotNull()).select(
         F.col("_wm").alias("_v"), F.lit(1).alias("_kind"), "_batch"
     ).unionByName(
         thresholds.select(F.col("_threshold").alias("_v"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_batch"))
+    ).withColumn("_hour", floor_div(F.col("_v"), HOUR_MICROS))
+    down = (
+        Window.partitionBy("_hour")
+        .orderBy(F.desc("_v"), F.desc("_kind"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    down = Window.orderBy(F.desc("_v"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_hour = values.select("_v", "_kind", "_hour", F.min("_batch").over(down).alias("_in_hour"))
+    hours = values.groupBy("_hour").agg(F.min("_batch").alias("_hour_min"))
+    later_hours = Window.orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    after_hour = hours.select("_hour", F.min("_hour_min").over(later_hours).alias("_after"))
     return (
-        values.select("_v", "_kind", F.min("_batch").over(down).alias("_first"))
-        .where(F.col("_kind") == 0)
-        .select(F.col("_v").alias("_threshold"), F.col("_first").alias("_batch"))
+        in_hour.where(F.col("_kind") == 0)
+        .join(after_hour, "_hour")
+        .select(F.col("_v").alias("_threshold"), F.least("_in_hour", "_after").alias("_batch"))
     )
 
 
@@ -85,11 +93,7 @@ def replay_late_panes(
         )
     )
     per_batch = batched.groupBy("_batch").agg(F.max("_t").alias("_max_t"))
-    # One row per non-empty minute: bounded by the time span, not by data volume.
-    order = Window.orderBy("_batch")
-    marks = per_batch.select(
-        "_batch", (F.max("_max_t").over(order.rowsBetween(Window.unboundedPreceding, -1)) - delay).alias("_wm")
-    )
+    marks = watermarks(per_batch, "_batch", "_max_t", delay)
     ends = batched.select("_end").distinct()
     thresholds = ends.select(F.col("_end").alias("_threshold")).unionByName(
         ends.select((F.col("_end") + F.lit(lateness)).alias("_threshold"))

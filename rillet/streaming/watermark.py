@@ -11,8 +11,9 @@ emitted once, when the watermark passes their end, and their state is freed.
 computes the final result of the same stream over a stored table, taking each
 row's micro-batch to be the UTC minute of its arrival (publish) time. It needs
 no driver loop: per-minute maxima are a small aggregate whose size is bounded
-by the time span (not by data volume), a running max over them gives each
-minute's watermark, and a join brings it back to the rows.
+by the time span (not by data volume), a two-level running max over them
+(within each hour, then across hours) gives each minute's watermark, and a
+join brings it back to the rows.
 
 Spark's engine (3.4 and later) filters late rows with the watermark as it
 stood before the previous micro-batch, one batch behind the rule above, so a
@@ -74,6 +75,30 @@ def explode_windows(df: DataFrame, time: str, size_seconds: int, slide_seconds:
     )
 
 
+HOUR_MINUTES = 60
+HOUR_MICROS = 3600 * MICROS
+
+
+def watermarks(per_batch: DataFrame, batch: str, max_time: str, delay_micros: int | Column) -> DataFrame:
+    """``batch, _wm``: for each micro-batch, the largest ``max_time`` of all earlier
+    batches minus the delay (null before the first batch).
+
+    The running maximum is taken in two levels: within each hour of batches
+    (a window partitioned by hour), and across hours over one row per hour.
+    Both inputs are per-batch and per-hour tables, so no step sees raw rows.
+    """
+    hour = floor_div(F.col(batch), HOUR_MINUTES)
+    within = Window.partitionBy("_hour").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = per_batch.select(batch, max_time, hour.alias("_hour"))
+    earlier_in_hour = tagged.select(batch, "_hour", F.max(max_time).over(within).alias("_in_hour"))
+    hours = tagged.groupBy("_hour").agg(F.max(max_time).alias("_hour_max"))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before_hour = hours.select("_hour", F.max("_hour_max").over(earlier_hours).alias("_before"))
+    return earlier_in_hour.join(before_hour, "_hour").select(
+        batch, (F.greatest("_in_hour", "_before") - delay_micros).alias("_wm")
+    )
+
+
 def minute_of(c: Column) -> Column:
     """UTC minute index of a timestamp, the micro-batch a row arrived in."""
     return floor_div(F.unix_micros(c), 60 * MICROS)
@@ -95,13 +120,9 @@ def replay_late_drop(
     micro-batch is the UTC minute of ``arrival``.
     """
     batched = reuse(rows.withColumn("_batch", minute_of(F.col(arrival))))
-    per_batch = batched.groupBy("_batch").agg(F.max(time).alias("_max_time"))
-    # One row per non-empty minute: the window below runs over a table whose
-    # size is bounded by the stream's time span, not by the number of rows.
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "_batch",
-        (F.max("_max_time").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_watermark"),
+    per_batch = batched.groupBy("_batch").agg(F.unix_micros(F.max(time)).alias("_max_t"))
+    marks = watermarks(per_batch, "_batch", "_max_t", delay_seconds * MICROS).select(
+        "_batch", F.timestamp_micros("_wm").alias("_watermark")
     )
     counted = (
         explode_windows(batched.join(marks, "_batch"), time, size_seconds, slide_seconds)

@@ -102,3 +102,23 @@ def test_replay_panes_match_rule(spark):
         for r in out.collect()
     )
     assert got == _simulate(rows, 10, 10)
+
+
+def test_replay_panes_match_rule_across_hours(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(250):
+        minute = rng.randrange(0, 4 * 60)
+        t = minute * 60 + rng.randrange(0, 60) - rng.choice([0, rng.randrange(0, 40), rng.randrange(0, 3000)])
+        rows.append((minute, t, f"e{i}"))
+    data = [(BASE + timedelta(minutes=m, seconds=1), BASE + timedelta(seconds=t), name, 1) for m, t, name in rows]
+    df = spark.createDataFrame(data, "publish_time timestamp, event_time timestamp, player string, score long")
+    out = replay_late_panes(df, "event_time", "publish_time", 10, 10)
+    got = sorted(
+        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["pane_index"], r["timing"],
+         sorted((int(e["event_time"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), e["player"]) for e in r["elements"]))
+        for r in out.collect()
+    )
+    assert got == _simulate(rows, 10, 10)

@@ -208,3 +208,22 @@ def test_compact_updates_keeps_latest_row(spark, tmp_path):
     target = str(tmp_path / uuid.uuid4().hex)
     compact_updates(log, ["k"], target)
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("w1", 5), ("w2", 3)]
+
+
+def test_late_drop_replay_matches_rule_across_hours(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        pub = rng.randrange(0, 5 * 3600)
+        ev = pub - rng.choice([rng.randrange(0, 30), rng.randrange(0, 900), rng.randrange(0, 7200)])
+        rows.append((i, pub, f"p{rng.randrange(4)}", rng.randrange(-5, 50), ev))
+    valid = message_ops.ingest_scores(_score_messages(spark, rows)).valid
+    for delay in (0, 45):
+        replayed = replay_late_drop(valid, "event_time", "publish_time", delay, 30, 20, ["player"], {"total": F.sum("score")})
+        got = {
+            (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["player"]): r["total"]
+            for r in replayed.collect()
+        }
+        assert got == _simulate_late_drop(rows, 30, 20, delay)
