@@ -115,7 +115,6 @@ def replay_late_panes(
         F.sort_array(F.collect_set(F.when(~on_time, F.col("_batch")))).alias("_late_batches"),
         F.collect_list(F.struct(F.col("_batch").alias("b"), F.col("_element").alias("e"))).alias("_items"),
     )
-    never = F.lit(None).cast("bigint")
     panes = per_window.select(
         "_end",
         "_close",
@@ -124,7 +123,8 @@ def replay_late_panes(
             F.concat(
                 F.when(
                     F.col("_on_time") > 0,
-                    F.array(F.struct(F.coalesce(F.col("_close"), never).alias("batch"), F.lit(ON_TIME).alias("timing"))),
+                    # A window never reached by the watermark fires at the final flush (batch null).
+                    F.array(F.struct(F.col("_close").alias("batch"), F.lit(ON_TIME).alias("timing"))),
                 ).otherwise(F.array().cast("array<struct<batch:bigint,timing:string>>")),
                 F.transform("_late_batches", lambda b: F.struct(b.cast("bigint").alias("batch"), F.lit(LATE).alias("timing"))),
             )
