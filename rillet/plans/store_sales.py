@@ -38,6 +38,8 @@ from rillet.sources.files import read_named, read_text_lines, spread
 from rillet.sources.tables import append_table, reuse, write_dead_letters
 
 VALID_COLUMNS = ["line_id", "store_id", "txn_date", "product_name", "qty", "amount"]
+# The fields compared by the loose-versus-strict diff.
+_TUPLE = ["store_id", "txn_date", "product_name", "qty", "amount"]
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the job
 
 
-def summarize(raw_lines: DataFrame):
+def summarize(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(store summaries, dead letters) for raw lines in a ``value`` column."""
     routed = ingest_transactions(raw_lines)
     return aggregates.summarize_stores(routed.valid), routed.errors
@@ -180,9 +182,6 @@ def strict_vs_loose_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_TUPLE = ["store_id", "txn_date", "product_name", "qty", "amount"]
-
-
 def resent_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts delivered in more than one file: how many files and lines carry each.
 
@@ -256,7 +255,6 @@ def mean_qty_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.mean_by_key(_valid(spark, data_dir), "product_name", "qty", "mean_qty", "lines")
 
 
-
 # ---------------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements of what the reports above return, over the table registered
 # as the view ``txn_lines``; the test suite compares both.
