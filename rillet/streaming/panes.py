@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.times import floor_div
 from rillet.operators import messages
-from rillet.sources.messages import read_message_stream
+from rillet.sources.messages import open_message_stream
 from rillet.sources.tables import reuse, write_batch
 from rillet.streaming.common import start_foreach_batch
 from rillet.streaming.watermark import MICROS, minute_of
@@ -283,7 +283,7 @@ def run_late_panes(
     The pane operator sets the only watermark (on event time); repeated
     deliveries, which share their event time, are dropped within it.
     """
-    raw = read_message_stream(spark, input_subscription)
+    raw = open_message_stream(spark, input_subscription)
     valid = messages.ingest_scores(raw, dedupe=False).valid
     panes = late_panes_stream(valid, "event_time", size_seconds, lateness_seconds, dedupe_on="message_id")
     return start_foreach_batch(

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions.times import wall_clock
 from rillet.operators import messages
 from rillet.operators.windows import window_column
-from rillet.sources.messages import json_object_message, publish_batch, read_message_stream
+from rillet.sources.messages import json_object_message, open_message_stream, publish_batch
 from rillet.sources.tables import write_batch
 from rillet.streaming.common import (
     streaming_session,
@@ -139,7 +139,7 @@ def run_ride_summary(
     :func:`summarize_stream`).
     """
     def source() -> DataFrame:
-        return read_message_stream(spark, input_subscription, max_files_per_trigger)
+        return open_message_stream(spark, input_subscription, max_files_per_trigger)
 
     errors = messages.ingest_rides(drop_redeliveries(source(), redelivery_horizon), dedupe=False).errors
     valid = valid_rides_stream(source(), redelivery_horizon, late_delay_seconds)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import messages
 from rillet.operators.windows import check_window, window_column
-from rillet.sources.messages import json_array_message, publish_batch, read_message_stream
+from rillet.sources.messages import json_array_message, open_message_stream, publish_batch
 from rillet.streaming.common import (
     streaming_session,
     drop_redeliveries,
@@ -78,7 +78,7 @@ def run_player_scores(
 ) -> StreamingQuery:
     """Start the score query; returns its handle."""
     check_window(window_size, slide_size)
-    raw = read_message_stream(spark, input_subscription, max_files_per_trigger)
+    raw = open_message_stream(spark, input_subscription, max_files_per_trigger)
     if late_delay_seconds is None:
         valid = messages.ingest_scores(drop_redeliveries(raw, redelivery_horizon), dedupe=False).valid
     else:

@@ -120,3 +120,24 @@ def test_ride_output_row_counts_agree(spark, odd_dir):
         "summary_table": rides.ride_summary_job(spark, odd_dir).count(),
         "error_table": rides.ride_dead_letters(spark, odd_dir).count(),
     }
+
+
+def test_kafka_rows_become_messages(spark):
+    # Made-up Kafka records: one with a repeated header key, one with a message_id header, one without headers.
+    rows = [
+        ("rides", 0, 5, T0, [("ts", b"2026-03-01T00:00:00Z"), ("ts", b"later"), ("origin", b"x")], b"{}"),
+        ("rides", 2, 7, T0, [("message_id", b"42")], b"{}"),
+        ("rides", 1, 9, T0, None, b"{}"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "topic string, partition int, offset long, timestamp timestamp, headers array<struct<key:string,value:binary>>, value binary",
+    )
+    from rillet.sources.messages import kafka_to_messages
+
+    got = {r["message_id"]: dict(r["attributes"]) for r in kafka_to_messages(df).collect()}
+    assert got == {
+        5: {"ts": "2026-03-01T00:00:00Z", "origin": "x"},
+        42: {"message_id": "42"},
+        (1 << 40) + 9: {},
+    }
