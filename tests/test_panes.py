@@ -11,7 +11,11 @@ SCHEMA = "event_time timestamp, player string, score long"
 
 
 def _steps():
-    """Fixture steps: elements (name, second) and watermark heartbeats (None, second)."""
+    """Fixture steps: elements (name, second) and watermark heartbeats (None, second).
+
+    ``e16`` arrives after the watermark reached 60, past its window's end plus
+    lateness (20 + 10), so it is dropped.
+    """
     far = 10**6
     return [
         [("a0", 0)],
@@ -19,6 +23,7 @@ def _steps():
         [("b1", 11)],
         [(None, 20)],
         [("b3", 15), ("c5", 23), ("d6", 60)],
+        [("e16", 16)],
         [(None, far)],
     ]
 
