@@ -227,3 +227,20 @@ def test_late_drop_replay_matches_rule_across_hours(spark):
             for r in replayed.collect()
         }
         assert got == _simulate_late_drop(rows, 30, 20, delay)
+
+
+def test_score_stream_late_drop_mode(spark, small_dir, tmp_path):
+    root = _root(tmp_path)
+    _stage_in_order(spark.read.parquet(f"{small_dir}/score_messages.parquet"), f"{root}/in", slices=6)
+    score_stream.run_player_scores(
+        spark, f"{root}/in", f"{root}/topic", f"{root}/ck", 30, 20, max_files_per_trigger=1, late_delay_seconds=0
+    ).awaitTermination()
+    published = spark.read.parquet(f"{root}/topic")
+    current = score_stream.current_totals(spark, f"{root}/topic")
+    assert published.count() == current.count()
+    full = {
+        (r["s"], r["player"]): r["total"]
+        for r in scores.player_scores_job(spark, small_dir).select(F.unix_micros("window_start").alias("s"), "player", "total").collect()
+    }
+    for r in current.select(F.unix_micros("window_start").alias("s"), "player", "total").collect():
+        assert (r["s"], r["player"]) in full
