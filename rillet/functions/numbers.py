@@ -39,9 +39,21 @@ def is_python_int(c: Column) -> Column:
     return F.coalesce(c.rlike(INT_PATTERN) & python_int(c).isNotNull(), F.lit(False))
 
 
+def _only(c: Column, chars: str) -> Column:
+    """True when every character of ``c`` is one of ``chars`` (no regex)."""
+    return F.length(F.translate(c, chars, "")) == 0
+
+
 def python_int(c: Column) -> Column:
-    """The value int() gives for ``c`` as BIGINT, or null when it is not a 64-bit int literal."""
-    return F.when(c.rlike(INT_PATTERN), _strip_ws_and_underscores(c).try_cast("bigint"))
+    """The value int() gives for ``c`` as BIGINT, or null when it is not a 64-bit int literal.
+
+    Up to 18 plain ASCII digits always fit and are cast directly; anything
+    else goes through the full pattern.
+    """
+    plain = F.length(c).between(1, 18) & _only(c, "0123456789")
+    return F.when(plain, c.cast("bigint")).when(
+        c.rlike(INT_PATTERN), _strip_ws_and_underscores(c).try_cast("bigint")
+    )
 
 
 def is_python_float(c: Column) -> Column:
@@ -52,7 +64,10 @@ def is_python_float(c: Column) -> Column:
 def python_float(c: Column) -> Column:
     """The value float() gives for ``c`` as DOUBLE, or null when it is not a float literal."""
     cleaned = _strip_ws_and_underscores(c)
-    return F.when(
+    # Digits with at most one dot and at least one digit: cast directly, no regex.
+    digits_and_dot = _only(c, "0123456789.") & (F.length(F.translate(c, "0123456789", "")) <= 1)
+    plain = digits_and_dot & (F.length(F.translate(c, ".", "")) >= 1)
+    return F.when(plain, c.try_cast("double")).when(
         c.rlike(FLOAT_PATTERN),
         F.when(F.lower(cleaned).endswith("nan"), F.lit(float("nan"))).otherwise(
             cleaned.try_cast("double")
