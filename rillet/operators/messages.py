@@ -17,6 +17,7 @@ from rillet.functions import jsonmsg
 from rillet.functions.times import ts_attribute_form, ts_attribute_time
 from rillet.operators.routing import Routed
 
+# Step id written on ride dead letters, and the error text for an unreadable ts attribute.
 RIDE_ERROR_STEP = "ERROR_IN_STEP_ParseMessages"
 INVALID_TS = "invalid ts attribute"
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.numbers import plain_int
 
+# Output tags, and the step id written on error rows.
 DIVISIBLE = "divisible_by"
 NOT_DIVISIBLE = "not_divisible_by"
 ERROR = "error"

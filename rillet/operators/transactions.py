@@ -20,6 +20,7 @@ from rillet.functions.numbers import python_float, python_int
 from rillet.functions.pyrepr import float_error, int_error
 from rillet.operators.routing import Routed
 
+# Step id written on dead letters, and the error texts of a short line and of a strict field count.
 ERROR_STEP = "error_at_stage_ParseAndValidate"
 INDEX_ERROR = "list index out of range"
 FIELD_COUNT_ERROR = "Invalid data. Does not match the number of elements"

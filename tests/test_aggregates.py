@@ -16,9 +16,9 @@ def test_mean_by_key(spark):
 
 
 def test_count_and_sum_by_key(spark):
-    df = spark.createDataFrame([("Beam", 1), ("Example", 2), ("open", 3), ("Beam", 4)], "value string, n long")
-    assert {r["value"]: r["count"] for r in aggregates.count_by_key(df, "value").collect()} == {"Beam": 2, "Example": 1, "open": 1}
-    assert {r["value"]: r["total"] for r in aggregates.sum_by_key(df, "value", "n").collect()} == {"Beam": 5, "Example": 2, "open": 3}
+    df = spark.createDataFrame([("river", 1), ("Stone", 2), ("open", 3), ("river", 4)], "value string, n long")
+    assert {r["value"]: r["count"] for r in aggregates.count_by_key(df, "value").collect()} == {"river": 2, "Stone": 1, "open": 1}
+    assert {r["value"]: r["total"] for r in aggregates.sum_by_key(df, "value", "n").collect()} == {"river": 5, "Stone": 2, "open": 3}
 
 
 def test_global_mean_of_nothing_is_null(spark):
