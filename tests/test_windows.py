@@ -27,12 +27,12 @@ def test_tumbling_lists(spark):
 
 
 def test_sliding_sum_70_every_60(spark):
-    data = [("Cristina", 2000, 10), ("Cristina", 2000, 50), ("Cristina", 2000, 80), ("Juan", 2000, 90),
-            ("Juan", 1000, 100), ("Marina", 3000, 110)]
+    data = [("ana", 2000, 10), ("ana", 2000, 50), ("ana", 2000, 80), ("ben", 2000, 90),
+            ("ben", 1000, 100), ("cleo", 3000, 110)]
     df = spark.createDataFrame(data, "player string, score long, timestamp long")
     out = windows.sliding_sum(windows.assign_event_time(df, "timestamp"), "event_time", "player", "score", 70, 60)
     got = {(int(r["window_start"].replace(tzinfo=timezone.utc).timestamp()), r["player"]): r["total"] for r in out.collect()}
-    assert got == {(0, "Cristina"): 4000, (60, "Cristina"): 2000, (60, "Juan"): 3000, (60, "Marina"): 3000}
+    assert got == {(0, "ana"): 4000, (60, "ana"): 2000, (60, "ben"): 3000, (60, "cleo"): 3000}
 
 
 def test_sliding_ride_summary(spark):
