@@ -32,14 +32,16 @@ ERROR = "error"
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` plus the split fields, the parsed ``qty`` and ``amount`` and the field count.
 
-    The split and both number parses run once per line inside a generator:
-    Catalyst can neither copy them into later expressions nor push the
-    validity filters beneath them (and below a repartition that spreads the
-    work over the cores).
+    The split and both number parses run once per line inside generators
+    (the split in a first one, so the fields below read a column instead of
+    splitting again): Catalyst can neither copy them into later expressions
+    nor push the validity filters beneath them (and below a repartition that
+    spreads the work over the cores).
     """
-    parts = F.split(F.col(value), ",", -1)
+    split = lines.select("*", F.inline(F.array(F.struct(F.split(F.col(value), ",", -1).alias("_parts")))))
+    parts = F.col("_parts")
     qty_text, amount_text = F.get(parts, 4), F.get(parts, 5)
-    return lines.select(
+    return split.select(
         "*",
         F.inline(
             F.array(
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
                 )
             )
         ),
-    )
+    ).drop("_parts")
 
 
 def is_valid(strict: bool = False) -> Column:
