@@ -9,9 +9,11 @@ Two queries read the same message topic, each with its own checkpoint:
   (event time from the ``ts`` attribute), and for every window that changed
   in a micro-batch publishes a JSON message and appends a table row.
 
-Every valid message counts however late it arrives: the aggregation keeps
-one small state row (sum, min, max) per window and status, so state grows
-with the time span covered, never with the message volume. Each micro-batch
+By default every valid message counts however late it arrives: the
+aggregation keeps one small state row (sum, min, max) per window and status,
+so state grows with the time span covered, never with the message volume.
+With ``late_delay_seconds`` a watermark drops messages whose window has
+closed and frees each window's state, emitting one final row per window. Each micro-batch
 is written to partition ``batch_id`` of the tables and the topic, so a replay
 after a failure replaces its own output and a restart from the checkpoint
 neither loses nor repeats rows. The current summary of a window is its row

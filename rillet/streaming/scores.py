@@ -4,7 +4,8 @@ Reads score messages, decodes the JSON payload, takes event time from its
 epoch-seconds ``timestamp`` and keeps each player's total score per sliding
 window (default 30 s every 20 s). Every micro-batch publishes the updated
 totals as UTF-8 JSON arrays ``[player, total]``, with the window bounds in
-the message attributes. Messages are written to partition ``batch_id`` of the
+the message attributes. With ``late_delay_seconds``, scores arriving after
+their window closed are dropped and each window is published once. Messages are written to partition ``batch_id`` of the
 output topic, so a replayed batch replaces its own output. The current total
 of a window is its message with the largest ``batch_id``
 (:func:`current_totals`).
