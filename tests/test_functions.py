@@ -11,6 +11,7 @@ from rillet.functions.numbers import python_float, python_int
 from rillet.functions.pyrepr import py_repr
 from rillet.functions.times import parse_local_datetime, ts_attribute_form, ts_attribute_time, wall_clock
 
+# Made-up field texts, many deliberately malformed.
 NUMBER_TEXTS = [
     "6", "+5", "-0", " 12 ", "1_05", "1__05", "_1", "1_", "6.0", "x", "", " ", "12a",
     "99999999999999999999", "9223372036854775807", "-9223372036854775808", "9223372036854775808",
@@ -34,6 +35,7 @@ def test_number_syntax_matches_python(spark):
             assert r["f"] == expected, r["t"]
 
 
+# Made-up strings with quotes, escapes and non-printable characters.
 REPR_TEXTS = [
     "plain", "it's", 'say "hi"', "both ' and \"", "back\\slash", "tab\there", "line\nbreak", "cr\r",
     "bell\x07", "nbsp\xa0", "zero\u200bwidth", "café", "你好", "emoji \U0001F600",
