@@ -244,3 +244,25 @@ def test_score_stream_late_drop_mode(spark, small_dir, tmp_path):
     }
     for r in current.select(F.unix_micros("window_start").alias("s"), "player", "total").collect():
         assert (r["s"], r["player"]) in full
+
+
+def test_late_drop_mode_releases_window_state(spark, tmp_path):
+    # Made-up scores, then one far-future score that moves the watermark past every earlier window.
+    root = _root(tmp_path)
+    rows = [(i, 60 * i + 1, f"p{i % 3}", 1, 60 * i) for i in range(1, 6)]
+    _score_messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    # Spark filters late rows with the watermark of the batch before, so one batch passes first.
+    _score_messages(spark, [(98, 3000, "p0", 1, 310)]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    _score_messages(spark, [(99, 4000, "late", 1, 5)]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    _score_messages(spark, [(100, 5000, "zz", 0, 100000)]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    q = score_stream.run_player_scores(
+        spark, f"{root}/in", f"{root}/topic", f"{root}/ck", 30, 20, max_files_per_trigger=1, late_delay_seconds=0
+    )
+    q.awaitTermination()
+    aggregation_state = [
+        op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"] if op["operatorName"] == "stateStoreSave"
+    ]
+    # Only the far-future score's two windows remain in the aggregation state.
+    assert aggregation_state and aggregation_state[-1] <= 2
+    players = {r["player"] for r in score_stream.current_totals(spark, f"{root}/topic").collect()}
+    assert "late" not in players and {"p0", "p1", "p2"} <= players
