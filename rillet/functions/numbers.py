@@ -34,11 +34,6 @@ def _strip_ws_and_underscores(c: Column) -> Column:
     return F.regexp_replace(c, f"[{PY_WHITESPACE}_]", "")
 
 
-def is_python_int(c: Column) -> Column:
-    """True when ``c`` is an int() literal that fits in a signed 64-bit integer."""
-    return F.coalesce(c.rlike(INT_PATTERN) & python_int(c).isNotNull(), F.lit(False))
-
-
 def _only(c: Column, chars: str) -> Column:
     """True when every character of ``c`` is one of ``chars`` (no regex)."""
     return F.length(F.translate(c, chars, "")) == 0
@@ -56,11 +51,6 @@ def python_int(c: Column) -> Column:
     )
 
 
-def is_python_float(c: Column) -> Column:
-    """True when ``c`` is a float() literal (decimal only; no hex, no d/f suffix)."""
-    return F.coalesce(c.rlike(FLOAT_PATTERN), F.lit(False))
-
-
 def python_float(c: Column) -> Column:
     """The value float() gives for ``c`` as DOUBLE, or null when it is not a float literal."""
     cleaned = _strip_ws_and_underscores(c)

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 import pyrules
@@ -141,3 +142,21 @@ def test_kafka_rows_become_messages(spark):
         42: {"message_id": "42"},
         (1 << 40) + 9: {},
     }
+
+
+def test_topic_helpers(spark, tmp_path):
+    from rillet.operators.routing import split_by_tag
+    from rillet.sources.messages import publish, read_messages, with_attribute_time, with_publish_time
+
+    rows = [(1, T0, {"ts": "1772323596000"}, b"{}"), (2, T0, {}, b"[]")]
+    msgs = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    topic = str(tmp_path / "topic")
+    publish(msgs, topic)
+    back = read_messages(spark, topic)
+    assert sorted(r["message_id"] for r in back.collect()) == [1, 2]
+    timed = {r["message_id"]: r["event_time"] for r in with_attribute_time(back).collect()}
+    assert timed[1] == datetime(2026, 3, 1, 0, 6, 36) and timed[2] is None
+    assert all(r["event_time"] == r["publish_time"] for r in with_publish_time(back).collect())
+    tagged = back.withColumn("tag", F.when(F.col("message_id") == 1, "a").otherwise("b"))
+    parts = split_by_tag(tagged, "tag", "a", "b")
+    assert [parts[t].count() for t in ("a", "b")] == [1, 1]
