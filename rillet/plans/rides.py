@@ -23,7 +23,7 @@ from rillet.operators.audit import output_row_counts
 from rillet.sources.files import read_named, spread
 from rillet.sources.messages import json_object_message
 from rillet.sources.tables import reuse
-from rillet.streaming.watermark import replay_late_drop
+from rillet.streaming.watermark import late_share, replay_late_drop
 
 SIZE_SECONDS = 60
 SLIDE_SECONDS = 30
@@ -121,6 +121,23 @@ def ride_late_drop_summary(spark: SparkSession, data_dir: str, delay_seconds: in
     ).select(*SUMMARY_COLUMNS)
 
 
+def ride_late_share(spark: SparkSession, data_dir: str, delays_seconds: tuple[int, ...] = (0, 60, 600)) -> DataFrame:
+    """Per ride status and watermark delay: valid messages, and how many a late-dropping
+    summary job would drop from some or all of their 60 s / 30 s windows.
+
+    Use it to choose the live job's late delay.
+    """
+    return late_share(
+        _routed(spark, data_dir).valid,
+        "event_time",
+        "publish_time",
+        list(delays_seconds),
+        SIZE_SECONDS,
+        SLIDE_SECONDS,
+        ["ride_status"],
+    ).select("ride_status", "delay_seconds", "messages", "dropped_any", "dropped_all")
+
+
 def ride_summary_by_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding summary with event time taken from the publish time (ts not read)."""
     checked = messages.first_delivery(messages.ride_payload_checks(ride_messages(spark, data_dir)))

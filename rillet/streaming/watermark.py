@@ -110,3 +110,47 @@ def replay_late_drop(
     return counted.groupBy("window_start", "window_end", *keys).agg(
         *[c.alias(n) for n, c in aggs.items()]
     )
+
+
+def late_share(
+    rows: DataFrame,
+    time: str,
+    arrival: str,
+    delays_seconds: list[int],
+    size_seconds: int,
+    slide_seconds: int,
+    keys: list[str],
+) -> DataFrame:
+    """Per key and watermark delay: rows, and rows a late-dropping stream would drop
+    from at least one (``dropped_any``) or from all (``dropped_all``) of their windows.
+
+    Micro-batches and watermarks follow :func:`replay_late_drop`. A row's
+    windows end between its first and last window end, so the row is dropped
+    from some window when the first end is not later than the watermark before
+    its batch, and from all when the last end is not. One projection and one
+    small join answer every delay at once.
+    """
+    check_window(size_seconds, slide_seconds)
+    size, slide = size_seconds * MICROS, slide_seconds * MICROS
+    t = F.unix_micros(F.col(time))
+    batched = reuse(
+        rows.select(
+            *keys,
+            minute_of(F.col(arrival)).alias("_batch"),
+            ((floor_div(t - F.lit(size), slide) + 1) * F.lit(slide) + F.lit(size)).alias("_first_end"),
+            (floor_div(t, slide) * F.lit(slide) + F.lit(size)).alias("_last_end"),
+            t.alias("_t"),
+        )
+    )
+    per_batch = batched.groupBy("_batch").agg(F.max("_t").alias("_max_t"))
+    # One row per non-empty minute: bounded by the time span, not by data volume.
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_batch.select("_batch", F.max("_max_t").over(earlier).alias("_prior"))
+    delays = F.explode(F.array(*[F.lit(int(d)) for d in delays_seconds])).alias("delay_seconds")
+    expanded = batched.join(prior, "_batch").select(*keys, "_first_end", "_last_end", "_prior", delays)
+    watermark = F.col("_prior") - F.col("delay_seconds") * F.lit(MICROS)
+    return expanded.groupBy(*keys, "delay_seconds").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_first_end") <= watermark).alias("dropped_any"),
+        F.count_if(F.col("_last_end") <= watermark).alias("dropped_all"),
+    )

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+import pyrules
 from rillet.operators import messages as message_ops
 from rillet.plans import rides, scores, store_sales
 from rillet.streaming import rides as ride_stream
@@ -266,3 +267,34 @@ def test_late_drop_mode_releases_window_state(spark, tmp_path):
     assert aggregation_state and aggregation_state[-1] <= 2
     players = {r["player"] for r in score_stream.current_totals(spark, f"{root}/topic").collect()}
     assert "late" not in players and {"p0", "p1", "p2"} <= players
+
+
+def test_late_share_matches_rule(spark):
+    import random
+
+    from rillet.streaming.watermark import late_share
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(250):
+        pub = rng.randrange(0, 3 * 3600)
+        ev = pub - rng.choice([rng.randrange(0, 20), rng.randrange(0, 600), rng.randrange(0, 5000)])
+        rows.append((i, pub, f"p{rng.randrange(3)}", 1, ev))
+    valid = message_ops.ingest_scores(_score_messages(spark, rows)).valid
+    delays = [0, 45, 600]
+    got = {
+        (r["player"], r["delay_seconds"]): (r["messages"], r["dropped_any"], r["dropped_all"])
+        for r in late_share(valid, "event_time", "publish_time", delays, 30, 20, ["player"]).collect()
+    }
+    base = int(BASE.timestamp())
+    expected = {}
+    for delay in delays:
+        for _, pub, player, _, ev in rows:
+            batch = (base + pub) // 60
+            earlier = [base + e for _, p, _, _, e in rows if (base + p) // 60 < batch]
+            wm = max(earlier) - delay if earlier else None
+            ends = [s // 1_000_000 + 30 for s in pyrules.sliding_starts((base + ev) * 1_000_000, 30, 20)]
+            m, a, b = expected.get((player, delay), (0, 0, 0))
+            dropped = [wm is not None and e <= wm for e in ends]
+            expected[(player, delay)] = (m + 1, a + any(dropped), b + all(dropped))
+    assert got == expected
