@@ -34,3 +34,15 @@ def test_with_scalar_binds_once(spark):
     assert sorted(r["v"] for r in out.collect()) == [3.0, 4.0]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"subquery#(\d+)", plan))) == 1
+
+
+def test_spread_only_when_few_splits(spark):
+    from rillet.sources.files import SPREAD_FAN_OUT, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == min(cores, SPREAD_FAN_OUT)
+    assert sorted(r[0] for r in spread_one.collect()) == list(range(1000))
