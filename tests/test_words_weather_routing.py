@@ -87,3 +87,11 @@ def test_routing(spark):
 
 def test_route_tables_cover_rows(spark, odd_dir):
     assert numbers.route_divisible(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/number_values.parquet").count()
+
+
+def test_length_filter_without_upper_bound(spark):
+    # Made-up text line.
+    lines = spark.createDataFrame([(1, "a bb ccc dddd eeeee")], "line_id long, value string")
+    counts = text.word_counts(text.tokenize_words(lines))
+    assert sorted(r["word"] for r in text.filter_by_length(counts, 3).collect()) == ["ccc", "dddd", "eeeee"]
+    assert sorted(r["word"] for r in text.filter_by_length(counts, 2, 3).collect()) == ["bb", "ccc"]
