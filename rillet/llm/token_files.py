@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.bits import Bits
 from rillet.llm.chunks import ChunkEncoder
 from rillet.llm.common import cut, shared_dir
 from rillet.llm.files import attempt_name, one_task_each, open_storage
@@ -48,9 +49,8 @@ def pack(tokens: np.ndarray, doc_ids: list[int | None], lengths: list[int]) -> b
     while True:
         more = left >> 8
         goes_on = more > 0
-        bits = np.packbits(np.pad(goes_on, (0, -len(left) % 64)), bitorder="little").view("<u8")
-        ranks = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)[:-1]]).astype("<u4") if len(bits) else np.zeros(0, "<u4")
-        levels.append(np.int64(len(left)).tobytes() + _padded(left.astype(np.uint8)) + bits.tobytes() + _padded(ranks))
+        bits = Bits.of(goes_on)
+        levels.append(np.int64(len(left)).tobytes() + _padded(left.astype(np.uint8)) + bits.words.tobytes() + _padded(bits.ranks))
         left = more[goes_on]
         if not len(left):
             break
@@ -82,20 +82,18 @@ class TokenFile:
         for _ in range(n_levels):
             n = int(take("<i8", 1)[0])
             words = -(-n // 64)
-            self._levels.append((take("u1", n), take("<u8", words), take("<u4", words)))
+            self._levels.append((take("u1", n), Bits(take("<u8", words), take("<u4", words))))
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The tokens at any places, in any order."""
         found = np.zeros(len(places), "<u4")
         which, where = np.arange(len(places)), np.asarray(places, np.int64)
-        for level, (chunks, bits, ranks) in enumerate(self._levels):
+        for level, (chunks, bits) in enumerate(self._levels):
             if not len(where):
                 break
             found[which] |= chunks[where].astype("<u4") << np.uint32(8 * level)
-            word, bit = bits[where >> 6], (where & 63).astype(np.uint64)
-            on = (word >> bit & np.uint64(1)).astype(bool)
-            before = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
-            which, where = which[on], (ranks[where >> 6].astype(np.int64) + before)[on]
+            on = bits.test(where)
+            which, where = which[on], bits.rank(where[on])
         return found
 
     def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
