@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.times import floor_div
 from rillet.operators import aggregates, messages, windows
-from rillet.sources.files import read_named, spread
-from rillet.streaming.panes import replay_late_panes
+from rillet.sources.files import read_named
 from rillet.streaming.watermark import replay_late_drop
 
 SIZE_SECONDS = 30
@@ -25,7 +24,7 @@ TOTAL_COLUMNS = ["window_start", "window_end", "player", "total"]
 
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_named(spark, data_dir, "score_messages"))
+    return read_named(spark, data_dir, "score_messages")
 
 
 def _routed(spark: SparkSession, data_dir: str):
@@ -55,7 +54,7 @@ def score_dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total score and message count per player."""
     return _routed(spark, data_dir).valid.groupBy("player").agg(
-        F.sum("score").alias("total"), F.count(F.lit(1)).alias("messages")
+        F.try_sum("score").alias("total"), F.count(F.lit(1)).alias("messages")
     )
 
 
@@ -97,19 +96,12 @@ def player_scores_late_drop(spark: SparkSession, data_dir: str, delay_seconds: i
         SIZE_SECONDS,
         SLIDE_SECONDS,
         ["player"],
-        {"total": F.sum("score")},
+        {"total": F.try_sum("score")},
     ).select(*TOTAL_COLUMNS)
 
 
-def late_window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-second windows with 10 s allowed lateness: an on-time pane, then accumulated late panes."""
-    return replay_late_panes(
-        _routed(spark, data_dir).valid, "event_time", "publish_time", size_seconds=10, lateness_seconds=10
-    )
-
-
 def approx_distinct_players_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and approximate distinct players per UTC hour (exact below 200)."""
+    """Messages and approximate distinct players per UTC hour."""
     hourly = aggregates.approx_distinct_by_key(
         _routed(spark, data_dir).valid,
         [windows.window_column("event_time", 3600).alias("window")],

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def drop_redeliveries(messages: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a message id arriving within ``horizon`` of each other.
+def drop_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message id once, however far apart and in whatever order it is delivered.
 
-    State holds each id only until the publish-time watermark passes it plus
-    the horizon, so it grows with the message rate, not with the stream's age.
+    Call it on the raw stream, before any watermark, so that no late message
+    is lost. Its state keeps every id seen and so grows with the stream: hold
+    it in RocksDB (see :func:`streaming_session`).
     """
-    return messages.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
+    return messages.dropDuplicates(["message_id"])
 
 
 def start_foreach_batch(

@@ -1,291 +1,120 @@
-"""Fixed windows with allowed lateness: an on-time pane, then accumulated late panes.
+"""Fixed windows with allowed lateness: an on-time pane, then a late pane whenever more scores arrive.
 
-A window ``[start, end)`` fires its ON_TIME pane when the watermark reaches
-``end``, holding every element that arrived before. Each later micro-batch
-that adds elements to the window, while the watermark is below
-``end + lateness``, fires a LATE pane holding the whole accumulated list.
-After that the window's state is dropped and further elements are ignored.
-The stream's final flush (watermark to infinity) fires the on-time pane of
-every window still open.
-
-Two implementations share these semantics:
-
-* :func:`late_panes_stream` is the streaming operator, a
-  ``groupBy(window).applyInPandasWithState`` whose state is the window's
-  values, a fired flag and a pane counter, with an event-time timeout.
-* :func:`replay_late_panes` computes every pane a stream would emit over a
-  stored table, taking each row's micro-batch to be the UTC minute of its
-  arrival time. All joins are equi-joins on small per-batch or per-window
-  tables; each window's list is built once and each pane filters it.
+A player's window ``[start, end)`` fires its ON_TIME pane when the watermark
+reaches ``end``. Each later micro-batch that adds scores to it, while the
+watermark is below ``end + lateness``, fires a LATE pane with the totals so
+far. After that the state is dropped and further scores are ignored. State is a
+count and a total per window and player, whatever the number of scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.times import floor_div
 from rillet.operators import messages
 from rillet.sources.messages import open_message_stream
-from rillet.sources.tables import reuse, write_batch
-from rillet.streaming.common import start_foreach_batch
-from rillet.streaming.watermark import MICROS, minute_of
+from rillet.sources.tables import write_batch
+from rillet.streaming.common import drop_redeliveries, start_foreach_batch
+from rillet.streaming.watermark import MICROS
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
-PANDAS_MAX_TIME = "2262-04-11 00:00:00"
-
-
-def _first_batch_reaching(marks: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """``_threshold -> _batch``: the first batch whose watermark is at least each threshold.
-
-    ``marks`` holds ``_batch, _wm`` with the watermark non-decreasing in the
-    batch order. Walking all values from the largest down, the running minimum
-    batch of the marks seen so far is the first batch reaching the current
-    threshold. Both inputs have one row per non-empty minute or per window
-    with data, so this single ordered pass is over a table bounded by the time
-    span, not by the number of rows.
-    """
-    values = marks.where(F.col("_wm").isNotNull()).select(
-        F.col("_wm").alias("_v"), F.lit(1).alias("_kind"), "_batch"
-    ).unionByName(
-        thresholds.select(F.col("_threshold").alias("_v"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_batch"))
-    )
-    down = Window.orderBy(F.desc("_v"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        values.select("_v", "_kind", F.min("_batch").over(down).alias("_first"))
-        .where(F.col("_kind") == 0)
-        .select(F.col("_v").alias("_threshold"), F.col("_first").alias("_batch"))
-    )
-
-
-def replay_late_panes(
-    rows: DataFrame,
-    time: str,
-    arrival: str,
-    size_seconds: int = 10,
-    lateness_seconds: int = 10,
-    delay_seconds: int = 0,
-    elements: tuple[str, ...] = ("event_time", "player", "score"),
-    key: str = "key",
-) -> DataFrame:
-    """Every pane a watermarked stream with allowed lateness emits, from a stored table.
-
-    Output: ``key, window_start, window_end, pane_index, timing, emitted_batch,
-    elements`` where elements are structs of ``elements`` sorted by those fields.
-    """
-    size, lateness, delay = size_seconds * MICROS, lateness_seconds * MICROS, delay_seconds * MICROS
-    t = F.unix_micros(F.col(time))
-    batched = reuse(
-        rows.select(
-            minute_of(F.col(arrival)).alias("_batch"),
-            (floor_div(t, size) * F.lit(size) + F.lit(size)).alias("_end"),
-            F.struct(*elements).alias("_element"),
-            t.alias("_t"),
-        )
-    )
-    per_batch = batched.groupBy("_batch").agg(F.max("_t").alias("_max_t"))
-    # One row per non-empty minute: bounded by the time span, not by data volume.
-    order = Window.orderBy("_batch")
-    marks = per_batch.select(
-        "_batch", (F.max("_max_t").over(order.rowsBetween(Window.unboundedPreceding, -1)) - delay).alias("_wm")
-    )
-    ends = batched.select("_end").distinct()
-    thresholds = ends.select(F.col("_end").alias("_threshold")).unionByName(
-        ends.select((F.col("_end") + F.lit(lateness)).alias("_threshold"))
-    )
-    reached = _first_batch_reaching(marks, thresholds.distinct())
-    close = reached.select(F.col("_threshold").alias("_end"), F.col("_batch").alias("_close"))
-    expire = reached.select(
-        (F.col("_threshold") - F.lit(lateness)).alias("_end"), F.col("_batch").alias("_expire")
-    )
-    tagged = (
-        batched.join(close, "_end", "left")
-        .join(expire, "_end", "left")
-        .where(F.col("_expire").isNull() | (F.col("_batch") < F.col("_expire")))
-    )
-    on_time = F.col("_close").isNull() | (F.col("_batch") < F.col("_close"))
-    per_window = tagged.groupBy("_end").agg(
-        F.first("_close").alias("_close"),
-        F.count_if(on_time).alias("_on_time"),
-        F.sort_array(F.collect_set(F.when(~on_time, F.col("_batch")))).alias("_late_batches"),
-        F.collect_list(F.struct(F.col("_batch").alias("b"), F.col("_element").alias("e"))).alias("_items"),
-    )
-    panes = per_window.select(
-        "_end",
-        "_close",
-        "_items",
-        F.posexplode(
-            F.concat(
-                F.when(
-                    F.col("_on_time") > 0,
-                    # A window never reached by the watermark fires at the final flush (batch null).
-                    F.array(F.struct(F.col("_close").alias("batch"), F.lit(ON_TIME).alias("timing"))),
-                ).otherwise(F.array().cast("array<struct<batch:bigint,timing:string>>")),
-                F.transform("_late_batches", lambda b: F.struct(b.cast("bigint").alias("batch"), F.lit(LATE).alias("timing"))),
-            )
-        ).alias("pane_index", "pane"),
-    )
-
-    def in_pane(x: Column) -> Column:
-        before_close = F.col("_close").isNull() | (x["b"] < F.col("_close"))
-        return F.when(F.col("pane.timing") == ON_TIME, before_close).otherwise(x["b"] <= F.col("pane.batch"))
-
-    return panes.select(
-        F.lit(key).alias("key"),
-        F.timestamp_micros(F.col("_end") - F.lit(size)).alias("window_start"),
-        F.timestamp_micros(F.col("_end")).alias("window_end"),
-        F.col("pane_index").cast("bigint").alias("pane_index"),
-        F.col("pane.timing").alias("timing"),
-        F.col("pane.batch").alias("emitted_batch"),
-        F.sort_array(F.transform(F.filter("_items", in_pane), lambda x: x["e"])).alias("elements"),
-    )
+#: Event times from here on, beyond what pandas can hold, are dead letters; they would also close every window.
+LAST_TIME = "2262-04-11 00:00:00"
 
+_EMITTED = "window_start_us long, player string, pane_index long, timing string, scores long, total long"
+_STATE = "scores long, total long, panes long"
 
 
-# Rows the per-window function emits; times stay epoch microseconds on the Python side
-# (pandas timestamps end in 2262) and become TIMESTAMPs in Spark afterwards.
-_EMIT_SCHEMA = (
-    "key string, window_start_us long, pane_index long, timing string, "
-    "elements array<struct<t_us:long,player:string,score:long>>"
-)
-_STATE_SCHEMA = "times array<long>, players array<string>, scores array<long>, fired boolean, panes long"
-
-
-def _pane_function(size_us: int, lateness_us: int, key: str):
-    """Per-window state machine for :func:`late_panes_stream` (times in microseconds)."""
-    import pandas as pd
-
-    shift_ms = (lateness_us + size_us) // 1000
-
-    def emit(start_us, panes, timing, times, players, scores):
-        elements = [{"t_us": t, "player": p, "score": s} for t, p, s in sorted(zip(times, players, scores))]
-        return pd.DataFrame(
-            {
-                "key": [key],
-                "window_start_us": [start_us],
-                "pane_index": [panes],
-                "timing": [timing],
-                "elements": [elements],
-            }
-        )
+def _pane_function(size_us: int, lateness_us: int):
+    """State machine of one window and player (times in microseconds)."""
+    # Spark's own watermark lags behind the one that closes windows by this much; see late_panes_stream.
+    lag_ms = (lateness_us + size_us) // 1000
 
     def step(group_key, batches, state):
-        start_us = int(group_key[0])
+        start_us, player = int(group_key[0]), group_key[1]
         end_us = start_us + size_us
-        if state.exists:
-            times, players, scores, fired, panes = state.get
-            times, players, scores = list(times), list(players), list(scores)
-        else:
-            times, players, scores, fired, panes = [], [], [], False, 0
-        spark_wm_ms = state.getCurrentWatermarkMs()
-        logical_us = (spark_wm_ms + shift_ms) * 1000 if spark_wm_ms > 0 else None
-        out = []
-        if times and not fired and logical_us is not None and logical_us >= end_us:
-            out.append(emit(start_us, panes, ON_TIME, times, players, scores))
-            fired, panes = True, panes + 1
-        expired = logical_us is not None and logical_us >= end_us + lateness_us
-        if expired:
+        scores, total, panes = state.get if state.exists else (0, 0, 0)
+        watermark_ms = state.getCurrentWatermarkMs()
+        now_us = (watermark_ms + lag_ms) * 1000 if watermark_ms > 0 else None
+        closed = now_us is not None and now_us >= end_us
+        emitted = []
+        if closed and scores and not panes:
+            emitted.append((start_us, player, panes, ON_TIME, scores, total))
+            panes += 1
+        if closed and now_us >= end_us + lateness_us:
             if state.exists:
                 state.remove()
-            yield from out
-            return
-        added = False
-        for pdf in batches:
-            rows = pdf[pdf["player"].notna()]
-            if len(rows):
-                times += [int(v) for v in rows["t_us"]]
-                players += [str(v) for v in rows["player"]]
-                scores += [int(v) for v in rows["score"]]
-                added = True
-        if added and fired:
-            out.append(emit(start_us, panes, LATE, times, players, scores))
-            panes += 1
-        if times:
-            state.update((times, players, scores, fired, panes))
-            threshold_us = end_us + lateness_us if fired else end_us
-            state.setTimeoutTimestamp(max(0, threshold_us // 1000 - shift_ms - 1))
-        yield from out
+        else:
+            added = [int(v) for rows in batches for v in rows["score"]]
+            if added:
+                scores, total = scores + len(added), total + sum(added)
+                if closed:
+                    emitted.append((start_us, player, panes, LATE, scores, total))
+                    panes += 1
+            if scores:
+                state.update((scores, total, panes))
+                state.setTimeoutTimestamp(max(0, (end_us + lateness_us * closed) // 1000 - lag_ms - 1))
+        if emitted:
+            yield pd.DataFrame(emitted, columns=[c.split()[0] for c in _EMITTED.split(", ")])
 
     return step
 
 
-def late_panes_stream(
-    rows: DataFrame,
-    time: str = "event_time",
-    size_seconds: int = 10,
-    lateness_seconds: int = 10,
-    delay_seconds: int = 0,
-    key: str = "key",
-    dedupe_on: str | None = None,
-) -> DataFrame:
-    """Streaming on-time and late panes of fixed windows over ``event_time, player, score`` rows.
+def late_panes_stream(rows: DataFrame, size_seconds: int = 10, lateness_seconds: int = 10, delay_seconds: int = 0) -> DataFrame:
+    """On-time and late panes of a stream of ``event_time, player, score`` before ``LAST_TIME``.
 
-    ``dedupe_on`` names an id column whose repeats are dropped within the
-    same (event-time) watermark.
-
-    Spark's watermark delay is set to ``delay + lateness + size`` so that Spark
-    never discards a row whose window can still take it; the window logic uses
-    the logical watermark (Spark's plus ``lateness + size``). Rows with a null
-    player only move the watermark. Emit with output mode ``append``.
+    Output (append mode): ``window_start, window_end, player, pane_index,
+    timing, scores, total``. Spark's watermark delay is ``delay + lateness +
+    size``, so that Spark never discards a score whose window can still take it.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     size_us, lateness_us = size_seconds * MICROS, lateness_seconds * MICROS
-    spark_delay = delay_seconds + lateness_seconds + size_seconds
-    t = F.unix_micros(F.col(time))
-    marked = rows.withWatermark(time, f"{spark_delay} seconds")
-    if dedupe_on:
-        marked = marked.dropDuplicatesWithinWatermark([dedupe_on])
-    # The watermarked column must reach the stateful function; pandas holds
-    # timestamps only up to 2262, so rows beyond it (they still move the
-    # watermark, which is tracked upstream) are not handed to it.
-    windowed = marked.where(F.col(time) < F.lit(PANDAS_MAX_TIME).cast("timestamp")).select(
-        time,
-        (floor_div(t, size_us) * F.lit(size_us)).alias("window_start_us"),
-        t.alias("t_us"),
-        "player",
-        "score",
-    )
-    emitted = windowed.groupBy("window_start_us").applyInPandasWithState(
-        _pane_function(size_us, lateness_us, key),
-        _EMIT_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    start = floor_div(F.unix_micros("event_time"), size_us) * F.lit(size_us)
+    marked = rows.withWatermark("event_time", f"{delay_seconds + lateness_seconds + size_seconds} seconds")
+    emitted = (
+        marked.select("event_time", start.alias("window_start_us"), "player", "score")
+        .groupBy("window_start_us", "player")
+        .applyInPandasWithState(_pane_function(size_us, lateness_us), _EMITTED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     return emitted.select(
-        "key",
         F.timestamp_micros("window_start_us").alias("window_start"),
         F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
-        "pane_index",
-        "timing",
-        F.transform(
-            "elements",
-            lambda e: F.struct(
-                F.timestamp_micros(e["t_us"]).alias("event_time"), e["player"].alias("player"), e["score"].alias("score")
-            ),
-        ).alias("elements"),
+        "player", "pane_index", "timing", "scores", "total",
     )
 
 
 def run_late_panes(
-    spark,
+    spark: SparkSession,
     input_subscription: str,
     output_table: str,
+    err_table: str,
     checkpoint: str,
     size_seconds: int = 10,
     lateness_seconds: int = 10,
     available_now: bool = True,
-):
-    """Stream score messages into on-time and late panes, appended per micro-batch to a table.
-
-    The pane operator sets the only watermark (on event time); repeated
-    deliveries, which share their event time, are dropped within it.
-    """
-    raw = open_message_stream(spark, input_subscription)
-    valid = messages.ingest_scores(raw, dedupe=False).valid
-    panes = late_panes_stream(valid, "event_time", size_seconds, lateness_seconds, dedupe_on="message_id")
-    return start_foreach_batch(
-        panes, lambda df, batch_id: write_batch(df, output_table, batch_id), checkpoint, available_now=available_now
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Stream score messages into panes, and scores timed too far ahead into dead letters."""
+
+    def valid() -> DataFrame:
+        raw = open_message_stream(spark, input_subscription, max_files_per_trigger)
+        return messages.ingest_scores(drop_redeliveries(raw), dedupe=False).valid
+
+    last = F.lit(LAST_TIME).cast("timestamp")
+    too_far = valid().where(F.col("event_time") >= last).select(
+        "message_id", F.lit("event time out of range").alias("error"),
+        F.to_json(F.struct("player", "score", F.unix_seconds("event_time").alias("timestamp"))).alias("payload"),
+        F.lit("late_panes").alias("error_step_id"),
     )
+    panes = late_panes_stream(valid().where(F.col("event_time") < last), size_seconds, lateness_seconds)
+    outputs = ((panes, output_table, "panes"), (too_far, err_table, "errors"))
+    return [
+        start_foreach_batch(rows, lambda df, batch_id, table=table: write_batch(df, table, batch_id), f"{checkpoint}/{name}", available_now=available_now)
+        for rows, table, name in outputs
+    ]

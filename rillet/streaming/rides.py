@@ -62,7 +62,7 @@ def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: in
     """
     w = window_column("event_time", size_seconds, slide_seconds).alias("window")
     return valid.groupBy(w, "ride_status").agg(
-        F.sum("passenger_count").alias("passenger_count"),
+        F.try_sum("passenger_count").alias("passenger_count"),
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     ).select(
@@ -75,22 +75,10 @@ def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: in
     )
 
 
-def valid_rides_stream(
-    raw: DataFrame, redelivery_horizon: str = "1 hour", late_delay_seconds: int | None = None
-) -> DataFrame:
-    """Valid rides of a message stream, each message id once.
-
-    Without a late delay, repeats are dropped within a publish-time horizon.
-    With one, the stream's only watermark is on event time (Spark combines
-    several watermarks by taking the smallest, which would widen the delay),
-    and repeats, which share their event time, are dropped within it.
-    """
-    if late_delay_seconds is None:
-        return messages.ingest_rides(drop_redeliveries(raw, redelivery_horizon), dedupe=False).valid
-    valid = messages.ingest_rides(raw, dedupe=False).valid
-    return valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds").dropDuplicatesWithinWatermark(
-        ["message_id"]
-    )
+def valid_rides_stream(raw: DataFrame, late_delay_seconds: int | None = None) -> DataFrame:
+    """Valid rides of a message stream, each message id once; with a late delay, watermarked on event time."""
+    valid = messages.ingest_rides(drop_redeliveries(raw), dedupe=False).valid
+    return valid if late_delay_seconds is None else valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
 
 
 def _write_summaries(summary_table: str, output_topic: str):
@@ -132,7 +120,6 @@ def run_ride_summary(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    redelivery_horizon: str = "1 hour",
     late_delay_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the error query and the summary query; returns both handles.
@@ -143,8 +130,8 @@ def run_ride_summary(
     def source() -> DataFrame:
         return open_message_stream(spark, input_subscription, max_files_per_trigger)
 
-    errors = messages.ingest_rides(drop_redeliveries(source(), redelivery_horizon), dedupe=False).errors
-    valid = valid_rides_stream(source(), redelivery_horizon, late_delay_seconds)
+    errors = messages.ingest_rides(drop_redeliveries(source()), dedupe=False).errors
+    valid = valid_rides_stream(source(), late_delay_seconds)
     error_query = start_foreach_batch(
         errors, _write_errors(output_err_table), f"{checkpoint}/errors", available_now=available_now
     )

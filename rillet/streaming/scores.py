@@ -48,7 +48,7 @@ def totals_stream(valid: DataFrame, size_seconds: int = 30, slide_seconds: int =
     mode).
     """
     w = window_column("event_time", size_seconds, slide_seconds).alias("window")
-    return valid.groupBy(w, "player").agg(F.sum("score").alias("total")).select(
+    return valid.groupBy(w, "player").agg(F.try_sum("score").alias("total")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "player", "total"
     )
 
@@ -74,21 +74,14 @@ def run_player_scores(
     slide_size: int = 20,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    redelivery_horizon: str = "1 hour",
     late_delay_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the score query; returns its handle."""
     check_window(window_size, slide_size)
     raw = open_message_stream(spark, input_subscription, max_files_per_trigger)
-    if late_delay_seconds is None:
-        valid = messages.ingest_scores(drop_redeliveries(raw, redelivery_horizon), dedupe=False).valid
-    else:
-        # One watermark only, on event time; repeats share their event time.
-        valid = (
-            messages.ingest_scores(raw, dedupe=False)
-            .valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
-            .dropDuplicatesWithinWatermark(["message_id"])
-        )
+    valid = messages.ingest_scores(drop_redeliveries(raw), dedupe=False).valid
+    if late_delay_seconds is not None:
+        valid = valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
     return start_foreach_batch(
         totals_stream(valid, window_size, slide_size),
         _publish_totals(output_topic),

@@ -10,9 +10,8 @@ emitted once, when the watermark passes their end, and their state is freed.
 :func:`watermarked_windows` is the streaming operator. :func:`replay_late_drop`
 computes the final result of the same stream over a stored table, taking each
 row's micro-batch to be the UTC minute of its arrival (publish) time. It needs
-no driver loop: per-minute maxima are a small aggregate whose size is bounded
-by the time span (not by data volume), a running max over them gives each
-minute's watermark, and a join brings it back to the rows.
+no driver loop: per-minute maxima are a small aggregate, a running maximum
+over them gives each minute's watermark, and a join brings it back to the rows.
 
 Spark's engine (3.4 and later) filters late rows with the watermark as it
 stood before the previous micro-batch, one batch behind the rule above, so a
@@ -26,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.times import floor_div
-from rillet.sources.tables import reuse
 from rillet.operators.windows import check_window, window_column
 
 MICROS = 1_000_000
@@ -79,6 +77,22 @@ def minute_of(c: Column) -> Column:
     return floor_div(F.unix_micros(c), 60 * MICROS)
 
 
+def earlier_maximum(batched: DataFrame, value: Column) -> DataFrame:
+    """``(_batch, _prior)``: per minute with rows, the largest ``value`` of all minutes before it.
+
+    Minutes are ordered within their day and the days' maxima among each
+    other, so one task never orders more than a day's minutes or a row per day.
+    """
+    minutes = batched.groupBy("_batch").agg(F.max(value).alias("_max")).withColumn("_day", floor_div(F.col("_batch"), 1440))
+    days = minutes.groupBy("_day").agg(F.max("_max").alias("_day_max"))
+    before = (Window.unboundedPreceding, -1)
+    earlier_days = days.select("_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(*before)).alias("_days_before"))
+    same_day = F.max("_max").over(Window.partitionBy("_day").orderBy("_batch").rowsBetween(*before))
+    return minutes.withColumn("_today", same_day).join(earlier_days, "_day").select(
+        "_batch", F.greatest("_today", "_days_before").alias("_prior")
+    )
+
+
 def replay_late_drop(
     rows: DataFrame,
     time: str,
@@ -94,14 +108,9 @@ def replay_late_drop(
     ``rows`` are the valid rows, one per message (first delivery). Each row's
     micro-batch is the UTC minute of ``arrival``.
     """
-    batched = reuse(rows.withColumn("_batch", minute_of(F.col(arrival))))
-    per_batch = batched.groupBy("_batch").agg(F.max(time).alias("_max_time"))
-    # One row per non-empty minute: the window below runs over a table whose
-    # size is bounded by the stream's time span, not by the number of rows.
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "_batch",
-        (F.max("_max_time").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_watermark"),
+    batched = rows.withColumn("_batch", minute_of(F.col(arrival)))
+    marks = earlier_maximum(batched, F.col(time)).select(
+        "_batch", (F.col("_prior") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_watermark")
     )
     counted = (
         explode_windows(batched.join(marks, "_batch"), time, size_seconds, slide_seconds)
@@ -133,19 +142,14 @@ def late_share(
     check_window(size_seconds, slide_seconds)
     size, slide = size_seconds * MICROS, slide_seconds * MICROS
     t = F.unix_micros(F.col(time))
-    batched = reuse(
-        rows.select(
-            *keys,
-            minute_of(F.col(arrival)).alias("_batch"),
-            ((floor_div(t - F.lit(size), slide) + 1) * F.lit(slide) + F.lit(size)).alias("_first_end"),
-            (floor_div(t, slide) * F.lit(slide) + F.lit(size)).alias("_last_end"),
-            t.alias("_t"),
-        )
+    batched = rows.select(
+        *keys,
+        minute_of(F.col(arrival)).alias("_batch"),
+        ((floor_div(t - F.lit(size), slide) + 1) * F.lit(slide) + F.lit(size)).alias("_first_end"),
+        (floor_div(t, slide) * F.lit(slide) + F.lit(size)).alias("_last_end"),
+        t.alias("_t"),
     )
-    per_batch = batched.groupBy("_batch").agg(F.max("_t").alias("_max_t"))
-    # One row per non-empty minute: bounded by the time span, not by data volume.
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_batch.select("_batch", F.max("_max_t").over(earlier).alias("_prior"))
+    prior = earlier_maximum(batched, F.col("_t"))
     delays = F.explode(F.array(*[F.lit(int(d)) for d in delays_seconds])).alias("delay_seconds")
     expanded = batched.join(prior, "_batch").select(*keys, "_first_end", "_last_end", "_prior", delays)
     watermark = F.col("_prior") - F.col("delay_seconds") * F.lit(MICROS)

@@ -139,7 +139,7 @@ def test_kafka_rows_become_messages(spark):
     got = {r["message_id"]: dict(r["attributes"]) for r in kafka_to_messages(df).collect()}
     assert got == {
         5: {"ts": "2026-03-01T00:00:00Z", "origin": "x"},
-        42: {"message_id": "42"},
+        42: {},  # the id's header is no attribute
         (1 << 40) + 9: {},
     }
 

@@ -1,129 +1,44 @@
-"""On-time and late panes: the streaming operator and the replay."""
+"""On-time and late panes of a live stream, against a plain statement of the rule."""
 
+import json
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
+from rillet.streaming.panes import run_late_panes
 
-from rillet.streaming.panes import late_panes_stream, replay_late_panes
+BASE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
-BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
-SCHEMA = "event_time timestamp, player string, score long"
 
-
-def _steps():
-    """Fixture steps: elements (name, second) and watermark heartbeats (None, second).
-
-    ``e16`` arrives after the watermark reached 60, past its window's end plus
-    lateness (20 + 10), so it is dropped.
-    """
-    far = 10**6
-    return [
-        [("a0", 0)],
-        [(None, 10)],
-        [("b1", 11)],
-        [(None, 20)],
-        [("b3", 15), ("c5", 23), ("d6", 60)],
-        [("e16", 16)],
-        [(None, far)],
+def _deliver(spark, folder, first_id, scores):
+    """One file of made-up score messages: (event second, player, score)."""
+    rows = [
+        (first_id + i, BASE, {}, json.dumps({"player": p, "score": s, "timestamp": int(BASE.timestamp()) + t}).encode())
+        for i, (t, p, s) in enumerate(scores)
     ]
+    spark.createDataFrame(rows, "message_id long, publish_time timestamp, attributes map<string,string>, value binary").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_panes(spark, tmp_path):
+def test_on_time_late_expired_and_far_scores(spark, tmp_path):
     root = str(tmp_path / uuid.uuid4().hex)
-    for step in _steps():
-        rows = [(BASE + timedelta(seconds=s), name, 1 if name else None) for name, s in step]
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-    out = []
-    q = (
-        late_panes_stream(stream, "event_time", 10, 10)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, _: out.extend(df.collect()))
-        .option("checkpointLocation", f"{root}/ck")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = sorted(
-        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["pane_index"], r["timing"],
-         [e["player"] for e in r["elements"]])
-        for r in out
-    )
-    assert got == [
-        (0, 0, "ON_TIME", ["a0"]),
-        (10, 0, "ON_TIME", ["b1"]),
-        (10, 1, "LATE", ["b1", "b3"]),
-        (20, 0, "ON_TIME", ["c5"]),
-        (60, 0, "ON_TIME", ["d6"]),
+    far = int(datetime(2600, 1, 1, tzinfo=timezone.utc).timestamp() - BASE.timestamp())
+    steps = [
+        [(2, "ida", 5), (8, "ida", 6), (4, "olav", 1)],
+        [(14, "olav", 2)],  # closes window 0
+        [(3, "ida", 7), (9, "kari", 4), (far, "ida", 100)],  # late, but within 10 seconds of its end
+        [(33, "ida", 8)],  # closes windows 10 and ends the lateness of window 0
+        [(1, "ida", 9)],  # too late
+        [(95, "ida", 1)],
     ]
-
-
-def _simulate(rows, size, lateness):
-    """Brute-force panes: rows are (arrival minute, event second, name)."""
-    minutes = sorted({m for m, _, _ in rows})
-    seen_max, state, panes = None, {}, []
-    for m in minutes + [None]:
-        wm = seen_max
-        for start in sorted(state):
-            st = state[start]
-            end = start + size
-            if not st["fired"] and (m is None or (wm is not None and wm >= end)):
-                if st["items"]:
-                    panes.append((start, st["panes"], "ON_TIME", sorted(st["items"])))
-                    st["panes"] += 1
-                st["fired"] = True
-        if m is None:
-            break
-        batch = [r for r in rows if r[0] == m]
-        touched = set()
-        for _, t, name in batch:
-            start = (t // size) * size
-            end = start + size
-            if wm is not None and wm >= end + lateness:
-                continue
-            st = state.setdefault(start, {"items": [], "fired": wm is not None and wm >= end, "panes": 0})
-            st["items"].append((t, name))
-            touched.add(start)
-        for start in sorted(touched):
-            st = state[start]
-            if st["fired"]:
-                panes.append((start, st["panes"], "LATE", sorted(st["items"])))
-                st["panes"] += 1
-        bmax = max(t for _, t, _ in batch)
-        seen_max = bmax if seen_max is None else max(seen_max, bmax)
-    return sorted(panes)
-
-
-def test_replay_panes_match_rule(spark):
-    # Made-up scores: (arrival minute, event second, player).
-    rows = [(0, 3, "a"), (0, 12, "b"), (1, 8, "c"), (1, 25, "d"), (2, 14, "e"), (2, 31, "f"), (3, 27, "g"),
-            (3, 90, "h"), (4, 33, "i"), (4, 85, "j"), (5, 200, "k"), (6, 79, "l")]
-    data = [(BASE + timedelta(minutes=m, seconds=1), BASE + timedelta(seconds=t), name, 1) for m, t, name in rows]
-    df = spark.createDataFrame(data, "publish_time timestamp, event_time timestamp, player string, score long")
-    out = replay_late_panes(df, "event_time", "publish_time", 10, 10)
-    got = sorted(
-        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["pane_index"], r["timing"],
-         sorted((int(e["event_time"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), e["player"]) for e in r["elements"]))
-        for r in out.collect()
-    )
-    assert got == _simulate(rows, 10, 10)
-
-
-def test_replay_panes_match_rule_across_hours(spark):
-    import random
-
-    rng = random.Random(11)
-    rows = []
-    for i in range(250):
-        minute = rng.randrange(0, 4 * 60)
-        t = minute * 60 + rng.randrange(0, 60) - rng.choice([0, rng.randrange(0, 40), rng.randrange(0, 3000)])
-        rows.append((minute, t, f"e{i}"))
-    data = [(BASE + timedelta(minutes=m, seconds=1), BASE + timedelta(seconds=t), name, 1) for m, t, name in rows]
-    df = spark.createDataFrame(data, "publish_time timestamp, event_time timestamp, player string, score long")
-    out = replay_late_panes(df, "event_time", "publish_time", 10, 10)
-    got = sorted(
-        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["pane_index"], r["timing"],
-         sorted((int(e["event_time"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), e["player"]) for e in r["elements"]))
-        for r in out.collect()
-    )
-    assert got == _simulate(rows, 10, 10)
+    for number, step in enumerate(steps):
+        _deliver(spark, f"{root}/in", 100 * number, step)
+        for query in run_late_panes(spark, f"{root}/in", f"{root}/panes", f"{root}/errors", f"{root}/ck"):
+            query.awaitTermination()
+    start = lambda r: int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp())
+    got = {(start(r), r["player"], r["pane_index"]): (r["timing"], r["scores"], r["total"]) for r in spark.read.parquet(f"{root}/panes").collect()}
+    assert got == {
+        (0, "ida", 0): ("ON_TIME", 2, 11), (0, "olav", 0): ("ON_TIME", 1, 1),
+        (0, "ida", 1): ("LATE", 3, 18), (0, "kari", 0): ("LATE", 1, 4),
+        (10, "olav", 0): ("ON_TIME", 1, 2), (30, "ida", 0): ("ON_TIME", 1, 8),
+    }
+    errors = spark.read.parquet(f"{root}/errors").collect()
+    assert [(r["message_id"], r["error"]) for r in errors] == [(202, "event time out of range")]

@@ -1,5 +1,6 @@
 """Streaming jobs against batch results, restarts, and watermark replays against Spark's engine."""
 
+import json
 import uuid
 from datetime import datetime, timedelta, timezone
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 import pyrules
 from rillet.operators import messages as message_ops
 from rillet.plans import rides, scores, store_sales
+from rillet.sources.messages import MESSAGE_SCHEMA, kafka_to_messages, messages_to_kafka, publish_lines
 from rillet.streaming import rides as ride_stream
 from rillet.streaming import scores as score_stream
 from rillet.streaming import transactions as txn_stream
@@ -190,18 +192,6 @@ def test_ride_stream_late_drop_mode(spark, small_dir, tmp_path):
         assert r["passenger_count"] <= full[(r["window_start"], r["ride_status"])]
 
 
-def test_late_panes_job(spark, small_dir, tmp_path):
-    from rillet.streaming.panes import run_late_panes
-
-    root = _root(tmp_path)
-    _stage_in_order(spark.read.parquet(f"{small_dir}/score_messages.parquet"), f"{root}/in", slices=3)
-    run_late_panes(spark, f"{root}/in", f"{root}/panes", f"{root}/ck").awaitTermination()
-    panes = spark.read.parquet(f"{root}/panes")
-    assert panes.count() > 0
-    assert panes.where("timing not in ('ON_TIME', 'LATE')").count() == 0
-    assert panes.groupBy("window_start", "pane_index").count().where("count > 1").count() == 0
-
-
 def test_compact_updates_keeps_latest_row(spark, tmp_path):
     from rillet.streaming.common import compact_updates
 
@@ -298,3 +288,63 @@ def test_late_share_matches_rule(spark):
             dropped = [wm is not None and e <= wm for e in ends]
             expected[(player, delay)] = (m + 1, a + any(dropped), b + all(dropped))
     assert got == expected
+
+
+def _deliver(messages, folder):
+    messages.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_messages_published_hours_behind_still_count_once(spark, tmp_path):
+    """A valid and a malformed message come hours late, and one message is repeated after hours."""
+    root = _root(tmp_path)
+    schema = "message_id long, publish_time timestamp, attributes map<string,string>, value binary"
+
+    def ride(message_id, hours, value=None):
+        # Made-up payloads; "{]" is damaged on purpose.
+        payload = value or json.dumps({"ride_status": "pickup", "passenger_count": message_id, "timestamp": f"t{message_id}"})
+        return (message_id, BASE + timedelta(hours=hours), {"ts": "2024-01-01T00:00:10Z"}, payload.encode())
+
+    for rows in ([ride(1, 9)], [ride(2, 10), ride(3, 10, "{]")], [ride(4, 0), ride(5, 1, "{]"), ride(1, 20)]):
+        _deliver(spark.createDataFrame(rows, schema), f"{root}/in")
+        for q in ride_stream.run_ride_summary(spark, f"{root}/in", f"{root}/topic", f"{root}/table", f"{root}/errors", f"{root}/ck"):
+            q.awaitTermination()
+    assert {r["passenger_count"] for r in ride_stream.current_summary(spark, f"{root}/topic").collect()} == {1 + 2 + 4}
+    assert sorted(r["message_id"] for r in spark.read.parquet(f"{root}/errors").collect()) == [3, 5]
+
+
+def test_late_drop_mode_keeps_a_late_score_in_its_open_window(spark, tmp_path):
+    # Windows last 30 s and start every 20 s: second 95 lies in [80, 110) alone, second 85 in [60, 90) and [80, 110).
+    root = _root(tmp_path)
+    for number, (player, second) in enumerate([("zoe", 101), ("zoe", 102), ("uma", 95), ("uma", 85), ("zoe", 9000), ("zoe", 9001)]):
+        _deliver(_score_messages(spark, [(number, 0, player, 1, second)]), f"{root}/in")
+    score_stream.run_player_scores(
+        spark, f"{root}/in", f"{root}/topic", f"{root}/ck", 30, 20, max_files_per_trigger=1, late_delay_seconds=0
+    ).awaitTermination()
+    totals = {
+        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["player"]): r["total"]
+        for r in score_stream.current_totals(spark, f"{root}/topic").collect()
+    }
+    assert totals[80, "uma"] == 2 and (60, "uma") not in totals
+
+
+def test_published_topics_can_be_consumed(spark, tmp_path):
+    """Backfilled lines reach the ride job one by one, and the job's own output is readable as messages."""
+    root = _root(tmp_path)
+    line = '{"ride_status": "pickup", "passenger_count": 1, "timestamp": "2024-01-01T00:00:10Z"}'
+    (tmp_path / "lines.txt").write_text((line + "\n") * 10)
+    for _ in range(2):
+        publish_lines(spark, str(tmp_path / "lines.txt"), f"{root}/in")
+    for q in ride_stream.run_ride_summary(spark, f"{root}/in", f"{root}/topic", f"{root}/table", f"{root}/errors", f"{root}/ck"):
+        q.awaitTermination()
+    assert {r["passenger_count"] for r in ride_stream.current_summary(spark, f"{root}/topic").collect()} == {20}
+    published = spark.read.parquet(f"{root}/topic")
+    assert published.where("message_id IS NULL").isEmpty() and published.select("message_id").distinct().count() == published.count() > 1
+
+
+def test_messages_survive_the_way_through_kafka_records(spark):
+    rows = [(7, BASE, {"ts": "x", "é": ""}, b"\x00\xff"), (-8, BASE, {}, b"")]
+    given = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    records = messages_to_kafka(given).select(
+        "*", F.lit(0).alias("partition"), F.lit(5).cast("long").alias("offset"), F.lit(BASE).alias("timestamp")
+    )
+    assert sorted(map(str, kafka_to_messages(records).collect())) == sorted(map(str, given.collect()))
