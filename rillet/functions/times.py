@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillet.functions.numbers import PY_WHITESPACE
+
 # A local date-time: year-month-day (1- or 2-digit month and day), 'T' or a space,
 # hh:mm:ss and an optional fraction, surrounded by optional white space.
-LOCAL_DATETIME_PATTERN = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*\z"
+LOCAL_DATETIME_PATTERN = (
+    f"^[{PY_WHITESPACE}]*"
+    r"([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+    f"[{PY_WHITESPACE}]*\\z"
+)
 
 # RFC 3339 date-time with 'Z' or a numeric offset ('T' and 'Z' in either case).
 RFC3339_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 # The wall-clock part of a payload time string, with an optional offset after it.
@@ -25,7 +31,9 @@ MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 def parse_local_datetime(c: Column) -> Column:
     """TIMESTAMP_NTZ for a readable local date-time string, null when unreadable or impossible."""
-    return F.when(c.rlike(LOCAL_DATETIME_PATTERN), F.trim(c, F.lit(" \t\n\r\f\x0b")).try_cast("timestamp_ntz"))
+    return F.when(
+        c.rlike(LOCAL_DATETIME_PATTERN), F.regexp_extract(c, LOCAL_DATETIME_PATTERN, 1).try_cast("timestamp_ntz")
+    )
 
 
 def wall_clock(c: Column) -> Column:
@@ -35,12 +43,23 @@ def wall_clock(c: Column) -> Column:
     )
 
 
+def _rfc3339_time(ts: Column) -> Column:
+    """TIMESTAMP of an RFC 3339 date-time. The offset is taken off by arithmetic: casts refuse those above 18 hours."""
+    offset = "([+-])([0-9]{2}):([0-9]{2})\\z"
+    part = lambda i: F.coalesce(F.regexp_extract(ts, offset, i).try_cast("int"), F.lit(0))
+    ahead = F.make_dt_interval(F.lit(0), part(2), part(3))
+    clock = F.concat(F.upper(F.regexp_replace(ts, "([Zz]|[+-][0-9]{2}:[0-9]{2})\\z", "")), F.lit("Z")).try_cast("timestamp")
+    return F.when(
+        ts.rlike(RFC3339_PATTERN), F.when(F.regexp_extract(ts, offset, 1) == "-", clock + ahead).otherwise(clock - ahead)
+    )
+
+
 def ts_attribute_form(ts: Column) -> Column:
     """How an event-time attribute is written: 'millis', 'rfc3339', 'missing' or 'invalid'."""
     return (
         F.when(ts.isNull(), F.lit("missing"))
         .when(ts.rlike(DIGITS_PATTERN) & (ts.try_cast("bigint") <= MAX_EPOCH_MILLIS), F.lit("millis"))
-        .when(ts.rlike(RFC3339_PATTERN) & F.upper(ts).try_cast("timestamp").isNotNull(), F.lit("rfc3339"))
+        .when(_rfc3339_time(ts).isNotNull(), F.lit("rfc3339"))
         .otherwise(F.lit("invalid"))
     )
 
@@ -50,9 +69,7 @@ def ts_attribute_time(ts: Column) -> Column:
     millis = ts.try_cast("bigint")
     return F.when(
         ts.rlike(DIGITS_PATTERN) & (millis <= MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
-    ).when(
-        ts.rlike(RFC3339_PATTERN), F.upper(ts).try_cast("timestamp")
-    )
+    ).otherwise(_rfc3339_time(ts))
 
 
 

@@ -3,6 +3,8 @@
 All of these are built-in Spark aggregates, so they aggregate partially on the
 map side before the shuffle: a hot key (one store with a third of all lines)
 costs one partial row per map task, not a third of the data in one reducer.
+A sum of whole numbers that exceeds 64 bits is null; it fails neither the job
+nor the other groups.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.times import parse_local_datetime
-from rillet.sources.tables import reuse
+
+#: Base-2 logarithm of a distinct-count sketch's buckets.
+SKETCH_BITS = 14
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -26,8 +30,8 @@ def count_by_key(df: DataFrame, key: str | Sequence[str], name: str = "count") -
 
 
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, name: str = "total") -> DataFrame:
-    """Sum of ``value`` per key."""
-    return df.groupBy(*_cols(key)).agg(F.sum(value).alias(name))
+    """Sum of ``value`` per key; null where it exceeds 64 bits."""
+    return df.groupBy(*_cols(key)).agg(F.try_sum(value).alias(name))
 
 
 def mean_by_key(
@@ -65,7 +69,7 @@ def store_product_totals(valid: DataFrame) -> DataFrame:
     """Quantity, sales, line count and date range per (store_id, product_name)."""
     dated = valid.select("store_id", "product_name", "qty", "amount", parse_local_datetime(F.col("txn_date")).alias("_when"))
     return dated.groupBy("store_id", "product_name").agg(
-        F.sum("qty").alias("qty"),
+        F.try_sum("qty").alias("qty"),
         F.sum("amount").alias("sales"),
         F.count(F.lit(1)).alias("lines"),
         F.min("_when").alias("start_date"),
@@ -101,7 +105,7 @@ def summarize_stores(valid: DataFrame) -> DataFrame:
 def summarize_rides(rides: DataFrame, keys: Sequence[str | Column] = ("ride_status",)) -> DataFrame:
     """Per key: passenger total and the smallest and largest payload time string."""
     return rides.groupBy(*keys).agg(
-        F.sum("passenger_count").alias("passenger_count"),
+        F.try_sum("passenger_count").alias("passenger_count"),
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
@@ -112,31 +116,13 @@ def approx_distinct_by_key(
     keys: Sequence[str | Column],
     value: str,
     name: str = "distinct",
-    rsd: float = 0.01,
-    exact_below: int = 200,
     extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Distinct ``value`` count per key: a HyperLogLog++ estimate, made exact for small groups.
-
-    Every group gets a sketch (a few KB, merged map-side). Groups whose
-    estimate is under ``exact_below`` are then counted exactly from their own
-    rows only (a semi-join on those keys), so small counts are exact while the
-    exact pass moves at most about ``exact_below`` distinct values per small
-    group. The (key, value) pairs are read twice, so they go through
-    :func:`rillet.sources.tables.reuse`. ``extra`` adds aggregates over the
-    keys and ``value`` (such as a row count) to the first pass.
+    """Distinct ``value`` count per key by a HyperLogLog sketch, in one aggregation.
+
+    Sketches merge map-side. Small groups are kept as lists of hashes and come
+    out exact; large ones are off by about 1%. ``extra`` adds other aggregates.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    pairs = reuse(df.select(*key_cols, F.col(value)))
-    names = pairs.columns[: len(key_cols)]
-    first = pairs.groupBy(*names).agg(
-        F.approx_count_distinct(value, rsd).alias("_estimate"),
-        *[c.alias(n) for n, c in (extra or {}).items()],
-    )
-    small = first.where(F.col("_estimate") < exact_below).select(*names)
-    exact = pairs.join(small, names, "left_semi").groupBy(*names).agg(F.count_distinct(value).alias("_exact"))
-    return first.join(exact, names, "left").select(
-        *names,
-        F.coalesce(F.col("_exact"), F.col("_estimate")).alias(name),
-        *(extra or {}),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+    return df.groupBy(*key_cols).agg(sketch.alias(name), *[c.alias(n) for n, c in (extra or {}).items()])

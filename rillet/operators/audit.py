@@ -9,9 +9,9 @@ from rillet.functions.fingerprint import fingerprint
 
 
 def table_fingerprint(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row ``row_count, fingerprint`` over ``columns`` (default: all) of ``df``."""
+    """One row ``row_count, fingerprint`` over ``columns`` (default: all) of ``df``; null and empty text differ."""
     cols = columns or df.columns
-    return fingerprint(df, *[F.col(c) for c in cols])
+    return fingerprint(df, *[F.concat(F.lit("="), F.col(c).cast("string")) for c in cols])
 
 
 def output_row_counts(outputs: dict[str, DataFrame]) -> DataFrame:

@@ -70,7 +70,7 @@ def sliding_sum(
     name: str = "total",
 ) -> DataFrame:
     """Sum of ``value`` per key in every sliding window containing each row's time."""
-    return windowed(df, time, size_seconds, slide_seconds, [key], {name: F.sum(value)})
+    return windowed(df, time, size_seconds, slide_seconds, [key], {name: F.try_sum(value)})
 
 
 def sliding_ride_summary(
@@ -84,7 +84,7 @@ def sliding_ride_summary(
         slide_seconds,
         ["ride_status"],
         {
-            "passenger_count": F.sum("passenger_count"),
+            "passenger_count": F.try_sum("passenger_count"),
             "min_timestamp": F.min("timestamp"),
             "max_timestamp": F.max("timestamp"),
         },

@@ -20,9 +20,8 @@ from rillet.functions.fingerprint import fingerprint
 from rillet.functions.times import wall_clock
 from rillet.operators import aggregates, messages, windows
 from rillet.operators.audit import output_row_counts
-from rillet.sources.files import read_named, spread
+from rillet.sources.files import read_named
 from rillet.sources.messages import json_object_message
-from rillet.sources.tables import reuse
 from rillet.streaming.watermark import late_share, replay_late_drop
 
 SIZE_SECONDS = 60
@@ -32,7 +31,7 @@ SUMMARY_COLUMNS = ["window_start", "window_end", "ride_status", "passenger_count
 
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_named(spark, data_dir, "ride_messages"))
+    return read_named(spark, data_dir, "ride_messages")
 
 
 def _routed(spark: SparkSession, data_dir: str):
@@ -114,7 +113,7 @@ def ride_late_drop_summary(spark: SparkSession, data_dir: str, delay_seconds: in
         SLIDE_SECONDS,
         ["ride_status"],
         {
-            "passenger_count": F.sum("passenger_count"),
+            "passenger_count": F.try_sum("passenger_count"),
             "min_timestamp": F.min("timestamp"),
             "max_timestamp": F.max("timestamp"),
         },
@@ -155,7 +154,7 @@ def ride_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
         None,
         ["ride_status"],
         {
-            "passengers": F.sum("passenger_count"),
+            "passengers": F.try_sum("passenger_count"),
             "messages": F.count(F.lit(1)),
             "rides": F.count_distinct("ride_id"),
         },
@@ -192,11 +191,9 @@ def approx_distinct_rides_per_window(spark: SparkSession, data_dir: str) -> Data
 
 
 def ride_output_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the summary table and the error table, from one validation pass."""
-    tagged = reuse(
-        messages.tag_rides(ride_messages(spark, data_dir)).select(
-            "message_id", "event_time", "ride_status", "timestamp", "passenger_count", "error"
-        )
+    """Row counts of the summary table and the error table."""
+    tagged = messages.tag_rides(ride_messages(spark, data_dir)).select(
+        "message_id", "event_time", "ride_status", "timestamp", "passenger_count", "error"
     )
     valid = messages.first_delivery(tagged.where(F.col("error").isNull()).drop("error"))
     rejected = tagged.where(F.col("error").isNotNull()).select("message_id").distinct()

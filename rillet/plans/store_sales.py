@@ -34,8 +34,8 @@ from rillet.operators.transactions import (
     strict_check,
     tag_transactions,
 )
-from rillet.sources.files import read_named, read_text_lines, spread
-from rillet.sources.tables import append_table, reuse, write_dead_letters
+from rillet.sources.files import read_named, read_text_lines
+from rillet.sources.tables import append_table, write_dead_letters
 
 VALID_COLUMNS = ["line_id", "store_id", "txn_date", "product_name", "qty", "amount"]
 # The fields compared by the loose-versus-strict diff.
@@ -43,7 +43,7 @@ _TUPLE = ["store_id", "txn_date", "product_name", "qty", "amount"]
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_named(spark, data_dir, "txn_lines"))
+    return read_named(spark, data_dir, "txn_lines")
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def store_sales_totals(valid: DataFrame) -> DataFrame:
 
 def stores_below_mean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose total sales lie strictly below the mean store total (NaN totals ignored)."""
-    totals = reuse(store_sales_totals(_valid(spark, data_dir)))
+    totals = store_sales_totals(_valid(spark, data_dir))
     mean = totals.agg(F.avg(F.when(~F.isnan("sales"), F.col("sales"))).alias("m")).scalar()
     return (
         aggregates.with_scalar(totals, mean, "mean_sales")
@@ -220,7 +220,7 @@ def approx_store_qty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_txn_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct transaction ids per store (exact below 200), exact line count."""
+    """Approximate distinct transaction ids per store, exact line count."""
     return aggregates.approx_distinct_by_key(
         _valid(spark, data_dir), ["store_id"], "txn_id", "distinct_txns", extra={"lines": F.count(F.lit(1))}
     )
@@ -229,7 +229,7 @@ def approx_distinct_txn_per_store(spark: SparkSession, data_dir: str) -> DataFra
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and lines per store and calendar day of the (local) transaction time."""
     valid = _valid(spark, data_dir)
-    day = F.date_trunc("DAY", parse_local_datetime(F.col("txn_date")))
+    day = parse_local_datetime(F.col("txn_date")).cast("date").cast("timestamp_ntz")
     return (
         valid.select("store_id", "amount", day.alias("window_start"))
         .where(F.col("window_start").isNotNull())
@@ -237,8 +237,8 @@ def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("amount").alias("sales"), F.count(F.lit(1)).alias("lines"))
         .select(
             "store_id",
-            F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-            (F.col("window_start") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
             "sales",
             "lines",
         )

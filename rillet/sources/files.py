@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """One row (``value``) per line of the files at a path or glob; no header skipping.
 
-    With ``with_file`` the source file path is added as ``file_name``.
+    Lines end at a line feed alone; a carriage return stays in its line. With ``with_file`` the source file path is added as ``file_name``.
     """
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep="\n")
     if with_file:
         df = df.select(F.col("_metadata.file_path").alias("file_name"), "value")
     return df
@@ -34,31 +34,6 @@ def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# At most this many partitions per input split when spreading a small input.
-SPREAD_FAN_OUT = 32
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows read from fewer splits than the session has cores over more tasks.
-
-    Validation runs JSON parsing and pattern checks per row; a table stored as
-    one large row group would otherwise be checked by a single task. Inputs
-    that already have at least one split per core (any large table) pass
-    through unchanged and never pay for the extra shuffle. The fan-out is
-    capped at ``SPREAD_FAN_OUT`` partitions per split, so a small table on a
-    large cluster does not become thousands of tiny tasks.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's own splits.
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(min(target, max(splits, 1) * SPREAD_FAN_OUT))
-
-
 def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row as sharded text files in a new folder ``path``.
 

@@ -59,20 +59,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """``df`` materialised once for several downstream branches.
-
-    When the session names a checkpoint folder (``spark.checkpoint.dir``, on
-    shared storage), the rows are written there with a reliable checkpoint:
-    later branches read them instead of recomputing, and a lost executor
-    costs a re-read rather than a recomputation. Without one, ``df`` is
-    returned unchanged and each branch recomputes it.
-    """
-    try:
-        folder = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect): recompute instead.
-        folder = None
-    return df.checkpoint(eager=True) if folder else df

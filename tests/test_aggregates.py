@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from rillet.operators import aggregates
 
 
-def test_mean_by_key(spark):
-    df = spark.createDataFrame(
-        [("carrot", 3), ("carrot", 2), ("apple", 1), ("tomato", 4), ("tomato", 5), ("tomato", 3)], "key string, value long"
-    )
-    got = {r["key"]: (r["mean"], r["n"]) for r in aggregates.mean_by_key(df, "key", "value", "mean", "n").collect()}
-    assert got == {"carrot": (2.5, 2), "apple": (1.0, 1), "tomato": (4.0, 3)}
+def test_keyed_aggregates_treat_nulls_and_case_as_given(spark):
+    rows = [("Oslo", 4), ("Oslo", None), ("oslo", -9), (None, 7), (None, 8), ("", 0)]
+    df = spark.createDataFrame(rows, "town string, snow long")
+    counted = {r["town"]: r["count"] for r in aggregates.count_by_key(df, "town").collect()}
+    assert counted == {"Oslo": 2, "oslo": 1, None: 2, "": 1}
+    means = {r["town"]: (r["mean"], r["n"]) for r in aggregates.mean_by_key(df, "town", "snow", "mean", "n").collect()}
+    assert means == {"Oslo": (4.0, 1), "oslo": (-9.0, 1), None: (7.5, 2), "": (0.0, 1)}
 
 
-def test_count_and_sum_by_key(spark):
-    df = spark.createDataFrame([("river", 1), ("Stone", 2), ("open", 3), ("river", 4)], "value string, n long")
-    assert {r["value"]: r["count"] for r in aggregates.count_by_key(df, "value").collect()} == {"river": 2, "Stone": 1, "open": 1}
-    assert {r["value"]: r["total"] for r in aggregates.sum_by_key(df, "value", "n").collect()} == {"river": 5, "Stone": 2, "open": 3}
+def test_a_sum_beyond_64_bits_is_null_and_spares_the_other_groups(spark):
+    most = 2**63 - 1
+    df = spark.createDataFrame([("a", most), ("a", 1), ("b", most), ("b", -1)], "k string, v long")
+    assert {r["k"]: r["total"] for r in aggregates.sum_by_key(df, "k", "v").collect()} == {"a": None, "b": most - 1}
 
 
 def test_global_mean_of_nothing_is_null(spark):
@@ -34,15 +35,3 @@ def test_with_scalar_binds_once(spark):
     assert sorted(r["v"] for r in out.collect()) == [3.0, 4.0]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"subquery#(\d+)", plan))) == 1
-
-
-def test_spread_only_when_few_splits(spark):
-    from rillet.sources.files import SPREAD_FAN_OUT, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores)
-    assert spread(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == min(cores, SPREAD_FAN_OUT)
-    assert sorted(r[0] for r in spread_one.collect()) == list(range(1000))

@@ -52,3 +52,8 @@ def test_generated_rides_pass_validation(spark):
     routed = messages.ingest_rides(msgs)
     assert routed.errors.count() == 0 and routed.valid.count() == 200
     assert {r[0] for r in routed.valid.select("ride_status").distinct().collect()} <= set(datagen.RIDE_STATUSES)
+
+
+def test_fingerprint_tells_null_from_empty_text(spark):
+    prints = {audit.table_fingerprint(spark.createDataFrame([(v,)], "v string")).first()["fingerprint"] for v in (None, "", "=")}
+    assert len(prints) == 3

@@ -116,3 +116,13 @@ def test_fingerprint_ignores_partitioning(spark, n):
     base = fingerprint(df, F.col("id"), F.col("v")).first()
     again = fingerprint(df.repartition(n), F.col("id"), F.col("v")).first()
     assert base == again
+
+
+def test_any_offset_of_a_day_is_read(spark):
+    from rillet.functions.times import ts_attribute_form, ts_attribute_time
+
+    cases = {"2026-03-01T00:30:00.25+19:30": "2026-02-28 05:00:00.25", "2026-03-01T00:30:00-23:59": "2026-03-02 00:29:00",
+             "2026-03-01T00:30:00+24:00": None, "2026-03-01T00:30:00+01:60": None}
+    df = spark.createDataFrame([(k,) for k in cases], "ts string")
+    got = {r[0]: (r[1], r[2]) for r in df.select("ts", ts_attribute_time(F.col("ts")).cast("string"), ts_attribute_form(F.col("ts"))).collect()}
+    assert got == {k: (v, "rfc3339" if v else "invalid") for k, v in cases.items()}

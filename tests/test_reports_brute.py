@@ -271,27 +271,3 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-
-
-def test_reports_equal_without_checkpoint_reuse(spark, data_root, monkeypatch):
-    import rillet.operators.aggregates as aggregates_module
-    import rillet.plans.store_sales as store_module
-    import rillet.plans.words as words_module
-    import rillet.streaming.panes as panes_module
-    import rillet.streaming.watermark as watermark_module
-    from rillet.plans import store_sales, words
-
-    d = str(data_root / "odd")
-
-    def snap(df):
-        cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c).cast("string").alias(c) for c, t in df.dtypes]
-        return sorted(map(tuple, df.select(cols).collect()), key=repr)
-
-    reports = [
-        rides.ride_late_drop_summary, rides.ride_late_share, scores.late_window_panes,
-        store_sales.stores_below_mean_sales, store_sales.approx_distinct_txn_per_store, words.long_word_counts,
-    ]
-    with_reuse = [snap(r(spark, d)) for r in reports]
-    for module in (aggregates_module, store_module, words_module, panes_module, watermark_module):
-        monkeypatch.setattr(module, "reuse", lambda df: df)
-    assert [snap(r(spark, d)) for r in reports] == with_reuse

@@ -1,10 +1,13 @@
 """Event-time windows: tumbling lists, sliding sums, sliding ride summaries."""
 
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+import pyrules
 from rillet.operators import windows
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -14,47 +17,43 @@ def _at(seconds):
     return BASE + timedelta(seconds=seconds)
 
 
-def test_tumbling_lists(spark):
-    df = spark.createDataFrame(
-        [("a0", _at(0)), ("b1", _at(1)), ("b3", _at(3)), ("c5", _at(5)), ("d6", _at(6))],
-        "value string, event_time timestamp",
-    )
-    for size, expected in ((2, [["a0", "b1"], ["b3"], ["c5"], ["d6"]]), (4, [["a0", "b1", "b3"], ["c5", "d6"]])):
-        out = windows.tumbling_collect(df, "event_time", size, F.col("value"), [F.col("event_time"), F.col("value")])
-        rows = sorted(out.collect(), key=lambda r: r["window_start"])
-        assert [r["elements"] for r in rows] == expected
-        assert {r["key"] for r in rows} == {"key"}
-
-
-def test_sliding_sum_70_every_60(spark):
-    data = [("ana", 2000, 10), ("ana", 2000, 50), ("ana", 2000, 80), ("ben", 2000, 90),
-            ("ben", 1000, 100), ("cleo", 3000, 110)]
-    df = spark.createDataFrame(data, "player string, score long, timestamp long")
-    out = windows.sliding_sum(windows.assign_event_time(df, "timestamp"), "event_time", "player", "score", 70, 60)
-    got = {(int(r["window_start"].replace(tzinfo=timezone.utc).timestamp()), r["player"]): r["total"] for r in out.collect()}
-    assert got == {(0, "ana"): 4000, (60, "ana"): 2000, (60, "ben"): 3000, (60, "cleo"): 3000}
-
-
-def test_sliding_ride_summary(spark):
-    rows = [(0, "finished", "21:32:51", 3), (4, "finished", "21:32:52", 1), (6, "finished", "21:32:59", 13),
-            (8, "finished", "21:31:51", 13), (9, "finished", "21:31:59", 13), (29, "ENROUTE", "21:33:51", 13),
-            (19, "ENROUTE", "21:33:59", 13)]
-    df = spark.createDataFrame(
-        [(_at(t), s, f"2020-03-27T{h}.48098-04:00", p) for t, s, h, p in rows],
-        "event_time timestamp, ride_status string, timestamp string, passenger_count long",
-    )
-    out = windows.sliding_ride_summary(df)
+def _seconds(value):
+    return int(value.replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp())
+
+
+def test_tumbling_lists_are_ordered_half_open_and_keep_repeats(spark):
+    rows = [("late", 14.999999), ("edge", 15), ("early", -0.5), ("twice", 7), ("twice", 7), ("first", 0)]
+    df = spark.createDataFrame([(v, _at(t)) for v, t in rows], "value string, event_time timestamp").repartition(3)
+    out = windows.tumbling_collect(df, "event_time", 15, F.col("value"), [F.col("event_time"), F.col("value")])
+    assert {_seconds(r["window_start"]): r["elements"] for r in out.collect()} == {
+        -15: ["early"], 0: ["first", "twice", "twice", "late"], 15: ["edge"],
+    }
+
+
+def test_sliding_sum_counts_a_score_in_every_window_that_holds_it(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice("xyz"), rng.randrange(-40, 90), rng.randrange(-200, 400)) for _ in range(120)]
+    df = spark.createDataFrame([(p, s, _at(t)) for p, s, t in rows], "player string, score long, event_time timestamp")
+    for size, slide in ((50, 20), (45, 45), (7, 3)):
+        expected = defaultdict(int)
+        for player, score, t in rows:
+            for start in pyrules.sliding_starts((int(BASE.timestamp()) + t) * 1_000_000, size, slide):
+                expected[start // 1_000_000 - int(BASE.timestamp()), player] += score
+        out = windows.sliding_sum(df, "event_time", "player", "score", size, slide).collect()
+        assert {(_seconds(r["window_start"]), r["player"]): r["total"] for r in out} == expected
+
+
+def test_ride_summary_keeps_statuses_and_time_texts_as_written(spark):
+    rows = [(31, "dropoff", "2026-03-02T9:00:00", 0), (59, "dropoff", "2026-03-02T10:00:00-04:00", 6), (60, "Dropoff", "z", 2), (60, "dropoff", "a", 1)]
+    df = spark.createDataFrame([(_at(t), s, x, n) for t, s, x, n in rows], "event_time timestamp, ride_status string, timestamp string, passenger_count long")
     got = {
-        (int(r["window_start"].replace(tzinfo=timezone.utc).timestamp() - BASE.timestamp()), r["ride_status"]): (
-            r["passenger_count"], r["min_timestamp"][11:19], r["max_timestamp"][11:19]
-        )
-        for r in out.collect()
+        (_seconds(r["window_start"]), r["ride_status"]): (r["passenger_count"], r["min_timestamp"], r["max_timestamp"])
+        for r in windows.sliding_ride_summary(df).collect()
     }
+    first, second = "2026-03-02T10:00:00-04:00", "2026-03-02T9:00:00"
     assert got == {
-        (-30, "finished"): (43, "21:31:51", "21:32:59"),
-        (0, "finished"): (43, "21:31:51", "21:32:59"),
-        (-30, "ENROUTE"): (26, "21:33:51", "21:33:59"),
-        (0, "ENROUTE"): (26, "21:33:51", "21:33:59"),
+        (0, "dropoff"): (6, first, second), (30, "dropoff"): (7, first, "a"),
+        (30, "Dropoff"): (2, "z", "z"), (60, "Dropoff"): (2, "z", "z"), (60, "dropoff"): (1, "a", "a"),
     }
 
 

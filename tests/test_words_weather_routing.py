@@ -51,13 +51,14 @@ def test_tuple_lines(spark):
     assert got == [str(("data", 8)), str(("It's", 1))]
 
 
-def test_cold_days_use_global_mean(spark):
-    rows = [(2010, 1, 1, 3.0), (2012, 1, 2, 3.0), (2011, 1, 3, 5.0), (2013, 2, 1, 3.0), (2011, 3, 3, 5.0),
-            (2011, 3, 4, None)]
+def test_cold_days_compare_with_the_mean_of_every_month(spark):
+    # The mean is 20: the sentinel counts, the null does not.
+    rows = [(2020, 6, 1, -30.0), (2020, 6, 2, 20.0), (2020, 6, 2, 19.5), (2020, 6, 2, 19.5), (2021, 12, 9, 71.0), (2021, 12, 9, None)]
     df = spark.createDataFrame(rows, "year long, month long, day long, mean_temp double")
-    for month, expected in ((1, {(2010, 1, 1), (2012, 1, 2)}), (2, {(2013, 2, 1)}), (3, set())):
-        got = {(r["year"], r["month"], r["day"]) for r in weather.cold_days(df, month).collect()}
-        assert got == expected
+    cold = lambda month: sorted(tuple(r) for r in weather.cold_days(df, month).collect())
+    assert cold(6) == [(2020, 6, 1, -30.0), (2020, 6, 2, 19.5), (2020, 6, 2, 19.5)]
+    assert cold(12) == [] and cold(1) == []
+    assert weather.cold_days(df.where("mean_temp IS NULL"), 12).count() == 0
 
 
 def test_cold_day_counts_agree_with_job(spark, odd_dir):
@@ -66,23 +67,21 @@ def test_cold_day_counts_agree_with_job(spark, odd_dir):
         assert weather.cold_days_job(spark, odd_dir, month).count() == counts.get(month, 0)
 
 
-def test_routing(spark):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(["1", "3", "100", "8", "900"])], "value_id long, value string")
-    got = {r["number"]: r["output"] for r in routing.route_parity(df).collect()}
-    assert got == {100: "divisible_by", 8: "divisible_by", 900: "divisible_by", 1: "not_divisible_by", 3: "not_divisible_by"}
-    values = ["3", "7", "8", "9", "12", "14", "16", "1a", None]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "value_id long, value string")
-    for divisor, hits in ((5, set()), (6, {12}), (7, {7, 14})):
-        rows = routing.route_divisible(df, divisor).collect()
-        assert {r["number"] for r in rows if r["output"] == "divisible_by"} == hits
-        errors = {r["payload"]: r["error"] for r in rows if r["output"] == "error"}
-        assert errors == {
-            "1a": "not all arguments converted during string formatting",
-            None: "unsupported operand type(s) for %: 'NoneType' and 'int'",
-        }
-    zero = routing.route_divisible(df, 0).collect()
-    assert {r["output"] for r in zero} == {"error"}
-    assert {r["error"] for r in zero if r["payload"] is not None} == {"integer modulo by zero"}
+def test_parity_and_divisibility_follow_integer_rules(spark):
+    numbers_in = [0, 1, 2, 35, 70, 71, 10**12, 10**12 + 1]
+    df = spark.createDataFrame([(i, str(n)) for i, n in enumerate(numbers_in)], "value_id long, value string")
+    hits = lambda frame: {r["number"] for r in frame.collect() if r["output"] == "divisible_by"}
+    assert hits(routing.route_parity(df)) == {n for n in numbers_in if n % 2 == 0}
+    for divisor in (1, 5, 7, 11):
+        assert hits(routing.route_divisible(df, divisor)) == {n for n in numbers_in if n % divisor == 0}
+
+
+def test_values_that_are_no_numbers_carry_the_reason(spark):
+    df = spark.createDataFrame([(0, "forty"), (1, None), (2, "6")], "value_id long, value string")
+    reason = lambda divisor: {r["payload"]: r["error"] for r in routing.route_divisible(df, divisor).collect() if r["output"] == "error"}
+    text, nothing = "not all arguments converted during string formatting", "unsupported operand type(s) for %: 'NoneType' and 'int'"
+    assert reason(3) == {"forty": text, None: nothing}
+    assert reason(0)["6"] == "integer modulo by zero"
 
 
 def test_route_tables_cover_rows(spark, odd_dir):
