@@ -32,6 +32,8 @@ PATTERNS = {
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])",
 }
 ANY = "|".join(PATTERNS.values())
+#: No pattern matches without one of these, so texts that lack them need no search.
+NEEDED = "[0-9@=:]|AKIA"
 #: Dates are permuted among FIRST_DAY and the DAYS[0] x DAYS[1] - 1 days after it (to 2194).
 FIRST_DAY = "1800-01-01"
 DAYS = (360, 400)
@@ -163,9 +165,11 @@ def pseudonymise_text(text: Column, key: str) -> Column:
             F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), "").alias("text"),
             F.size(F.filter(new, lambda v, i: v != F.get(values, i))).cast("long").alias("found"),
         ))
-        return F.when(F.size(values) > 0, together).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("found")))
+        return F.when(F.size(values) > 0, together).otherwise(unchanged)
 
-    return let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)
+    unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("found"))
+    searched = let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)
+    return F.when(text.rlike(NEEDED), searched).otherwise(unchanged)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
