@@ -44,10 +44,9 @@ _SYMBOLS = "array<struct<first:int,value:int,size:int>>"
 
 def _permuted(symbols: Column, key: Column) -> Column:
     """The symbols after all rounds; ``value`` stays within 0 to ``size`` - 1."""
-    half = F.floor(F.size(symbols) / 2)
 
     def one_round(state: Column, number: Column) -> Column:
-        moves = lambda i: (i < half) == (number % 2 == 0)
+        moves = lambda i: (i < F.floor(F.size(state) / 2)) == (number % 2 == 0)
         rest = F.array_join(F.transform(F.filter(state, lambda s, i: ~moves(i)), lambda s: s["value"].cast("string")), ",")
         digest = F.sha2(F.concat_ws("|", key, number.cast("string"), rest), 256)
         return let(digest, lambda d: F.transform(state, lambda s, i: F.struct(
