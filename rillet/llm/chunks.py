@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-#: Chunks remembered per worker; beyond it the memory is emptied and fills again.
-REMEMBERED = 300_000
+#: Chunks in each of a worker's two memories. When the younger is full it becomes the older one, so frequent chunks stay.
+REMEMBERED = 400_000
 
 
 class ChunkEncoder:
@@ -19,13 +19,16 @@ class ChunkEncoder:
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def __call__(self, chunks: list[str]) -> bytes:
         """The chunks' ids as 32-bit little-endian numbers."""
-        known = self._known
-        if new := list(set(chunks).difference(known)):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
-            known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._encode(new)), strict=True))
+        if len(self._known) > REMEMBERED:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        if absent := set(chunks).difference(known):
+            new = [c for c in absent if c not in older]
+            known.update((c, older[c]) for c in absent if c in older)
+            if new:
+                known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._encode(new)), strict=True))
         return b"".join(map(known.__getitem__, chunks))

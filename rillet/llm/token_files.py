@@ -16,6 +16,7 @@ has one, and the end of its tokens (64 bits each); then per level its length
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -105,13 +106,24 @@ class TokenFile:
             start = end
 
 
+#: A full stop or comma between a letter and white space: always a token of its own.
+_STOP = re.compile(r"(?<=[^\W\d_])[.,](?=\s|$)")
+
+
+def split_words(text: str) -> list[str]:
+    """Chunks for a tokenizer that lower-cases and drops white space: words in lower case without their stop or comma."""
+    if "<|" not in text:  # names of special tokens must keep their case
+        text = _STOP.sub(r" \g<0>", text.encode().lower().decode())
+    return text.replace("\n", " ").split(" ")
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer: str) -> ChunkEncoder:
-    """Encoder of a serialised tokenizer that drops white space, so chunks end at spaces and line feeds."""
+    """Encoder of a serialised tokenizer, for the chunks of ``split_words``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer).encode_batch
+    encode = Tokenizer.from_str(tokenizer).encode_batch_fast
     return ChunkEncoder(lambda chunks: (e.ids for e in encode(chunks, add_special_tokens=False)))
 
 
@@ -141,7 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids.append(doc_id)
-                tokens.append(tokenize((text.as_py() or "").replace("\n", " ").split(" ")) + end)
+                tokens.append(tokenize(split_words(text.as_py() or "")) + end)
                 held += len(tokens[-1]) // 4
                 if held >= FILE_TOKENS:
                     yield flush()

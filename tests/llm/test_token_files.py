@@ -37,3 +37,13 @@ def test_no_documents(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         files = token_files.write_token_files(docs, file.read(), 2, str(tmp_path / "tokens"))
     assert token_files.read_token_files(files).count() == 0
+
+
+def test_odd_texts_encode_like_the_whole_text_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encode = token_files.encoder(file.read())
+    for text in ("", "Ends. Here, a.b 3.14, e.g.. x.)", "İSTANBUL ΣΑΣ. É, ß.", "it's. We'LL", "<|endoftext|> A <|ENDOFTEXT|>", "a\u0301. \u00a0B,\u2003c", "..., ., 漢字."):
+        ids = np.frombuffer(encode(token_files.split_words(text)), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
