@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Chunks in each of a worker's two memories. When the younger is full it becomes the older one, so frequent chunks stay.
-REMEMBERED = 400_000
+REMEMBERED = 650_000
 
 
 class ChunkEncoder:
