@@ -73,6 +73,10 @@ def ts_attribute_time(ts: Column) -> Column:
 
 
 
+def utc_date(c: Column) -> Column:
+    """DATE of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_seconds(c), 86_400).cast("int"))
+
 
 def floor_div(c: Column, n: int) -> Column:
     """Exact floor of ``c / n`` for BIGINT ``c`` and positive ``n``, without going through DOUBLE.

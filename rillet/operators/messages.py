@@ -66,6 +66,7 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         F.when(event_time.isNull(), F.lit(INVALID_TS)),
     )
     ride_id = jsonmsg.field(obj, "ride_id")
+    meter = jsonmsg.field(obj, "meter_increment")
     return messages.select(
         "message_id",
         "publish_time",
@@ -74,6 +75,7 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
         F.try_variant_get(obj, "$.k.timestamp", "string").alias("timestamp"),
         F.try_variant_get(obj, "$.k.passenger_count", "bigint").alias("passenger_count"),
+        F.when(jsonmsg.is_json_number(meter), F.try_variant_get(obj, "$.k.meter_increment", "double")).alias("meter_increment"),
         error.alias("error"),
         F.col("value"),
     )

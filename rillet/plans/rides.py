@@ -22,7 +22,7 @@ from rillet.operators import aggregates, messages, windows
 from rillet.operators.audit import output_row_counts
 from rillet.sources.files import read_named
 from rillet.sources.messages import json_object_message
-from rillet.streaming.watermark import late_share, replay_late_drop
+from rillet.streaming.watermark import late_share, open_groups, replay_late_drop
 
 SIZE_SECONDS = 60
 SLIDE_SECONDS = 30
@@ -137,6 +137,19 @@ def ride_late_share(spark: SparkSession, data_dir: str, delays_seconds: tuple[in
     ).select("ride_status", "delay_seconds", "messages", "dropped_any", "dropped_all")
 
 
+def ride_state_size(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Open (window, status) groups that the late-dropping summary holds after each publish minute.
+
+    It shows how much state a watermark delay costs.
+    """
+    tagged = messages.tag_rides(ride_messages(spark, data_dir)).select(
+        "publish_time", F.when(F.col("error").isNull(), F.col("event_time")).alias("event_time"), "ride_status"
+    )
+    return open_groups(
+        tagged, "event_time", "publish_time", delay_seconds, SIZE_SECONDS, SLIDE_SECONDS, ["ride_status"]
+    ).withColumnRenamed("batch_start", "publish_minute")
+
+
 def ride_summary_by_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding summary with event time taken from the publish time (ts not read)."""
     checked = messages.first_delivery(messages.ride_payload_checks(ride_messages(spark, data_dir)))

@@ -10,10 +10,10 @@ Report functions take ``(spark, data_dir)`` and read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.times import floor_div
+from rillet.functions.times import floor_div, utc_date
 from rillet.operators import aggregates, messages, windows
 from rillet.sources.files import read_named
 from rillet.streaming.watermark import replay_late_drop
@@ -117,6 +117,20 @@ def approx_distinct_players_per_hour(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def daily_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best players of each UTC day by total score; ties at the last place all stay.
+
+    Spark keeps only each task's own best ``k`` before the shuffle that ranks them.
+    """
+    totals = _routed(spark, data_dir).valid.groupBy(utc_date(F.col("event_time")).alias("day"), "player").agg(
+        F.sum(F.col("score").cast("decimal(38,0)")).alias("total")
+    )
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.desc("total")))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "day", "player", F.col("rank").cast("bigint").alias("rank"), F.col("total").try_cast("bigint").alias("total")
+    )
+
+
 def score_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per whole minute of lag between event time and publish time."""
     valid = _routed(spark, data_dir).valid

@@ -259,7 +259,7 @@ def mean_qty_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the reports above return, over the table registered
 # as the view ``txn_lines``; the test suite compares both.
 
-_TRANSACTION_CTES = r"""
+TRANSACTION_CTES = r"""
 WITH parts AS (
     SELECT line_id, file_name, value, string_split(value, ',') AS p FROM txn_lines
 ), checked AS (
@@ -279,37 +279,37 @@ WITH parts AS (
 )
 """
 
-VALID_TRANSACTIONS_SQL = _TRANSACTION_CTES + """
+VALID_TRANSACTIONS_SQL = TRANSACTION_CTES + """
 SELECT line_id, store_id, txn_date, product_name, qty, amount FROM valid
 """
 
-STORE_PRODUCT_TOTALS_SQL = _TRANSACTION_CTES + """
+STORE_PRODUCT_TOTALS_SQL = TRANSACTION_CTES + """
 SELECT store_id, product_name, sum(qty)::BIGINT AS qty, sum(amount) AS sales, count(*)::BIGINT AS lines
 FROM valid GROUP BY store_id, product_name
 """
 
-PRODUCT_LINE_COUNTS_SQL = _TRANSACTION_CTES + """
+PRODUCT_LINE_COUNTS_SQL = TRANSACTION_CTES + """
 SELECT product_name, count(*)::BIGINT AS n FROM valid GROUP BY product_name
 """
 
-MEAN_QTY_BY_PRODUCT_SQL = _TRANSACTION_CTES + """
+MEAN_QTY_BY_PRODUCT_SQL = TRANSACTION_CTES + """
 SELECT product_name, avg(qty) AS mean_qty, count(*)::BIGINT AS lines FROM valid GROUP BY product_name
 """
 
-TRANSACTION_INGEST_BALANCE_SQL = _TRANSACTION_CTES + """
+TRANSACTION_INGEST_BALANCE_SQL = TRANSACTION_CTES + """
 SELECT c.file_name, count(*)::BIGINT AS lines, count(v.line_id)::BIGINT AS valid,
        (count(*) - count(v.line_id))::BIGINT AS rejected
 FROM checked c LEFT JOIN valid v ON c.line_id = v.line_id
 GROUP BY c.file_name
 """
 
-STORE_OUTPUT_ROW_COUNTS_SQL = _TRANSACTION_CTES + """
+STORE_OUTPUT_ROW_COUNTS_SQL = TRANSACTION_CTES + """
 SELECT 'store_table' AS output, count(DISTINCT store_id)::BIGINT AS row_count FROM valid
 UNION ALL
 SELECT 'error_table', ((SELECT count(*) FROM txn_lines) - (SELECT count(*) FROM valid))::BIGINT
 """
 
-STORE_DAILY_SALES_SQL = _TRANSACTION_CTES + r"""
+STORE_DAILY_SALES_SQL = TRANSACTION_CTES + r"""
 , dated AS (
     SELECT store_id, amount,
         CASE WHEN regexp_matches(txn_date, '^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*$')
@@ -320,15 +320,15 @@ SELECT store_id, day AS window_start, day + INTERVAL 1 DAY AS window_end, sum(am
 FROM dated WHERE day IS NOT NULL GROUP BY store_id, day
 """
 
-_LOCAL_DATETIME = r"""
+LOCAL_DATETIME_SQL = r"""
 CASE WHEN regexp_matches(txn_date, '^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*$')
      THEN TRY_CAST(replace(trim(txn_date), 'T', ' ') AS TIMESTAMP) END
 """
 
-STORE_SALES_JOB_SQL = _TRANSACTION_CTES + f"""
+STORE_SALES_JOB_SQL = TRANSACTION_CTES + f"""
 , per_product AS (
     SELECT store_id, product_name, sum(qty)::BIGINT AS qty, sum(amount) AS sales,
-           min({_LOCAL_DATETIME}) AS start_date, max({_LOCAL_DATETIME}) AS end_date
+           min({LOCAL_DATETIME_SQL}) AS start_date, max({LOCAL_DATETIME_SQL}) AS end_date
     FROM valid GROUP BY store_id, product_name
 )
 SELECT store_id, sum(sales) AS sales, min(start_date) AS start_date, max(end_date) AS end_date,
@@ -336,7 +336,7 @@ SELECT store_id, sum(sales) AS sales, min(start_date) AS start_date, max(end_dat
 FROM per_product GROUP BY store_id
 """
 
-STRICT_VS_LOOSE_DIFF_SQL = _TRANSACTION_CTES + """
+STRICT_VS_LOOSE_DIFF_SQL = TRANSACTION_CTES + """
 , sides AS (
     SELECT p[3] AS store_id, p[1] AS txn_date, p[4] AS product_name, qty, amount,
            CASE WHEN n >= 6 THEN 1 ELSE 0 END - CASE WHEN n = 6 THEN 1 ELSE 0 END AS delta
@@ -350,7 +350,7 @@ SELECT CASE WHEN d > 0 THEN 'only_left' ELSE 'only_right' END AS side,
 FROM diff WHERE d <> 0
 """
 
-STORES_BELOW_MEAN_SALES_SQL = _TRANSACTION_CTES + """
+STORES_BELOW_MEAN_SALES_SQL = TRANSACTION_CTES + """
 , totals AS (SELECT store_id, sum(amount) AS sales FROM valid GROUP BY store_id),
 m AS (SELECT avg(sales) FILTER (WHERE NOT isnan(sales)) AS mean_sales FROM totals)
 SELECT store_id, sales, mean_sales FROM totals, m

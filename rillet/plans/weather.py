@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from rillet.operators import aggregates
 from rillet.operators.filters import below_global_mean, filter_equals, project_fields, strictly_below
@@ -35,6 +35,16 @@ COLD_DAY_SCHEMA = StructType(
     ]
 )
 
+COLD_SPELL_SCHEMA = StructType(
+    [
+        StructField("station_number", LongType()),
+        StructField("first_day", DateType()),
+        StructField("last_day", DateType()),
+        StructField("days", LongType()),
+        StructField("lowest_temp", DoubleType()),
+    ]
+)
+
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, data_dir, "weather_readings")
@@ -54,14 +64,51 @@ def run_cold_days(spark: SparkSession, input_table: str, output_table: str, mont
     overwrite_table(cold_days(read_table(spark, input_table), month), output_table, COLD_DAY_SCHEMA)
 
 
+def _date() -> Column:
+    """The reading's date; null where year, month and day form none (a 30 February)."""
+    part = lambda name: F.col(name).try_cast("int")
+    return F.try_make_timestamp_ntz(
+        part("year"), part("month"), part("day"), F.lit(0), F.lit(0), F.lit(0)
+    ).cast("date")
+
+
+def cold_spells(table: DataFrame) -> DataFrame:
+    """Each station's runs of successive days with a reading below the mean of the whole table.
+
+    Days are ordered per station, after they are reduced to one row each.
+    """
+    marked = aggregates.with_scalar(table, aggregates.mean_value(table, "mean_temp"), "global_mean")
+    cold = (
+        marked.where(strictly_below(F.col("mean_temp"), F.col("global_mean")))
+        .select("station_number", _date().alias("day"), "mean_temp").where(F.col("day").isNotNull())
+        .groupBy("station_number", "day").agg(F.min("mean_temp").alias("mean_temp"))
+    )
+    # Along successive days, the day less its rank stays the same.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("station_number").orderBy("day")))
+    return cold.withColumn("run", run).groupBy("station_number", "run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.min("mean_temp").alias("lowest_temp"),
+    ).drop("run")
+
+
+def run_cold_spells(spark: SparkSession, input_table: str, output_table: str) -> None:
+    """Read a readings table and overwrite ``output_table`` with its cold spells."""
+    overwrite_table(cold_spells(read_table(spark, input_table)), output_table, COLD_SPELL_SCHEMA)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Days of one month colder than the all-time mean.")
     parser.add_argument("--input", required=True, help="readings table (name or Parquet path)")
     parser.add_argument("--output", required=True, help="output table (name or path), overwritten")
     parser.add_argument("--month_filter", type=int, default=7, help="month to keep (1-12)")
+    parser.add_argument("--spells_output", help="also overwrite this table with each station's cold spells")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("cold_days").getOrCreate()
     run_cold_days(spark, args.input, args.output, args.month_filter)
+    if args.spells_output:
+        run_cold_spells(spark, args.input, args.spells_output)
 
 
 def cold_days_job(spark: SparkSession, data_dir: str, month: int = 7) -> DataFrame:
@@ -83,10 +130,7 @@ def monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and first and last day per station."""
-    # Impossible dates (a 30 February) give null and are left out of the range.
-    day = F.try_make_timestamp_ntz(
-        F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"), F.lit(0), F.lit(0), F.lit(0)
-    ).cast("date")
+    day = _date()
     return readings(spark, data_dir).groupBy("station_number").agg(
         F.avg("mean_temp").alias("mean_temp"),
         F.count("mean_temp").alias("readings"),
@@ -136,6 +180,17 @@ SELECT month, count(*) FILTER (WHERE mean_temp < g.m)::BIGINT AS cold_days,
 FROM weather_readings, g GROUP BY month
 """
 
+COLD_SPELLS_SQL = """
+WITH cold AS (
+    SELECT station_number, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS d, min(mean_temp) AS t
+    FROM weather_readings WHERE mean_temp < (SELECT avg(mean_temp) FROM weather_readings) GROUP BY ALL
+), runs AS (
+    SELECT *, d - row_number() OVER (PARTITION BY station_number ORDER BY d)::INTEGER AS run FROM cold WHERE d IS NOT NULL
+)
+SELECT station_number, min(d) AS first_day, max(d) AS last_day, count(*)::BIGINT AS days, min(t) AS lowest_temp
+FROM runs GROUP BY station_number, run
+"""
+
 
 if __name__ == "__main__":
     main()

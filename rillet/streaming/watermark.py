@@ -78,7 +78,7 @@ def minute_of(c: Column) -> Column:
 
 
 def earlier_maximum(batched: DataFrame, value: Column) -> DataFrame:
-    """``(_batch, _prior)``: per minute with rows, the largest ``value`` of all minutes before it.
+    """``(_batch, _max, _prior)``: per minute with rows, its largest ``value`` and that of all minutes before it.
 
     Minutes are ordered within their day and the days' maxima among each
     other, so one task never orders more than a day's minutes or a row per day.
@@ -89,7 +89,7 @@ def earlier_maximum(batched: DataFrame, value: Column) -> DataFrame:
     earlier_days = days.select("_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(*before)).alias("_days_before"))
     same_day = F.max("_max").over(Window.partitionBy("_day").orderBy("_batch").rowsBetween(*before))
     return minutes.withColumn("_today", same_day).join(earlier_days, "_day").select(
-        "_batch", F.greatest("_today", "_days_before").alias("_prior")
+        "_batch", "_max", F.greatest("_today", "_days_before").alias("_prior")
     )
 
 
@@ -158,3 +158,62 @@ def late_share(
         F.count_if(F.col("_first_end") <= watermark).alias("dropped_any"),
         F.count_if(F.col("_last_end") <= watermark).alias("dropped_all"),
     )
+
+
+def running_total(steps: DataFrame, at: str, amount: str, name: str) -> DataFrame:
+    """``steps`` plus ``name``: the sum of ``amount`` over all rows whose ``at`` (microseconds) is not later.
+
+    As in :func:`earlier_maximum`, one task orders a day's rows or a row per day.
+    """
+    dated = steps.withColumn("_day", floor_div(F.col(at), 86_400 * MICROS))
+    days = dated.groupBy("_day").agg(F.sum(amount).alias("_amount"))
+    earlier = F.sum("_amount").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    before = days.select("_day", F.coalesce(earlier, F.lit(0)).alias("_days_before"))
+    same_day = F.sum(amount).over(Window.partitionBy("_day").orderBy(at))
+    return (
+        dated.withColumn("_today", same_day).join(before, "_day")
+        .withColumn(name, F.col("_today") + F.col("_days_before")).drop("_day", "_today", "_days_before")
+    )
+
+
+def open_groups(
+    rows: DataFrame,
+    time: str,
+    arrival: str,
+    delay_seconds: int,
+    size_seconds: int,
+    slide_seconds: int,
+    keys: list[str],
+) -> DataFrame:
+    """``batch_start, watermark, open_groups``: the window state of a late-dropping stream after each micro-batch.
+
+    Micro-batches and watermarks follow :func:`replay_late_drop`. Rows with a
+    null ``time`` only make up batches. A group opened in a later batch always
+    ends after this batch's watermark, so the open groups are those opened so
+    far less all that end at or before the watermark: two running totals.
+    """
+    batched = rows.select(*keys, time, minute_of(F.col(arrival)).alias("_batch"))
+    delay = F.lit(delay_seconds * MICROS)
+    marks = earlier_maximum(batched, F.unix_micros(time)).select(
+        "_batch", (F.col("_prior") - delay).alias("_before"), (F.greatest("_prior", "_max") - delay).alias("_after")
+    )
+    timed = batched.where(F.col(time).isNotNull()).join(marks.select("_batch", "_before"), "_batch")
+    groups = (
+        explode_windows(timed, time, size_seconds, slide_seconds)
+        .withColumn("_end", F.unix_micros("window_end"))
+        .where(F.col("_before").isNull() | (F.col("_end") > F.col("_before")))
+        .groupBy("_end", *keys).agg(F.min("_batch").alias("_batch"))
+    )
+    opened = groups.groupBy("_batch").agg(F.count(F.lit(1)).alias("_n"))
+    minutes = marks.join(opened, "_batch", "left").select(
+        (F.col("_batch") * (60 * MICROS)).alias("_start"), "_after", F.coalesce("_n", F.lit(0)).alias("_n")
+    )
+    held = running_total(minutes, "_start", "_n", "_opened")
+    ends = groups.groupBy(F.col("_end").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    watermarks = held.select("_start", "_after", "_opened", F.coalesce("_after", "_start").alias("_at"), F.lit(0).cast("bigint").alias("_n"))
+    closed = running_total(watermarks.unionByName(ends, allowMissingColumns=True), "_at", "_n", "_closed")
+    return closed.where(F.col("_start").isNotNull()).select(
+        F.timestamp_micros("_start").alias("batch_start"),
+        F.timestamp_micros("_after").alias("watermark"),
+        F.when(F.col("_after").isNull(), 0).otherwise(F.col("_opened") - F.col("_closed")).cast("bigint").alias("open_groups"),
+    )

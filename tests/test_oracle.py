@@ -5,7 +5,11 @@ import math
 import duckdb
 import pytest
 
-from rillet.plans import numbers, rides, store_sales, weather, words
+from rillet.plans import deliveries, numbers, receipts, rides, store_sales, weather, words
+
+def cold_spells(spark, data_dir):
+    return weather.cold_spells(weather.readings(spark, data_dir))
+
 
 CASES = [
     (store_sales.valid_transactions, store_sales.VALID_TRANSACTIONS_SQL),
@@ -20,12 +24,16 @@ CASES = [
     (store_sales.store_daily_sales, store_sales.STORE_DAILY_SALES_SQL),
     (store_sales.txn_lines_fingerprint, store_sales.TXN_LINES_FINGERPRINT_SQL),
     (store_sales.resent_transaction_lines, store_sales.RESENT_TRANSACTION_LINES_SQL),
+    (receipts.products_bought_together, receipts.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (deliveries.delivery_reconciliation, deliveries.DELIVERY_RECONCILIATION_SQL),
+    (deliveries.transaction_late_lines, deliveries.TRANSACTION_LATE_LINES_SQL),
     (rides.ride_redeliveries, rides.RIDE_REDELIVERIES_SQL),
     (weather.global_mean_temperature, weather.GLOBAL_MEAN_TEMPERATURE_SQL),
     (weather.monthly_mean_temperature, weather.MONTHLY_MEAN_TEMPERATURE_SQL),
     (weather.station_mean_temperature, weather.STATION_MEAN_TEMPERATURE_SQL),
     (weather.cold_days_job, weather.COLD_DAYS_JOB_SQL),
     (weather.cold_day_counts_by_month, weather.COLD_DAY_COUNTS_BY_MONTH_SQL),
+    (cold_spells, weather.COLD_SPELLS_SQL),
     (numbers.route_parity, numbers.ROUTE_PARITY_SQL),
     (numbers.route_divisible, numbers.ROUTE_DIVISIBLE_SQL),
     (words.word_counts, words.WORD_COUNTS_SQL),
@@ -47,6 +55,9 @@ def _norm(v):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, tuple):
         return tuple(_norm(x) for x in v)
+    if getattr(v, "tzinfo", None) is not None:
+        # Spark gives instants in local time without a zone.
+        v = v.astimezone().replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
     if v.__class__.__name__ == "Decimal":
@@ -72,7 +83,7 @@ def _same(a, b):
 def test_report_matches_sql(spark, data_root, name, query, sql):
     d = data_root / name
     con = duckdb.connect()
-    for table in ("txn_lines", "weather_readings", "number_values", "text_lines", "ride_messages"):
+    for table in ("txn_lines", "weather_readings", "number_values", "text_lines", "ride_messages", "txn_deliveries"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d / (table + '.parquet')}')")
     expected = con.execute(sql).fetchall()
     got = [tuple(r) for r in query(spark, str(d)).collect()]
