@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,13 @@ from rillet.llm.chunks import ChunkEncoder
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Byte b stands as the character numbered FIRST_CHARACTER + b in the model's pieces.
 FIRST_CHARACTER = 0x100
+#: Chunks in each of an encoder's two memories; encoding and decoding workers share an executor.
+REMEMBERED = 250_000
+#: Chunks start with a space, which is left out, unless they start with this mark.
+NO_SPACE = "\0"
+#: A full stop or comma that ends a word is a pre-token of its own.
+_STOP = re.compile(r"(?<=[^\W\d_])[.,](?= |\Z)")
+_UNEVEN = re.compile(r"\0| (?=\s|\Z)")
 _AS_PIECE = {b: FIRST_CHARACTER + b for b in range(256)}
 
 
@@ -66,11 +74,13 @@ def serialise_model(vocabulary: bytes) -> bytes:
 
 
 def split_words(text: str) -> list[str]:
-    """Cut before every space that a visible character follows: no pre-token runs across such a place."""
-    words = text.split(" ")
-    if "" not in words and not any(w[0].isspace() for w in words):
-        return [words[0], *(" " + w for w in words[1:])]
-    return regex.split(r"(?V1)(?= \S)", text)
+    """Cut before every space that a visible character follows: no pre-token runs across such a place.
+
+    Words also lose their stop or comma, so that each is met in one form.
+    """
+    if _UNEVEN.search(text):
+        return [NO_SPACE + chunk for chunk in regex.split(r"(?V1)(?= \S)", text)]
+    return (NO_SPACE + _STOP.sub(r" \0\g<0>", text)).split(" ")
 
 
 @lru_cache(maxsize=2)
@@ -80,14 +90,19 @@ def encoder(vocabulary: bytes) -> ChunkEncoder:
     pre_tokens = regex.compile(PRE_TOKEN).findall
     model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
 
+    def split(chunk: str) -> list[str]:
+        if chunk.isalpha():
+            return [" " + chunk]
+        return pre_tokens(chunk[1:] if chunk[:1] == NO_SPACE else " " + chunk)
+
     def encode(chunks: list[str]) -> Iterator[list[int]]:
-        cut = [[t.encode() for t in pre_tokens(chunk)] for chunk in chunks]
+        cut = [[t.encode() for t in split(c)] for c in chunks]
         rare = list({t for tokens in cut for t in tokens if t not in ranks})
         merged = dict(zip(rare, model.encode([_piece(t) for t in rare], num_threads=1), strict=True))
         for tokens in cut:
             yield [i for t in tokens for i in ((ranks[t],) if t in ranks else merged[t])]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, REMEMBERED)
 
 
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:

@@ -16,14 +16,15 @@ class ChunkEncoder:
     ``encode`` maps a list of chunks to their ids. What has been encoded before changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], remembered: int = REMEMBERED):
         self._encode = encode
+        self._remembered = remembered
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def __call__(self, chunks: list[str]) -> bytes:
         """The chunks' ids as 32-bit little-endian numbers."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._older, self._known = self._known, {}
         known, older = self._known, self._older
         if absent := set(chunks).difference(known):
