@@ -1,12 +1,13 @@
 """Quality rules: repetition within a document, and boilerplate lines across documents of a host.
 
 A line is boilerplate if more documents of its host carry it than a limit
-allows. Copies of one document would make all of its lines look frequent, so
-documents are told apart by the longest other line around the counted one:
-documents that share it too count once, and a line that mostly comes with one
-and the same surrounding (a document copied with small edits) is no
-boilerplate. Boilerplate lines are removed, and a document of which too little
-is left is rejected.
+allows. Copies of one document, with or without small edits, would make all of
+its lines look frequent, so each group of copies counts as one document. Copies
+are found by their whole text: samples of its word pairs that agree link two
+documents, and linked documents form a group. Texts that share a long passage
+but say something else besides stay apart; only where the shared part is nearly
+all of the text (nine tenths or more) do they pass for copies. Boilerplate lines
+are removed, and a document of which too little is left is rejected.
 
 Everything is built-in column functions, grouping and joins. The text is read
 once per document; what is shuffled is 64-bit line hashes.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import WHITE_SPACE, WORD, cut, let, text_key, with_text
+from rillet.llm.components import connected_components
 
 #: Words in a window whose repetition within a document counts.
 REPEAT_WINDOW = 5
@@ -25,6 +27,11 @@ REPEAT_WINDOW = 5
 MAX_DOCUMENTS = 20
 #: A document must keep this share of its distinct lines' characters.
 MIN_KEPT_SHARE = 0.5
+#: Samples of a text's word pairs, and pairs in each. Longer samples tell texts with a shared passage
+#: apart more surely; more samples find copies with more edits.
+SAMPLES, SAMPLE_PAIRS = 16, 16
+#: Where the samples start, evenly spread over all 64-bit hashes.
+_STARTS = [(k << 64) // SAMPLES - (1 << 63) for k in range(SAMPLES)]
 
 
 def _repeated_words(words: Column) -> Column:
@@ -67,30 +74,29 @@ def _line_key(source: Column, line: Column) -> Column:
 
 
 def _line_entries(source: Column, text: Column) -> Column:
-    """Each distinct line's key, length and surroundings: the hash of the longest other line."""
-
-    def entries(lines: Column) -> Column:
-        longest = F.slice(F.sort_array(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x).alias("h"))), False), 1, 2)
-        return let(
-            longest,
-            lambda top: F.transform(
-                lines,
-                lambda x: F.struct(
-                    _line_key(source, x).alias("line"),
-                    F.length(x).alias("chars"),
-                    F.coalesce(
-                        F.when(F.get(top, F.lit(0))["h"] == F.xxhash64(x), F.get(top, F.lit(1))["h"]).otherwise(F.get(top, F.lit(0))["h"]),
-                        F.lit(0),
-                    ).alias("around"),
-                ),
-            ),
-        )
+    """Each distinct line's key and length."""
+    return F.transform(
+        F.array_distinct(normalised_lines(text)), lambda x: F.struct(_line_key(source, x).alias("line"), F.length(x).alias("chars"))
+    )
+
+
+def _samples(words: Column) -> Column:
+    """Min-hashes of a text: for each start, one hash of the word pairs whose hashes follow it, the smallest again after the largest."""
+    starts = F.array(*[F.lit(s) for s in _STARTS])
+    reach = SAMPLE_PAIRS + SAMPLES
 
-    return let(F.array_distinct(normalised_lines(text)), entries)
+    def sampled(ordered: Column) -> Column:
+        pairs = lambda s: F.slice(F.array_except(F.slice(ordered, F.array_position(ordered, s).cast("int"), reach), starts), 1, SAMPLE_PAIRS)
+        return F.array(*[F.xxhash64(F.lit(k), pairs(F.lit(s))) for k, s in enumerate(_STARTS)])
+
+    pairs = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+    hashed = let(F.transform(words, lambda w: F.xxhash64(F.lower(w))), pairs)
+    ordered = F.sort_array(F.array_distinct(F.concat(hashed, starts)))
+    return let(let(ordered, lambda x: F.concat(x, F.slice(x, 1, reach))), sampled)
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts and line entries of each document, without its text."""
+    """Word, symbol and repetition counts, samples and line entries of each document, without its text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)) != "")
     counted = let(
@@ -99,6 +105,7 @@ def profile(docs: DataFrame) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
+            _samples(words).alias("samples"),
         ),
     )
     return docs.select(
@@ -111,13 +118,25 @@ def profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Keys of the lines in more than ``max_documents`` documents that differ around them."""
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """``(text_key, copies_of)`` for each of the different ``texts`` (text_key, samples) that has near copies among them."""
+    samples = texts.select("text_key", F.explode("samples").alias("sample"))
+    shared = samples.groupBy("sample").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last")
+    links = samples.join(shared, "sample").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
+    return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("copies_of"))
+
+
+def boilerplate_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Keys of the lines in more than ``max_documents`` documents, a group of copies counted as one."""
+    lines = profiles.select("text_key", F.inline("lines"))
+    # Groups are no more than rows, so only lines in that many rows need them.
+    often = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    carried = cut(lines.join(often, "line", "left_semi").select("line", "text_key").distinct())
+    texts = profiles.select("text_key", "samples").join(carried.select("text_key").distinct(), "text_key", "left_semi")
+    groups = copy_groups(texts.dropDuplicates(["text_key"]))
     return (
-        lines.groupBy("line", "around").count()
-        .groupBy("line").agg(F.count("*").alias("documents"), F.max("count").alias("copies"))
-        .where((F.col("documents") > max_documents) & (F.col("documents") > 2 * F.col("copies")))
-        .select("line")
+        carried.join(groups, "text_key", "left").select("line", F.coalesce("copies_of", "text_key").alias("document")).distinct()
+        .groupBy("line").count().where(F.col("count") > max_documents).select("line")
     )
 
 
@@ -132,7 +151,7 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_kept_share: f
     counted = cut(profile(docs))
     lines = counted.select("doc_id", "text_key", F.inline("lines"))
     removed = (
-        lines.join(boilerplate_lines(lines, max_documents), "line", "left_semi")
+        lines.join(boilerplate_lines(counted, max_documents), "line", "left_semi")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
     )

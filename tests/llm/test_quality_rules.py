@@ -70,3 +70,10 @@ def test_filter_keeps_columns_rows_and_clean_texts(spark):
     assert by_id[3].text == _prose(3) and by_id[3].n_chars == len(_prose(3)) and by_id[3].kept == "x"
     assert by_id[200].text == _corpus()[33][1]
     assert quality_rules.filter_documents(docs.limit(0)).count() == 0
+
+
+def test_shared_lines_longer_than_a_documents_own_are_found(spark):
+    licence, notice = _prose(70001, 24), _prose(80001, 23)
+    docs = spark.createDataFrame([(i, f"{licence}\n{_prose(i, 20)}\n{notice}", "a") for i in range(60)], SCHEMA)
+    got = quality_rules.judge(docs).collect()
+    assert all(len(r.removed_lines) == 2 and not r.kept for r in got)
