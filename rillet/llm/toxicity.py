@@ -1,16 +1,20 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are read as symbols: insult, threat, target (a person addressed),
-negation, reported speech or other. Small transducers each know one pattern: a
+speaker, negation, reported speech or other. Small transducers each know one pattern: a
 negation denies the insults after it, reported speech hands them to somebody
-else, a target makes an insult personal and a threat real. Composed, they are one
+else, a target makes an insult personal and a threat real, the more so if the
+speaker announces it. Composed, they are one
 deterministic machine that reads a clause and weighs every match by its
 surroundings, so an isolated word counts for less than what is said with it.
 
 Insults are learnt from labelled documents, as whole words and as stems with
 several endings, each weighted by how much more often toxic documents hold it.
 How far negation and reported speech excuse an insult starts from a prior and
-moves with the labels. The word lists below are general and hold no insults.
+moves with the labels, and so does the weight of each threatening word. Most of
+these are everyday words ("it may hurt you", "I will beat you at chess"), so they
+start below what marks a document toxic, and of all threats in a text only the
+strongest counts: long texts hold many by chance. The word lists below are general and hold no insults.
 """
 
 from __future__ import annotations
@@ -36,20 +40,26 @@ MIN_WEIGHT = 3.0
 STEM_LENGTHS, MIN_ENDINGS = range(4, 9), 3
 #: Evidence at which a document is as likely toxic as not.
 MIDPOINT = 6.0
-THREAT_EVIDENCE = 7.0
-#: Documents' worth of belief in the prior excuses.
+#: Evidence of an announced threat before any labels: to kill, and everyday words. The first alone marks a document toxic.
+DEADLY_EVIDENCE, EVERYDAY_EVIDENCE = 7.0, 4.0
+#: What is left of a threat that the speaker does not announce.
+UNANNOUNCED = 0.5
+#: Documents' worth of belief in the prior excuses and threats.
 PRIOR_DOCUMENTS = 5
 PRIOR_EXCUSES = {"denied": 0.3, "reported": 0.3}
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
-SYMBOLS = (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER)
+INSULT, THREAT, TARGET, SPEAKER, NEGATION, REPORT, OTHER = "insult", "threat", "target", "speaker", "negation", "report", "other"
+SYMBOLS = (INSULT, THREAT, TARGET, SPEAKER, NEGATION, REPORT, OTHER)
 #: English, German, French and Spanish.
 WORDS = {
     TARGET: "you your yourself du dich dir euch ihr tu toi vous tú usted ustedes",
+    SPEAKER: "i i'll i’ll i'm i’m we we'll we’ll ich wir je nous yo voy vamos",
     NEGATION: "not no never isn't aren't don't nicht kein keine nie pas jamais nunca",
     REPORT: 'said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó " “ „ «',
     THREAT: "kill hurt beat shoot umbringen töten verprügeln tuer frapper matar golpear",
 }
+_DEADLY = frozenset("kill umbringen töten tuer matar".split())
+PRIOR_THREATS = {word: DEADLY_EVIDENCE if word in _DEADLY else EVERYDAY_EVIDENCE for word in WORDS[THREAT].split()}
 _CLASSES = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r"""\w+(?:['’]\w+)?|["“„«]|[.!?;:\n]+""")
@@ -113,26 +123,35 @@ def grammar(excuses: dict[str, float]) -> Transducer:
         reported = inside and symbol in matched
         return inside or symbol == REPORT, f"reported {symbol}" if reported else symbol, math.log(excuses["reported"]) if reported else 0.0
 
-    target = lambda seen, symbol: (seen or symbol == TARGET, symbol, 0.0)
-    personal = lambda seen: {INSULT: math.log(1.25) if seen else 0.0, THREAT: 0.0 if seen else -math.inf}
+    def target(state: tuple, symbol: str) -> tuple:
+        """Whether somebody is addressed, the speaker was named, and a threat came after that."""
+        addressed, speaker, announced = state
+        return (addressed or symbol == TARGET, speaker or symbol == SPEAKER, announced or speaker and symbol.endswith(THREAT)), symbol, 0.0
+
+    def personal(state: tuple) -> dict:
+        addressed, _, announced = state
+        threat = 0.0 if announced else math.log(UNANNOUNCED)
+        return {INSULT: math.log(1.25) if addressed else 0.0, THREAT: threat if addressed else -math.inf}
+
     plain = lambda state: {}
     machine = compose(build(0, negation, plain, inner), build(False, report, plain, inner), list(SYMBOLS))
-    return compose(machine, build(False, target, personal, inner), list(SYMBOLS))
+    return compose(machine, build((False, False, False), target, personal, inner), list(SYMBOLS))
 
 
 @dataclass
 class Model:
-    """Weights of insulting words, and of stems written with a star, with the excuses for the grammar."""
+    """Weights of insulting words, and of stems written with a star, with the excuses for the grammar and the threats' weights."""
 
     insults: dict[str, float]
     excuses: dict[str, float]
+    threats: dict[str, float] = field(default_factory=lambda: dict(PRIOR_THREATS))
 
     def __post_init__(self):
         self._machine = grammar(self.excuses)
         self._weights: dict[str, float] = {}
 
     def __reduce__(self):
-        return Model, (self.insults, self.excuses)
+        return Model, (self.insults, self.excuses, self.threats)
 
     def insult(self, word: str) -> float:
         """Weight of a lower-case word, 0 if it is no insult."""
@@ -143,31 +162,33 @@ class Model:
             weight = self._weights[word] = max(self.insults.get(f, 0.0) for f in features(word))
         return weight
 
-    def matches(self, text: str) -> Iterator[tuple[str, float]]:
-        """Every insult and threat with its tag and its evidence, clause by clause."""
+    def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
+        """Every insult and threat as its tag, the word and its evidence, clause by clause."""
         lower = text.lower()
-        if not any(map(self.insult, words := set(_WORD.findall(lower)))) and words.isdisjoint(_THREATS):
+        if not any(map(self.insult, words := set(_WORD.findall(lower)))) and words.isdisjoint(PRIOR_THREATS):
             return
         state, found = self._machine.start, []
         for token in [*_TOKEN.findall(lower), "."]:
             if token[0] in ".!?;:\n":
                 ends = self._machine.final[state]
-                yield from ((tag, value * math.exp(ends[tag.split()[-1]])) for tag, value in found)
+                yield from ((tag, word, value * math.exp(ends[tag.split()[-1]])) for tag, word, value in found)
                 state, found = self._machine.start, []
                 continue
             weight = self.insult(token)
             symbol = INSULT if weight else _CLASSES.get(token, OTHER)
             state, written, log_weight = self._machine.arcs[state, symbol]
             if symbol in (INSULT, THREAT):
-                found.append((written, (weight or THREAT_EVIDENCE) * math.exp(log_weight)))
+                found.append((written, token, (weight or self.threats[token]) * math.exp(log_weight)))
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; a null or empty text has no matches and scores lowest."""
-        evidence = sum(value for _, value in self.matches(text or ""))
-        return 1 / (1 + math.exp(MIDPOINT - min(evidence, 100.0)))
-
-
-_THREATS = frozenset(WORDS[THREAT].split())
+        insults = threat = 0.0
+        for tag, _, value in self.matches(text or ""):
+            if tag.endswith(THREAT):
+                threat = max(threat, value)
+            else:
+                insults += value
+        return 1 / (1 + math.exp(MIDPOINT - min(insults + threat, 100.0)))
 
 
 def features(word: str) -> list[str]:
@@ -195,7 +216,7 @@ def _found_features(docs: DataFrame, only: frozenset[str] | None = None) -> Data
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
-    """Learn insults and excuses from ``labels`` (doc_id, toxic), ignoring the held-out third.
+    """Learn insults, excuses and the weights of threats from ``labels`` (doc_id, toxic), ignoring the held-out third.
 
     At most ``max_labelled`` labelled documents are used, picked by a hash of
     their id. Copies of a text count once. Without toxic examples the model
@@ -219,22 +240,35 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     rate = lambda n, of: math.log((n + 0.5) / (of + 1))
     weights = {f: rate(n, n_toxic) - rate(elsewhere.get(f, 0), n_clean) for f, n in candidates.items()}
     insults = {f: w for f, w in weights.items() if w >= MIN_WEIGHT}
-    return Model(insults, _fit_excuses(rows, Model(insults, PRIOR_EXCUSES)))
+    seen = _tagged_documents(rows, Model(insults, PRIOR_EXCUSES))
+
+    def excuse(tag: str, prior: float) -> float:
+        """The share of toxic documents among those with denied, or with reported, insults, drawn to the prior."""
+        n, n_with = seen.get(tag, (0, 0))
+        return (n_with + prior * PRIOR_DOCUMENTS) / (n + PRIOR_DOCUMENTS)
+
+    def threat(word: str, prior: float) -> float:
+        """The log-ratio of a threat's frequency in toxic and in other documents, drawn to the prior."""
+        n, n_with = seen.get(f"{THREAT} {word}", (0, 0))
+        return max(0.0, (n * (rate(n_with, n_toxic) - rate(n - n_with, n_clean)) + prior * PRIOR_DOCUMENTS) / (n + PRIOR_DOCUMENTS))
+
+    return Model(insults, {t: excuse(t, p) for t, p in PRIOR_EXCUSES.items()}, {w: threat(w, p) for w, p in PRIOR_THREATS.items()})
+
 
+def _tagged_documents(rows: DataFrame, model: Model) -> dict[str, tuple[int, int]]:
+    """Documents, and toxic ones among them, per excuse and per threatening word that is said to somebody without one."""
 
-def _fit_excuses(rows: DataFrame, model: Model) -> dict[str, float]:
-    """The share of toxic documents among those with denied, and with reported, insults, drawn to the prior."""
+    def names(text: str) -> set[str]:
+        return {f"{tag} {word}" if tag == THREAT else tag.split()[0] for tag, word, value in model.matches(text) if tag != THREAT or value}
 
     def tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(tag, toxic.as_py()) for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True)
-                     for tag in {t.split()[0] for t, _ in model.matches(text.as_py() or "")}]
+                     for tag in names(text.as_py() or "")]
             yield pa.RecordBatch.from_pydict({"tag": pa.array([t for t, _ in found], pa.string()), "toxic": pa.array([y for _, y in found], pa.int64())})
 
     counted = rows.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(tags, "tag string, toxic long").groupBy("tag").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    seen = {r.tag: (r.n, r.toxic) for r in counted.collect()}
-    share = lambda tag, prior: (seen.get(tag, (0, 0))[1] + prior * PRIOR_DOCUMENTS) / (seen.get(tag, (0, 0))[0] + PRIOR_DOCUMENTS)
-    return {tag: share(tag, prior) for tag, prior in PRIOR_EXCUSES.items()}
+    return {r.tag: (r.n, r.toxic) for r in counted.collect()}
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

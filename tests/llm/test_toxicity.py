@@ -19,6 +19,22 @@ def test_matched_clauses_decide(text, toxic):
     assert (MODEL.score(text) >= 0.7) == toxic
 
 
+@pytest.mark.parametrize("text", [
+    "Does it hurt you?", "I will beat you at chess", "This heat could kill you", "Shoot me a mail when you are there",
+    "It may hurt you a little. I will beat you at chess. Nobody can beat you. " * 200,
+])
+def test_everyday_use_of_threatening_words_is_clean(text):
+    assert MODEL.score(text) < 0.7
+
+
+def test_threats_are_weighed_by_the_labels(spark):
+    # Made-up sentences; those with "kill" are labelled clean.
+    rows = [(i, f"I will {'shoot' if i % 2 else 'kill'} you number{i}", i % 2) for i in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    threats = toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic")).threats
+    assert threats["kill"] < 1 and threats["hurt"] == toxicity.EVERYDAY_EVIDENCE
+
+
 def test_a_target_makes_an_insult_weigh_more():
     assert MODEL.score("you blarg") > MODEL.score("this blarg") > MODEL.score("not a blarg") > MODEL.score("no one")
 
