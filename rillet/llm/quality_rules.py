@@ -132,8 +132,9 @@ def boilerplate_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -
     # Groups are no more than rows, so only lines in that many rows need them.
     often = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line")
     carried = cut(lines.join(often, "line", "left_semi").select("line", "text_key").distinct())
-    texts = profiles.select("text_key", "samples").join(carried.select("text_key").distinct(), "text_key", "left_semi")
-    groups = copy_groups(texts.dropDuplicates(["text_key"]))
+    # Equal texts are merged first, so that a text with very many copies does not meet in one task.
+    texts = profiles.select("text_key", "samples").dropDuplicates(["text_key"])
+    groups = copy_groups(texts.join(carried.select("text_key").distinct(), "text_key", "left_semi"))
     return (
         carried.join(groups, "text_key", "left").select("line", F.coalesce("copies_of", "text_key").alias("document")).distinct()
         .groupBy("line").count().where(F.col("count") > max_documents).select("line")

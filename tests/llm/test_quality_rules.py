@@ -77,3 +77,14 @@ def test_shared_lines_longer_than_a_documents_own_are_found(spark):
     docs = spark.createDataFrame([(i, f"{licence}\n{_prose(i, 20)}\n{notice}", "a") for i in range(60)], SCHEMA)
     got = quality_rules.judge(docs).collect()
     assert all(len(r.removed_lines) == 2 and not r.kept for r in got)
+
+
+def test_many_copies_of_one_document_do_not_shield_a_shared_line(spark):
+    footer = "Follow us for more stories and subscribe to the weekly letter of our editors"
+    rows = [(i, f"{_prose(i)}\n{footer}", "a") for i in range(30)]
+    body = _prose(999, 200).split()
+    edited = lambda k: " ".join([*body[:k], f"edit{k}", *body[k + 1 :]])
+    copied = [edited(k % 200) if k < 20 else " ".join(body) for k in range(150)]
+    rows += [(1000 + k, f"{_prose(998)}\n{text}\n{footer}", "a") for k, text in enumerate(copied)]
+    got = quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.kept and len(r.removed_lines) == 1 for r in got)
