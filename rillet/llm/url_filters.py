@@ -24,6 +24,9 @@ _PARTS = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)"""
 _HREF = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+#: A character reference, or what stands between them.
+_PIECE = r"&(?:#\d{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]+);|[^&]+|&"
+_NAMED = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 
 
 @dataclass(frozen=True)
@@ -51,15 +54,36 @@ def _address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host_of(url), rest))
 
 
+def _decoded(text: Column) -> Column:
+    """The text with numeric character references, and the five named ones of XML, as characters."""
+
+    def plain(piece: Column) -> Column:
+        decimal, hexadecimal = F.regexp_extract(piece, r"^&#(\d+);$", 1), F.regexp_extract(piece, "^&#[xX](.+);$", 1)
+        code = F.when(decimal != "", decimal.cast("int")).when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("int"))
+        found = F.when(
+            code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        )
+        for name, character in _NAMED.items():
+            found = found.when(piece == name, character)
+        return found.otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, plain), "")).otherwise(text)
+
+
+def stated_targets(html: Column) -> Column:
+    """The targets of a page's canonical link and of its redirect (meta refresh), as far as it has them."""
+    targets = F.array(F.regexp_extract(F.regexp_extract(html, _CANONICAL, 1), _HREF, 1), F.regexp_extract(html, _REFRESH, 1))
+    return F.filter(targets, lambda target: target != "")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(url, target)``: the canonical link and the redirect (meta refresh) that each page's html states.
 
     Targets without a host are taken relative to the page. Pages with a null url or html have no links.
     """
-    targets = F.array(
-        F.regexp_extract(F.regexp_extract("html", _CANONICAL, 1), _HREF, 1), F.regexp_extract("html", _REFRESH, 1)
-    )
-    found = pages.select("url", F.explode(targets).alias("target")).where("url IS NOT NULL AND target != ''")
+    stated = pages.select("url", F.explode(stated_targets(F.col("html"))).alias("target")).where("url IS NOT NULL")
+    found = stated.select("url", _decoded(F.col("target")).alias("target"))
     scheme = F.regexp_extract("url", "^(?s:(.*?))://", 1)
     site = F.concat(scheme, F.lit("://"), host_of(F.col("url")))
     folder = F.regexp_replace(path_of(F.col("url")), "[^/]*$", "")

@@ -45,3 +45,9 @@ def test_links_stated_in_html(spark):
     got = {tuple(r) for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert got == {("http://a.test/x/y?q=1", "http://a.test/z"), ("http://a.test/x/y", "http://a.test/x/other.html"),
                    ("http://a.test", "http://b.test/"), ("http://c.test", "http://c.test/page")}
+
+
+def test_character_references_in_link_targets_are_decoded(spark):
+    rows = [("http://a.test", '<link rel="canonical" href="https://b.test/x?a=1&amp;b=2&#38;c=&#x20AC;&d&copy;">')]
+    got = page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.target for r in got] == ["https://b.test/x?a=1&b=2&c=\u20ac&d&copy;"]
