@@ -51,9 +51,31 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def quoted(name: str) -> str:
+    """A column name as a reference, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def packed(docs: DataFrame, **helpers: Column) -> DataFrame:
+    """The documents' columns as one struct ``row`` beside helper columns, whose names can then clash with none of theirs."""
+    return docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"), *[c.alias(name) for name, c in helpers.items()])
+
+
+def unpacked(rows: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns packed into ``row`` again; with ``text`` as their new text, where one is given."""
+    if text is None:
+        return rows.select("row.*")
+    fields = rows.schema["row"].dataType
+    changed = rows.select("row", text.alias("text"))
+    values = {"text": F.col("text")}
+    if "n_chars" in fields.names:
+        values["n_chars"] = F.length("text").cast(fields["n_chars"].dataType)
+    return changed.select([values.get(c, F.col("row")[c]).alias(c) for c in fields.names])
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the documents' text, and their character count where they carry one."""
     changed = docs.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    return changed.select([F.col(quoted(c)) for c in docs.columns])
