@@ -110,7 +110,9 @@ def _whole_windows(texts: DataFrame, before: int, window: int) -> DataFrame:
 
 def _first_holders(rows: DataFrame, *keys: str) -> DataFrame:
     """The smallest doc_id per key, for keys that a document with a larger doc_id, or with none, also has."""
-    ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
+    # Grouping by one column more leaves the result to be shuffled again for a join by the keys. Spark
+    # can then split the rows of a frequent key over several tasks, which it can't beside an aggregate.
+    ids = rows.groupBy(*keys, (F.col(keys[0]) % 2).alias("odd")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
     return ids.where("first < last OR (first IS NOT NULL AND unnamed > 0)").select(*keys, "first")
 
 
@@ -164,12 +166,13 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, shortest: int = SHORTEST)
         return pd.DataFrame(cuts, columns=["text", "n_words", "n_removed"])
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = packed(docs, a=F.xxhash64(text), b=F.xxhash64(F.lit(1), text), doc_id=F.col("doc_id"), text=F.col("text"))
-    texts = rows.drop("row")
+    keys = {"a": F.xxhash64(text), "b": F.xxhash64(F.lit(1), text)}
+    texts = docs.select("doc_id", "text", *[key.alias(name) for name, key in keys.items()])
     owners = cut(texts.groupBy("a", "b").agg(F.min("doc_id").alias("owner")))
     known = _later_windows(texts, owners, window, shortest)
-    is_copy = F.col("owner").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("owner")))
-    return rows.join(known, ["a", "b"]).select("row", rest("text", "starts", F.coalesce(is_copy, F.lit(False))).alias("rest"))
+    doc_id = F.col("row.doc_id")
+    is_copy = F.col("owner").isNotNull() & (doc_id.isNull() | (doc_id > F.col("owner")))
+    return packed(docs, **keys).join(known, ["a", "b"]).select("row", rest("row.text", "starts", F.coalesce(is_copy, F.lit(False))).alias("rest"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, shortest: int = SHORTEST) -> DataFrame:
