@@ -9,7 +9,7 @@ instead of adding a second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,16 +46,28 @@ def write_dead_letters(errors: DataFrame, target: str, extra: tuple[str, ...] =
     append_table(errors.select(*extra, *DEAD_LETTER_COLUMNS), target)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of a Parquet table, idempotently.
+def stream_name(spark: SparkSession) -> str:
+    """The id of the stream whose micro-batch is being handled. It lies in the stream's checkpoint,
+    so a restart keeps it and a new checkpoint gets another."""
+    name = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if name is None:
+        raise RuntimeError("micro-batches can only be written from within a stream, or with a writer named")
+    return name
 
-    A replay of the same batch after a failure overwrites that partition only,
-    so the table never holds a batch twice.
+
+def write_batch(df: DataFrame, path: str, batch_id: int, writer: str | None = None) -> None:
+    """Write one micro-batch's rows as partition ``writer, batch_id`` of a Parquet table, idempotently.
+
+    The writer is the stream at work unless it is named. A replay of the same
+    batch after a failure overwrites that partition only, so the table never
+    holds a batch twice, and streams that share a table leave each other's rows
+    alone.
     """
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        df.withColumn("writer", F.lit(writer or stream_name(df.sparkSession)))
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("writer", "batch_id")
         .parquet(path)
     )

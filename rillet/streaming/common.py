@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
@@ -19,6 +20,36 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def once_per_window(rows: DataFrame, window: Column, delay_seconds: int) -> DataFrame:
+    """Rows with their ``window``, each message once per window, and a watermark of ``delay_seconds`` on ``event_time``.
+
+    Rows of closed windows are dropped. A message id is forgotten when its
+    window closes, so the state does not grow with the stream.
+    """
+    return (
+        rows.withWatermark("event_time", f"{int(delay_seconds)} seconds").withColumn("window", window)
+        .dropDuplicates(["message_id", "window"])
+    )
+
+
+def start_table(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write a stream to a table that other streams read (:func:`open_table_stream`), every row exactly once.
+
+    With ``available_now`` it returns when all there is has been written.
+    """
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def open_table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows that :func:`start_table` writes, as a stream."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", int(max_files_per_trigger)) if max_files_per_trigger else reader).parquet(path)
+
+
 def start_foreach_batch(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -43,10 +74,16 @@ def start_foreach_batch(
     return writer.start()
 
 
-def latest_rows(table: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The row with the largest ``order`` value per key: the current state of an update log."""
-    cols = [c for c in table.columns if c not in keys and c != order]
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
+def latest_rows(table: DataFrame, keys: list[str], order: str | Sequence[str] = "batch_id") -> DataFrame:
+    """The row with the largest ``order`` value per key: the current state of an update log.
+
+    ``batch_id`` orders the rows of one stream. A log that several streams
+    write, or one stream with a new checkpoint, needs a time first, such as
+    ``("publish_time", "batch_id")``: the stream that wrote last is right.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    cols = [c for c in table.columns if c not in (*keys, *order, "writer")]
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -67,8 +104,7 @@ def window_bounds() -> list[Column]:
     ]
 
 
-
-def compact_updates(table: DataFrame, keys: list[str], target: str, order: str = "batch_id") -> None:
+def compact_updates(table: DataFrame, keys: list[str], target: str, order: str | Sequence[str] = "batch_id") -> None:
     """Fold a per-batch update log into its current rows (one per key), written to a new table.
 
     Long-running streams leave one folder of small files per micro-batch; this

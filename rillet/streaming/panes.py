@@ -1,91 +1,50 @@
 """Fixed windows with allowed lateness: an on-time pane, then a late pane whenever more scores arrive.
 
-A player's window ``[start, end)`` fires its ON_TIME pane when the watermark
-reaches ``end``. Each later micro-batch that adds scores to it, while the
-watermark is below ``end + lateness``, fires a LATE pane with the totals so
-far. After that the state is dropped and further scores are ignored. State is a
-count and a total per window and player, whatever the number of scores.
+A player's window ``[start, end)`` gives its ON_TIME pane once the largest event
+time seen reaches ``end``. Every later micro-batch that adds scores to the window
+gives a LATE pane with the totals so far, until event time has passed
+``end + lateness``; scores arriving after that are ignored.
+
+Two built-in aggregates over the same validated scores do this. One, in append
+mode, emits each window when it closes. The other, in update mode, keeps windows
+open for the lateness and logs every change of a total. :func:`read_panes` puts the
+two together. State is a count and a total per open window and player, and the
+message ids of open windows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.times import floor_div
 from rillet.operators import messages
+from rillet.operators.windows import check_window, window_column
 from rillet.sources.messages import open_message_stream
 from rillet.sources.tables import write_batch
-from rillet.streaming.common import drop_redeliveries, start_foreach_batch
+from rillet.streaming.common import once_per_window, open_table_stream, start_foreach_batch, start_table
 from rillet.streaming.watermark import MICROS
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
-#: Event times from here on, beyond what pandas can hold, are dead letters; they would also close every window.
-LAST_TIME = "2262-04-11 00:00:00"
-
-_EMITTED = "window_start_us long, player string, pane_index long, timing string, scores long, total long"
-_STATE = "scores long, total long, panes long"
-
-
-def _pane_function(size_us: int, lateness_us: int):
-    """State machine of one window and player (times in microseconds)."""
-    # Spark's own watermark lags behind the one that closes windows by this much; see late_panes_stream.
-    lag_ms = (lateness_us + size_us) // 1000
-
-    def step(group_key, batches, state):
-        start_us, player = int(group_key[0]), group_key[1]
-        end_us = start_us + size_us
-        scores, total, panes = state.get if state.exists else (0, 0, 0)
-        watermark_ms = state.getCurrentWatermarkMs()
-        now_us = (watermark_ms + lag_ms) * 1000 if watermark_ms > 0 else None
-        closed = now_us is not None and now_us >= end_us
-        emitted = []
-        if closed and scores and not panes:
-            emitted.append((start_us, player, panes, ON_TIME, scores, total))
-            panes += 1
-        if closed and now_us >= end_us + lateness_us:
-            if state.exists:
-                state.remove()
-        else:
-            added = [int(v) for rows in batches for v in rows["score"]]
-            if added:
-                scores, total = scores + len(added), total + sum(added)
-                if closed:
-                    emitted.append((start_us, player, panes, LATE, scores, total))
-                    panes += 1
-            if scores:
-                state.update((scores, total, panes))
-                state.setTimeoutTimestamp(max(0, (end_us + lateness_us * closed) // 1000 - lag_ms - 1))
-        if emitted:
-            yield pd.DataFrame(emitted, columns=[c.split()[0] for c in _EMITTED.split(", ")])
-
-    return step
-
-
-def late_panes_stream(rows: DataFrame, size_seconds: int = 10, lateness_seconds: int = 10, delay_seconds: int = 0) -> DataFrame:
-    """On-time and late panes of a stream of ``event_time, player, score`` before ``LAST_TIME``.
-
-    Output (append mode): ``window_start, window_end, player, pane_index,
-    timing, scores, total``. Spark's watermark delay is ``delay + lateness +
-    size``, so that Spark never discards a score whose window can still take it.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    size_us, lateness_us = size_seconds * MICROS, lateness_seconds * MICROS
-    start = floor_div(F.unix_micros("event_time"), size_us) * F.lit(size_us)
-    marked = rows.withWatermark("event_time", f"{delay_seconds + lateness_seconds + size_seconds} seconds")
-    emitted = (
-        marked.select("event_time", start.alias("window_start_us"), "player", "score")
-        .groupBy("window_start_us", "player")
-        .applyInPandasWithState(_pane_function(size_us, lateness_us), _EMITTED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return emitted.select(
-        F.timestamp_micros("window_start_us").alias("window_start"),
-        F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"),
-        "player", "pane_index", "timing", "scores", "total",
+CHANGE = "CHANGE"
+#: Scores timed outside these are dead letters. One far in the future would close every window.
+FIRST_TIME, LAST_TIME = "0001-01-01 00:00:00", "2262-04-11 00:00:00"
+#: Spark's watermark starts at 1970 and would take earlier scores for late ones, so event times are moved by some 2,000 years.
+_MOVED_SECONDS = 64_000_000_000
+
+
+def window_totals(scores: DataFrame, size_seconds: int, delay_seconds: int) -> DataFrame:
+    """``window_start, window_end, player, scores, total`` of a stream, each window open until ``delay_seconds`` after its end."""
+    check_window(size_seconds)
+    moved = floor_div(F.lit(_MOVED_SECONDS), size_seconds) * F.lit(size_seconds * MICROS)
+    back = lambda c: F.timestamp_micros(F.unix_micros(c) - moved)
+    shifted = scores.withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time") + moved))
+    return (
+        once_per_window(shifted, window_column("event_time", size_seconds), delay_seconds)
+        .groupBy("window", "player").agg(F.count("*").alias("scores"), F.try_sum("score").alias("total"))
+        .select(back(F.col("window.start")).alias("window_start"), back(F.col("window.end")).alias("window_end"), "player", "scores", "total")
     )
 
 
@@ -100,21 +59,47 @@ def run_late_panes(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Stream score messages into panes, and scores timed too far ahead into dead letters."""
+    """Stream score messages into a table that :func:`read_panes` reads, and scores timed too far off into dead letters."""
+    tagged = messages.tag_scores(open_message_stream(spark, input_subscription, max_files_per_trigger)).where("error IS NULL")
+    in_range = F.col("event_time").between(F.lit(FIRST_TIME).cast("timestamp"), F.lit(LAST_TIME).cast("timestamp"))
+    rows = tagged.select("message_id", "player", "score", "event_time", in_range.alias("in_range"))
+    started = [start_table(rows, f"{checkpoint}/scores", f"{checkpoint}/read", available_now)]
+
+    def scores() -> DataFrame:
+        return open_table_stream(spark, f"{checkpoint}/scores", rows.schema, max_files_per_trigger)
 
-    def valid() -> DataFrame:
-        raw = open_message_stream(spark, input_subscription, max_files_per_trigger)
-        return messages.ingest_scores(drop_redeliveries(raw), dedupe=False).valid
+    def start(rows: DataFrame, table: str, name: str, mode: str) -> None:
+        write = lambda df, batch_id: write_batch(df, table, batch_id)
+        started.append(start_foreach_batch(rows, write, f"{checkpoint}/{name}", output_mode=mode, available_now=available_now))
 
-    last = F.lit(LAST_TIME).cast("timestamp")
-    too_far = valid().where(F.col("event_time") >= last).select(
+    far = scores().where("NOT in_range").dropDuplicates(["message_id"]).select(
         "message_id", F.lit("event time out of range").alias("error"),
         F.to_json(F.struct("player", "score", F.unix_seconds("event_time").alias("timestamp"))).alias("payload"),
         F.lit("late_panes").alias("error_step_id"),
     )
-    panes = late_panes_stream(valid().where(F.col("event_time") < last), size_seconds, lateness_seconds)
-    outputs = ((panes, output_table, "panes"), (too_far, err_table, "errors"))
-    return [
-        start_foreach_batch(rows, lambda df, batch_id, table=table: write_batch(df, table, batch_id), f"{checkpoint}/{name}", available_now=available_now)
-        for rows, table, name in outputs
-    ]
+    closed = window_totals(scores().where("in_range"), size_seconds, 0)
+    changes = window_totals(scores().where("in_range"), size_seconds, lateness_seconds)
+    start(far, err_table, "errors", "append")
+    start(closed.withColumn("timing", F.lit(ON_TIME)), output_table, "on_time", "append")
+    start(changes.withColumn("timing", F.lit(CHANGE)), output_table, "changes", "update")
+    return started
+
+
+def read_panes(table: DataFrame) -> DataFrame:
+    """The panes of all windows closed so far: ``window_start, window_end, player, pane_index, timing, scores, total``.
+
+    A change is a late pane if it counts more scores than the window's on-time
+    pane. A player whose first score was late has no on-time pane; such changes
+    become late panes as soon as any window that ends no earlier has closed.
+    """
+    of_window = Window.partitionBy("window_start", "player")
+    on_time = F.max(F.when(F.col("timing") == ON_TIME, F.col("scores"))).over(of_window)
+    closed = table.where(F.col("timing") == ON_TIME).agg(F.max("window_end").alias("closed"))
+    panes = table.withColumn("on_time", F.coalesce(on_time, F.lit(0))).join(F.broadcast(closed)).where(
+        (F.col("timing") == ON_TIME) | ((F.col("scores") > F.col("on_time")) & (F.col("window_end") <= F.col("closed")))
+    )
+    return panes.select(
+        "window_start", "window_end", "player",
+        (F.row_number().over(of_window.orderBy("scores")) - 1).cast("bigint").alias("pane_index"),
+        F.when(F.col("timing") == ON_TIME, F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("timing"), "scores", "total",
+    )

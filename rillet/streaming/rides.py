@@ -1,23 +1,23 @@
 """Streaming ride summary job.
 
-Two queries read the same message topic, each with its own checkpoint:
-
-* the error query validates messages and appends dead letters
-  (``message_id, error, payload, error_step_id``) to the error table;
-* the summary query validates messages, keeps a passenger total and payload
-  time range per ride status in 60-second windows sliding every 30 seconds
-  (event time from the ``ts`` attribute), and for every window that changed
-  in a micro-batch publishes a JSON message and appends a table row.
-
-By default every valid message counts however late it arrives: the
-aggregation keeps one small state row (sum, min, max) per window and status,
-so state grows with the time span covered, never with the message volume.
-With ``late_delay_seconds`` a watermark drops messages whose window has
-closed and frees each window's state, emitting one final row per window. Each micro-batch
-is written to partition ``batch_id`` of the tables and the topic, so a replay
-after a failure replaces its own output and a restart from the checkpoint
-neither loses nor repeats rows. The current summary of a window is its row
-with the largest ``batch_id`` (:func:`current_summary`).
+Each message is read and parsed once, by a query that writes the fields the
+others need to a table in the checkpoint folder. Two more queries read that table:
+
+* the error query appends dead letters (``message_id, error, payload,
+  error_step_id``) to the error table;
+* the summary query keeps a passenger total and payload time range per ride
+  status in 60-second windows sliding every 30 seconds (event time from the
+  ``ts`` attribute). For every window that changed in a micro-batch it publishes
+  a JSON message and appends a table row.
+
+By default every valid message counts however late it arrives: the aggregation
+keeps one small state row (sum, min, max) per window and status, and every
+message id. With ``late_delay_seconds`` a watermark drops messages whose window
+has closed, frees each window's state and message ids, and emits one final row
+per window. Each micro-batch is a partition of its own in the tables and the
+topic, so a replay after a failure replaces its own output and a restart from
+the checkpoint neither loses nor repeats rows. The current summary of a window
+is the one published last (:func:`current_summary`).
 
 Run the job::
 
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.functions.jsonmsg import payload_text
 from rillet.functions.times import wall_clock
 from rillet.operators import messages
 from rillet.operators.windows import window_column
@@ -43,24 +44,28 @@ from rillet.streaming.common import (
     streaming_session,
     drop_redeliveries,
     latest_rows,
+    once_per_window,
+    open_table_stream,
     start_foreach_batch,
+    start_table,
     window_attributes,
     window_bounds,
 )
 
 KEYS = ["window_start", "window_end", "ride_status"]
+SIZE_SECONDS, SLIDE_SECONDS = 60, 30
 
 
-def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: int = 30) -> DataFrame:
+def summarize_stream(valid: DataFrame, size_seconds: int = SIZE_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Summary per sliding window and ride status.
 
-    Without a watermark on ``event_time`` every message counts however late
-    (emit with update mode; one small state row per window and status). With
-    one (see :func:`valid_rides_stream`), messages whose window has closed are
-    dropped and each window's state is freed when the watermark passes its
-    end (emit with append mode: one final row per window).
+    Every message counts however late (emit with update mode; one small state
+    row per window and status). Messages that already carry their ``window``
+    (:func:`rillet.streaming.common.once_per_window`) are dropped once it has
+    closed, which also frees its state (emit with append mode: one final row
+    per window).
     """
-    w = window_column("event_time", size_seconds, slide_seconds).alias("window")
+    w = F.col("window") if "window" in valid.columns else window_column("event_time", size_seconds, slide_seconds).alias("window")
     return valid.groupBy(w, "ride_status").agg(
         F.try_sum("passenger_count").alias("passenger_count"),
         F.min("timestamp").alias("min_timestamp"),
@@ -75,10 +80,24 @@ def summarize_stream(valid: DataFrame, size_seconds: int = 60, slide_seconds: in
     )
 
 
-def valid_rides_stream(raw: DataFrame, late_delay_seconds: int | None = None) -> DataFrame:
-    """Valid rides of a message stream, each message id once; with a late delay, watermarked on event time."""
-    valid = messages.ingest_rides(drop_redeliveries(raw), dedupe=False).valid
-    return valid if late_delay_seconds is None else valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
+def tagged_rides(raw: DataFrame) -> DataFrame:
+    """What the queries need of each message: its summary fields, or its error and payload."""
+    payload = F.when(F.col("error").isNotNull(), payload_text(F.col("value"))).alias("payload")
+    return messages.tag_rides(raw).select("message_id", "event_time", "ride_status", "timestamp", "passenger_count", "error", payload)
+
+
+def rides_once(valid: DataFrame, late_delay_seconds: int | None = None) -> DataFrame:
+    """Each valid ride once; with a late delay, once per window, under a watermark."""
+    if late_delay_seconds is None:
+        return drop_redeliveries(valid)
+    return once_per_window(valid, window_column("event_time", SIZE_SECONDS, SLIDE_SECONDS), late_delay_seconds)
+
+
+def errors_once(errors: DataFrame, late_delay_seconds: int | None = None) -> DataFrame:
+    """Each dead letter once; with a late delay, its id is forgotten a day after it was read."""
+    if late_delay_seconds is None:
+        return drop_redeliveries(errors)
+    return errors.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", "1 day").dropDuplicatesWithinWatermark(["message_id"])
 
 
 def _write_summaries(summary_table: str, output_topic: str):
@@ -122,27 +141,30 @@ def run_ride_summary(
     max_files_per_trigger: int | None = None,
     late_delay_seconds: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the error query and the summary query; returns both handles.
+    """Start the reading query, the error query and the summary query; returns their handles.
 
     ``late_delay_seconds`` switches the summary to late dropping (see
     :func:`summarize_stream`).
     """
-    def source() -> DataFrame:
-        return open_message_stream(spark, input_subscription, max_files_per_trigger)
+    tagged = tagged_rides(open_message_stream(spark, input_subscription, max_files_per_trigger))
+    read_query = start_table(tagged, f"{checkpoint}/messages", f"{checkpoint}/read", available_now)
+
+    def read() -> DataFrame:
+        return open_table_stream(spark, f"{checkpoint}/messages", tagged.schema, max_files_per_trigger)
 
-    errors = messages.ingest_rides(drop_redeliveries(source()), dedupe=False).errors
-    valid = valid_rides_stream(source(), late_delay_seconds)
+    errors = errors_once(read().where("error IS NOT NULL"), late_delay_seconds)
     error_query = start_foreach_batch(
-        errors, _write_errors(output_err_table), f"{checkpoint}/errors", available_now=available_now
+        errors.select("message_id", "error", "payload", F.lit(messages.RIDE_ERROR_STEP).alias("error_step_id")),
+        _write_errors(output_err_table), f"{checkpoint}/errors", available_now=available_now,
     )
     summary_query = start_foreach_batch(
-        summarize_stream(valid),
+        summarize_stream(rides_once(read().where("error IS NULL"), late_delay_seconds), SIZE_SECONDS, SLIDE_SECONDS),
         _write_summaries(output_table, output_topic),
         f"{checkpoint}/summary",
         output_mode="update" if late_delay_seconds is None else "append",
         available_now=available_now,
     )
-    return [error_query, summary_query]
+    return [read_query, error_query, summary_query]
 
 
 def current_summary(spark: SparkSession, output_topic: str) -> DataFrame:
@@ -154,9 +176,9 @@ def current_summary(spark: SparkSession, output_topic: str) -> DataFrame:
             F.decode("value", "UTF-8"),
             "ride_status string, passenger_count bigint, min_timestamp string, max_timestamp string",
         ).alias("m"),
-        "batch_id",
-    ).select("window_start", "window_end", "m.*", "batch_id")
-    return latest_rows(rows, KEYS)
+        "publish_time", "batch_id",
+    ).select("window_start", "window_end", "m.*", "publish_time", "batch_id")
+    return latest_rows(rows, KEYS, ["publish_time", "batch_id"])
 
 
 def main(argv: list[str] | None = None) -> None:

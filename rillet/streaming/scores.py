@@ -5,10 +5,10 @@ epoch-seconds ``timestamp`` and keeps each player's total score per sliding
 window (default 30 s every 20 s). Every micro-batch publishes the updated
 totals as UTF-8 JSON arrays ``[player, total]``, with the window bounds in
 the message attributes. With ``late_delay_seconds``, scores arriving after
-their window closed are dropped and each window is published once. Messages are written to partition ``batch_id`` of the
-output topic, so a replayed batch replaces its own output. The current total
-of a window is its message with the largest ``batch_id``
-(:func:`current_totals`).
+their window closed are dropped and each window is published once. Each
+micro-batch is a partition of its own in the output topic, so a replayed batch
+replaces its own output only. The current total of a window is the one
+published last (:func:`current_totals`).
 
 Run the job::
 
@@ -31,6 +31,7 @@ from rillet.streaming.common import (
     streaming_session,
     drop_redeliveries,
     latest_rows,
+    once_per_window,
     start_foreach_batch,
     window_attributes,
     window_bounds,
@@ -42,12 +43,11 @@ KEYS = ["window_start", "window_end", "player"]
 def totals_stream(valid: DataFrame, size_seconds: int = 30, slide_seconds: int = 20) -> DataFrame:
     """Total per sliding window and player.
 
-    Without a watermark on ``event_time`` every score counts however late
-    (update mode). With one, scores whose window has closed are dropped and
-    window state is freed once the watermark passes the window end (append
-    mode).
+    Every score counts however late (update mode). Scores that already carry
+    their ``window`` (:func:`once_per_window`) are dropped once it has closed,
+    which also frees its state (append mode).
     """
-    w = window_column("event_time", size_seconds, slide_seconds).alias("window")
+    w = F.col("window") if "window" in valid.columns else window_column("event_time", size_seconds, slide_seconds).alias("window")
     return valid.groupBy(w, "player").agg(F.try_sum("score").alias("total")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "player", "total"
     )
@@ -79,9 +79,11 @@ def run_player_scores(
     """Start the score query; returns its handle."""
     check_window(window_size, slide_size)
     raw = open_message_stream(spark, input_subscription, max_files_per_trigger)
-    valid = messages.ingest_scores(drop_redeliveries(raw), dedupe=False).valid
-    if late_delay_seconds is not None:
-        valid = valid.withWatermark("event_time", f"{int(late_delay_seconds)} seconds")
+    if late_delay_seconds is None:
+        valid = messages.ingest_scores(drop_redeliveries(raw), dedupe=False).valid
+    else:
+        window = window_column("event_time", window_size, slide_size)
+        valid = once_per_window(messages.ingest_scores(raw, dedupe=False).valid, window, late_delay_seconds)
     return start_foreach_batch(
         totals_stream(valid, window_size, slide_size),
         _publish_totals(output_topic),
@@ -99,9 +101,9 @@ def current_totals(spark: SparkSession, output_topic: str) -> DataFrame:
         *window_bounds(),
         F.try_variant_get(pair[0], "$", "string").alias("player"),
         F.try_variant_get(pair[1], "$", "bigint").alias("total"),
-        "batch_id",
+        "publish_time", "batch_id",
     )
-    return latest_rows(rows, KEYS)
+    return latest_rows(rows, KEYS, ["publish_time", "batch_id"])
 
 
 def main(argv: list[str] | None = None) -> None:

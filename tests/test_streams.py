@@ -348,3 +348,45 @@ def test_messages_survive_the_way_through_kafka_records(spark):
         "*", F.lit(0).alias("partition"), F.lit(5).cast("long").alias("offset"), F.lit(BASE).alias("timestamp")
     )
     assert sorted(map(str, kafka_to_messages(records).collect())) == sorted(map(str, given.collect()))
+
+
+def _made_up_message(spark, player, score):
+    value = F.encode(F.lit(json.dumps({"player": player, "score": score, "timestamp": 1_772_000_000})), "UTF-8")
+    return spark.range(1).select(F.lit(score).cast("bigint").alias("message_id"), F.current_timestamp().alias("publish_time"), F.create_map().cast("map<string,string>").alias("attributes"), value.alias("value"))
+
+
+def test_jobs_that_share_a_topic_keep_each_others_messages(spark, tmp_path):
+    root = _root(tmp_path)
+    # Two jobs with inputs of their own, then the first again with a new checkpoint.
+    for player, folder, checkpoint in (("ida", "a", "ck1"), ("olav", "b", "ck2"), ("ida", "a", "ck3")):
+        if checkpoint != "ck3":
+            _made_up_message(spark, player, 7).write.mode("append").parquet(f"{root}/{folder}")
+        score_stream.run_player_scores(spark, f"{root}/{folder}", f"{root}/topic", f"{root}/{checkpoint}", 30, 30).awaitTermination()
+    topic = spark.read.parquet(f"{root}/topic")
+    assert sorted(r[0] for r in topic.select(F.decode("value", "UTF-8")).collect()) == ['["ida",7]', '["ida",7]', '["olav",7]']
+    assert topic.select("message_id").distinct().count() == 3
+    assert {(r.player, r.total) for r in score_stream.current_totals(spark, f"{root}/topic").collect()} == {("ida", 7), ("olav", 7)}
+
+
+def test_replayed_batch_replaces_itself_and_equal_messages_get_their_own_ids(spark, tmp_path):
+    from rillet.sources.messages import publish_batch
+
+    topic = f"{_root(tmp_path)}/topic"
+    equal = _made_up_message(spark, "ida", 7).drop("message_id")
+    ids = set()
+    for writer, batch_id in (("one", 0), ("one", 0), ("two", 0), ("one", 1)):
+        publish_batch(equal.unionByName(equal), topic, batch_id, writer)
+        ids.add(frozenset(r.message_id for r in spark.read.parquet(topic).where(F.col("writer") == writer).where(F.col("batch_id") == batch_id).collect()))
+    assert spark.read.parquet(topic).count() == 6
+    assert len(ids) == 3 and all(len(batch) == 2 for batch in ids)
+
+
+def test_late_drop_mode_forgets_message_ids(spark, tmp_path):
+    root = _root(tmp_path)
+    rows = [(i, i, "ida", 1, 40 * i) for i in range(12)]
+    for row in rows:
+        _score_messages(spark, [row]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    query = score_stream.run_player_scores(spark, f"{root}/in", f"{root}/topic", f"{root}/ck", 30, 20, max_files_per_trigger=1, late_delay_seconds=0)
+    query.awaitTermination()
+    ids, windows = ([p["stateOperators"][i]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]] for i in (1, 0))
+    assert max(ids[-3:]) <= 4 and max(windows[-3:]) <= 4
