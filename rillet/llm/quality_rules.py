@@ -3,11 +3,16 @@
 A line is boilerplate if more documents of its host carry it than a limit
 allows. Copies of one document, with or without small edits, would make all of
 its lines look frequent, so each group of copies counts as one document. Copies
-are found by their whole text: samples of its word pairs that agree link two
-documents, and linked documents form a group. Texts that share a long passage
-but say something else besides stay apart; only where the shared part is nearly
-all of the text (nine tenths or more) do they pass for copies. Boilerplate lines
-are removed, and a document of which too little is left is rejected.
+are found in two steps:
+
+* Texts whose samples of word pairs agree form a group. They are nearly the same.
+* Pages made from one template look alike too, but each says something of its
+  own. A line is a text's own if it shares no sampled word pair with any other
+  text of the group; an edited line shares most of them. Where most texts of a
+  group have a line of their own, they are different documents, not copies.
+
+Boilerplate lines are removed, and a document of which too little is left is
+rejected.
 
 Everything is built-in column functions, grouping and joins. The text is read
 once per document; what is shuffled is 64-bit line hashes.
@@ -18,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import WHITE_SPACE, WORD, cut, let, text_key, with_text
+from rillet.llm.common import WHITE_SPACE, WORD, cut, let, packed, text_key, unpacked
 from rillet.llm.components import connected_components
 
 #: Words in a window whose repetition within a document counts.
@@ -30,6 +35,10 @@ MIN_KEPT_SHARE = 0.5
 #: Samples of a text's word pairs, and pairs in each. Longer samples tell texts with a shared passage
 #: apart more surely; more samples find copies with more edits.
 SAMPLES, SAMPLE_PAIRS = 16, 16
+#: Word pairs sampled of each line.
+LINE_PAIRS = 4
+#: Joins by line deal the rows of each line over this many keys, since one line may stand in most documents.
+SPREAD = 8
 #: Where the samples start, evenly spread over all 64-bit hashes.
 _STARTS = [(k << 64) // SAMPLES - (1 << 63) for k in range(SAMPLES)]
 
@@ -73,10 +82,17 @@ def _line_key(source: Column, line: Column) -> Column:
     return F.xxhash64(F.coalesce(source, F.lit("")), line)
 
 
+def _line_pairs(line: Column) -> Column:
+    """The smallest hashes of a line's word pairs; an edited line keeps some of them."""
+    pairs = lambda words: F.transform(words, lambda w, i: F.when(i > 0, F.xxhash64(F.get(words, i - 1), w)))
+    return F.slice(F.array_compact(F.sort_array(F.array_distinct(let(F.split(line, " "), pairs)))), 1, LINE_PAIRS)
+
+
 def _line_entries(source: Column, text: Column) -> Column:
-    """Each distinct line's key and length."""
+    """Each distinct line's key, length and sampled word pairs."""
     return F.transform(
-        F.array_distinct(normalised_lines(text)), lambda x: F.struct(_line_key(source, x).alias("line"), F.length(x).alias("chars"))
+        F.array_distinct(normalised_lines(text)),
+        lambda x: F.struct(_line_key(source, x).alias("line"), F.length(x).alias("chars"), _line_pairs(x).alias("pairs")),
     )
 
 
@@ -118,23 +134,50 @@ def profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def copy_groups(texts: DataFrame) -> DataFrame:
-    """``(text_key, copies_of)`` for each of the different ``texts`` (text_key, samples) that has near copies among them."""
+def _of_lines(rows: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` (text_key, line, ...) whose line is among the ``chosen`` ones, or is not (``left_anti``)."""
+    part = F.pmod("text_key", F.lit(SPREAD)).alias("part")
+    spread = chosen.select("line", F.explode(F.array(*[F.lit(k).cast("long") for k in range(SPREAD)])).alias("part"))
+    return rows.select("*", part).join(spread, ["line", "part"], how).drop("part")
+
+
+def similar_texts(texts: DataFrame) -> DataFrame:
+    """``(text_key, copies_of)`` for each of the different ``texts`` (text_key, samples) that others are nearly equal to."""
     samples = texts.select("text_key", F.explode("samples").alias("sample"))
     shared = samples.groupBy("sample").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last")
     links = samples.join(shared, "sample").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
     return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("copies_of"))
 
 
+def copy_groups(texts: DataFrame, often: DataFrame) -> DataFrame:
+    """The groups of :func:`similar_texts` that are copies of one document.
+
+    ``texts`` also has the lines; ``often`` are the lines too frequent to be anybody's own.
+    """
+    groups = cut(similar_texts(texts))
+    lines = texts.join(groups, "text_key").select("text_key", "copies_of", F.inline("lines"))
+    pairs = lambda rows: rows.select("text_key", "copies_of", "line", F.explode("pairs").alias("pair"))
+    shared = pairs(lines).groupBy("copies_of", "pair").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last")
+    rare = pairs(_of_lines(lines, often, "left_anti"))
+    # Of each line: whether any of its pairs stands in another text too.
+    own = (
+        rare.join(shared.select("copies_of", "pair", F.lit(1).alias("found")), ["copies_of", "pair"], "left")
+        .groupBy("copies_of", "text_key", "line").agg(F.max("found").alias("found")).where("found IS NULL")
+        .groupBy("copies_of").agg(F.count_distinct("text_key").alias("own"))
+    )
+    different = groups.groupBy("copies_of").count().join(own, "copies_of").where("2 * own > count").select("copies_of")
+    return groups.join(different, "copies_of", "left_anti")
+
+
 def boilerplate_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Keys of the lines in more than ``max_documents`` documents, a group of copies counted as one."""
-    lines = profiles.select("text_key", F.inline("lines"))
+    lines = profiles.select("text_key", F.inline("lines")).select("text_key", "line")
     # Groups are no more than rows, so only lines in that many rows need them.
-    often = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line")
-    carried = cut(lines.join(often, "line", "left_semi").select("line", "text_key").distinct())
+    often = cut(lines.groupBy("line").count().where(F.col("count") > max_documents).select("line"))
+    carried = cut(_of_lines(lines, often).distinct())
     # Equal texts are merged first, so that a text with very many copies does not meet in one task.
-    texts = profiles.select("text_key", "samples").dropDuplicates(["text_key"])
-    groups = copy_groups(texts.join(carried.select("text_key").distinct(), "text_key", "left_semi"))
+    texts = profiles.select("text_key", "samples", "lines").dropDuplicates(["text_key"])
+    groups = copy_groups(cut(texts.join(carried.select("text_key").distinct(), "text_key", "left_semi")), often)
     return (
         carried.join(groups, "text_key", "left").select("line", F.coalesce("copies_of", "text_key").alias("document")).distinct()
         .groupBy("line").count().where(F.col("count") > max_documents).select("line")
@@ -150,9 +193,9 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_kept_share: f
     form a host of their own. An empty table gives an empty result.
     """
     counted = cut(profile(docs))
-    lines = counted.select("doc_id", "text_key", F.inline("lines"))
+    lines = counted.select("doc_id", "text_key", F.inline("lines")).drop("pairs")
     removed = (
-        lines.join(boilerplate_lines(counted, max_documents), "line", "left_semi")
+        _of_lines(lines, boilerplate_lines(counted, max_documents))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("line", "chars")).alias("removed"))
     )
@@ -171,16 +214,13 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_kept_share: f
 
 def filter_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """The documents that pass, with their boilerplate lines taken out of the text."""
-    verdicts = judge(docs, max_documents, min_kept_share).where("kept").select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("removed_lines").alias("_removed")
-    ).dropDuplicates(["_doc", "_key"])
-    kept = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_doc")) & (text_key(docs["text"]) == F.col("_key")))
+    verdicts = judge(docs, max_documents, min_kept_share).where("kept").select("doc_id", "text_key", "removed_lines").dropDuplicates(["doc_id", "text_key"]).alias("v")
+    rows = packed(docs, doc_id=F.col("doc_id"), text_key=text_key(F.col("text"))).alias("r")
+    kept = rows.join(verdicts, F.col("r.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.col("r.text_key") == F.col("v.text_key"))).select("row", "removed_lines")
     clean = lambda line: F.trim(F.regexp_replace(F.lower(line), "[\\x20\\x09\\x0B-\\x0D]+", " "))
-    rest = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", _line_key(F.col("source"), clean(line)))), "\n"
-    )
-    text = F.when(F.size("_removed") > 0, rest).otherwise(F.col("text"))
-    return with_text(kept.drop("_doc", "_key"), text).select(docs.columns)
+    given = F.col("row.text")
+    rest = F.filter(F.split(given, "\n"), lambda line: ~F.array_contains("removed_lines", _line_key(F.col("row.source"), clean(line))))
+    return unpacked(kept, F.when(F.size("removed_lines") > 0, F.array_join(rest, "\n")).otherwise(given))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

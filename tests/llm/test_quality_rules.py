@@ -1,5 +1,8 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from rillet.llm import quality_rules
 
@@ -88,3 +91,63 @@ def test_many_copies_of_one_document_do_not_shield_a_shared_line(spark):
     rows += [(1000 + k, f"{_prose(998)}\n{text}\n{footer}", "a") for k, text in enumerate(copied)]
     got = quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
     assert all(r.kept and len(r.removed_lines) == 1 for r in got)
+
+
+@pytest.mark.parametrize("own_words", [6, 12, 30, 60])
+def test_pages_that_are_nearly_all_boilerplate_are_rejected(spark, own_words):
+    template = "\n".join(_prose(50_000 + k, 12) for k in range(20))
+    rows = [(i, f"{template}\n{_prose(i, own_words)}", "a") for i in range(100)]
+    got = quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(len(r.removed_lines) == 20 and not r.kept for r in got)
+
+
+def _plain_verdicts(rows, limit=20):
+    """Whether each document is kept, comparing all texts with each other."""
+    pairs = lambda text: set(zip(text.split(), text.split()[1:], strict=False))
+    texts = {t: pairs(t) for _, t, _ in rows}
+    group = {t: t for t in texts}
+    for a in texts:
+        for b in texts:
+            if len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]):
+                old, new = group[b], group[a]
+                group = {t: new if g == old else g for t, g in group.items()}
+    members = defaultdict(list)
+    for t, g in group.items():
+        members[g].append(t)
+    for alike in members.values():
+        own = lambda t: any(not pairs(line) & set().union(*(texts[o] for o in alike if o != t)) for line in t.split("\n"))
+        if 2 * sum(map(own, alike)) > len(alike):
+            group.update((t, t) for t in alike)
+    carriers = defaultdict(set)
+    for _, t, host in rows:
+        for line in t.split("\n"):
+            carriers[host, line].add(group[t])
+    frequent = {key for key, documents in carriers.items() if len(documents) > limit}
+    chars = lambda t, host, all_lines: sum(len(x) for x in set(t.split("\n")) if all_lines or (host, x) not in frequent)
+    return {d: 2 * chars(t, host, False) >= chars(t, host, True) for d, t, host in rows}
+
+
+def test_verdicts_equal_comparison_of_all_texts(spark):
+    draw = random.Random(5)
+    line = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    template, footer = [line(12) for _ in range(12)], line(15)
+    texts = [("a", "\n".join([*template, line(draw.randint(6, 20))])) for _ in range(30)]  # pages of a template
+    texts += [("b", "\n".join([*template, line(8)])) for _ in range(15)]  # too few on this host
+    texts += [("a", f"{line(draw.choice([5, 60]))}\n{footer}") for _ in range(40)]
+    article = [line(40) for _ in range(5)]
+    texts += [("a", "\n".join(article))] * 30
+    for _ in range(60):  # copies with some words changed
+        words = [x.split() for x in article]
+        for _ in range(3):
+            draw.choice(words)[draw.randrange(40)] = line(1)
+        texts.append(("a", "\n".join(map(" ".join, words))))
+    rows = [(i, t, host) for i, (host, t) in enumerate(texts)]
+    expected = _plain_verdicts(rows)
+    assert {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+    assert Counter(expected.values())[False] > 40
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame(_corpus(), SCHEMA).selectExpr("*", "1 AS _removed", "2 AS _key", "3 AS row", "4 AS removed_lines", "5 AS `a.b`")
+    kept = quality_rules.filter_documents(docs)
+    assert kept.columns == docs.columns and kept.count() == 71
