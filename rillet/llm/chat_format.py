@@ -53,29 +53,47 @@ def thread(turns: DataFrame) -> DataFrame:
     )
 
 
+def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Links up the trees over 1, 2, 4, ... messages, and the roots to be made where replies run in a circle.
+
+    ``links`` has tree_id, message_id and above. A jump over as many messages as
+    the largest tree has links can only exist if it ends in a circle, and its way
+    leads around the circle. The smallest message there becomes a root.
+    """
+    largest = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    jumps, levels, step = cut(links.withColumn("least", F.col("message_id"))), [], 1
+    while not jumps.isEmpty():
+        levels.append(jumps)
+        if step > largest:
+            inside = jumps.select("tree_id", F.col("above").alias("message_id")).distinct()
+            return levels, jumps.where("message_id = least").join(inside, ["tree_id", "message_id"], "left_semi").select("tree_id", "message_id")
+        near = jumps.select("tree_id", F.col("message_id").alias("below"), F.col("above").alias("message_id"), F.col("least").alias("passed"))
+        jumps = cut(near.join(jumps, ["tree_id", "message_id"]).select("tree_id", F.col("below").alias("message_id"), "above", F.least("passed", "least").alias("least")))
+        step *= 2
+    return levels, None
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """``(tree_id, leaf, message_id, up)``: the messages of every root-to-leaf path, ``up`` steps above the leaf.
 
-    A reply's id is larger than that of the message it answers; a message
-    whose parent is null, unknown or not smaller is a root.
+    A message whose parent is null, unknown or itself is a root. Where messages
+    answer each other in a circle, the one with the smallest id is a root.
     """
     ids = cut(messages.select("tree_id", "message_id", "parent_id").distinct())
     known = ids.select("tree_id", F.col("message_id").alias("parent_id")).distinct()
-    jumps = cut(
-        ids.where("parent_id < message_id").join(known, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("parent_id").alias("above"))
-    )
-    answered = jumps.select("tree_id", F.col("above").alias("message_id")).distinct()
+    links = ids.where("parent_id != message_id").join(known, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("parent_id").alias("above"))
+    levels, roots = _jumps(links)
+    if roots is not None:
+        links = cut(links.join(roots, ["tree_id", "message_id"], "left_anti"))
+        levels, _ = _jumps(links)
+    answered = links.select("tree_id", F.col("above").alias("message_id")).distinct()
     leaves = ids.select("tree_id", "message_id").distinct().join(answered, ["tree_id", "message_id"], "left_anti")
     paths = cut(leaves.select("tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("up")))
-    step = 1
-    while not jumps.isEmpty():
+    for level, jumps in enumerate(levels):
         further = paths.join(jumps, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf", F.col("above").alias("message_id"), (F.col("up") + step).alias("up")
+            "tree_id", "leaf", F.col("above").alias("message_id"), (F.col("up") + 2**level).alias("up")
         )
         paths = cut(paths.unionByName(further))
-        far = jumps.select("tree_id", F.col("message_id").alias("below"), F.col("above").alias("message_id"))
-        jumps = cut(far.join(jumps, ["tree_id", "message_id"]).select("tree_id", F.col("below").alias("message_id"), "above"))
-        step *= 2
     return paths
 
 

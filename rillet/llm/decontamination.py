@@ -146,10 +146,10 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with every passage shared with the benchmark cut out of the text; no row goes."""
-    # A column of the same name as the search result waits under another name.
-    named = docs.withColumnsRenamed({"found": "_found"})
-    searched = find_passages(named, benchmark)
-    return with_text(searched, without_spans(F.col("text"), F.col("found.spans"))).drop("found").withColumnsRenamed({"_found": "found"}).select(docs.columns)
+    # Other columns wait under plain names, which neither clash with the search result nor hold dots.
+    plain = [c if c in ("text", "n_chars") else f"c{i}" for i, c in enumerate(docs.columns)]
+    searched = find_passages(docs.toDF(*plain), benchmark)
+    return with_text(searched, without_spans(F.col("text"), F.col("found.spans"))).drop("found").toDF(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ def attempt_name(suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
 
 
-def one_task_each(rows: DataFrame, *order: str) -> DataFrame:
-    """Give every row of a small table of work items, unique in ``order``, a partition of its own."""
-    return rows.repartitionByRange(max(1, rows.count()), *[F.col(c) for c in order])
+#: Partitions for work items at most; beyond that a task takes several.
+MAX_PARTITIONS = 10_000
+
+
+def dealt_out(rows: DataFrame, *order: str) -> DataFrame:
+    """Give every row of a table of work items, unique in ``order``, a partition of its own, as far as MAX_PARTITIONS go."""
+    return rows.repartitionByRange(min(MAX_PARTITIONS, max(1, rows.count())), *[F.col(c) for c in order])

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import cut, text_key
+from rillet.llm.common import cut, packed, text_key
 from rillet.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -158,10 +158,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     rows = grouped.groupBy("cluster", "doc_id", "text_key").agg(F.count("*").alias("rows"))
     stay = rows.groupBy("cluster").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")).alias("first")
-    ).select(F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key"), F.col("first.rows").alias("_rows"))
-    kept = docs.join(cut(stay), docs["doc_id"].eqNullSafe(F.col("_doc")) & (text_key(docs["text"]) == F.col("_key")))
-    repeated = kept.where("_rows > 1").dropDuplicates(["_doc", "_key"])
-    return kept.where("_rows = 1").unionByName(repeated).select(docs.columns)
+    ).select("first.doc_id", "first.text_key", "first.rows").alias("s")
+    rows = packed(docs, doc_id=F.col("doc_id"), text_key=text_key(F.col("text"))).alias("r")
+    kept = rows.join(cut(stay).alias("s"), F.col("r.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("r.text_key") == F.col("s.text_key"))).select("row", "rows", "r.doc_id", "r.text_key")
+    repeated = kept.where("rows > 1").dropDuplicates(["doc_id", "text_key"])
+    return kept.where("rows = 1").unionByName(repeated).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

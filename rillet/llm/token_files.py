@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rillet.llm.bits import Bits
 from rillet.llm.chunks import ChunkEncoder
 from rillet.llm.common import cut, shared_dir
-from rillet.llm.files import attempt_name, one_task_each, open_storage
+from rillet.llm.files import attempt_name, dealt_out, open_storage
 
 MAGIC = b"RLTDAC01"
 #: A task starts a new file once it has so many tokens, which bounds its memory.
@@ -106,8 +106,9 @@ class TokenFile:
             start = end
 
 
-#: A full stop or comma between a letter and white space: always a token of its own.
-_STOP = re.compile(r"(?<=[^\W\d_])[.,](?=\s|$)")
+#: A full stop or comma between a letter and white space: always a token of its own. Not so after İ, whose
+#: lower case ends in a combining dot, which the stop joins.
+_STOP = re.compile(r"(?<=[^\W\d_İ])[.,](?=\s|$)")
 
 
 def split_words(text: str) -> list[str]:
@@ -191,7 +192,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return one_task_each(files.select("path", "start"), "path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return dealt_out(files.select("path", "start"), "path").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

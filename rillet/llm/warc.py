@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import cut, shared_dir
-from rillet.llm.files import attempt_name, one_task_each, open_storage
+from rillet.llm.files import attempt_name, dealt_out, open_storage
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
@@ -152,7 +152,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
     starts = archives.where("size > 0").select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     splits = cut(starts.select("path", "start", F.least(F.col("start") + split_bytes, "size").alias("end")))
-    return one_task_each(splits, "path", "start").mapInArrow(read, RECORD_COLUMNS)
+    return dealt_out(splits, "path", "start").mapInArrow(read, RECORD_COLUMNS)
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:

@@ -55,3 +55,14 @@ def test_plain_conversations(spark, odd_dir):
             expected[r.conv_id].append((r.role or "", r.text or ""))
     got = _read(chat.format_branches(chat.thread(turns)))
     assert {tree: [tuple(t) for t in r.read] for (tree, _), r in got.items()} == expected
+
+
+def test_replies_may_have_any_ids_and_run_in_circles(spark):
+    # Made-up trees: a chain with shuffled ids, and a circle of three with two more messages hanging on it.
+    ids = [40, 7, 93, 12, 5, 61, 30]
+    rows = [(1, m, p, "user", f"m{m}", 1.0) for p, m in zip([None, *ids], ids, strict=False)]
+    rows += [(2, m, p, "user", f"m{m}", 1.0) for m, p in ((3, 9), (9, 4), (4, 3), (8, 9), (1, 8))]
+    got = _read(chat.format_branches(spark.createDataFrame(rows, SCHEMA)))
+    assert {k: [t.text for t in r.read] for k, r in got.items()} == {
+        (1, 30): [f"m{m}" for m in ids], (2, 1): ["m3", "m4", "m9", "m8", "m1"],
+    }

@@ -68,3 +68,10 @@ def test_passages_are_cut_out_and_all_else_stays(spark):
     assert [(r.text, r.found) for r in sorted(out.collect())] == [("Before, ! After é", "x"), ("a  b ", "x"), (None, "x"), ("", "x"), ("clean text", "x"), ("", "x")]
     assert decontamination.remove_passages(docs.limit(0), benchmark).count() == 0
     assert decontamination.remove_passages(docs, benchmark.limit(0)).count() == 6
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string").selectExpr("*", "1 AS found", "2 AS _found", "3 AS `a.b`")
+    items = spark.createDataFrame([("i", "b")], "item_id string, text string")
+    cleaned = decontamination.remove_passages(docs, items)
+    assert cleaned.columns == docs.columns and (cleaned.first().found, cleaned.first()._found) == (1, 2)

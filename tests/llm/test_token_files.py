@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -47,3 +48,15 @@ def test_odd_texts_encode_like_the_whole_text_at_once():
     for text in ("", "Ends. Here, a.b 3.14, e.g.. x.)", "İSTANBUL ΣΑΣ. É, ß.", "it's. We'LL", "<|endoftext|> A <|ENDOFTEXT|>", "a\u0301. \u00a0B,\u2003c", "..., ., 漢字."):
         ids = np.frombuffer(encode(token_files.split_words(text)), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_random_texts_encode_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encode = token_files.encoder(file.read())
+    pieces = [*"İIıi.,.,  \n\tAéÉßΣς'’2²٣漢\u0301\u0307\u00a0_-", "BELEDİYESİ", "<|endoftext|>", "<|", "'LL", "Ǆ", "ﬁ"]
+    draw = random.Random(11)
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 12)))
+        assert np.frombuffer(encode(token_files.split_words(text)), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
