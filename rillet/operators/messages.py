@@ -10,7 +10,7 @@ when rows are narrow, with a hash distinct that combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import jsonmsg
@@ -66,7 +66,7 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         F.when(event_time.isNull(), F.lit(INVALID_TS)),
     )
     ride_id = jsonmsg.field(obj, "ride_id")
-    meter = jsonmsg.field(obj, "meter_increment")
+    number = lambda key: F.when(jsonmsg.is_json_number(jsonmsg.field(obj, key)), F.try_variant_get(obj, f"$.k.{key}", "double")).alias(key)
     return messages.select(
         "message_id",
         "publish_time",
@@ -75,12 +75,20 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
         F.try_variant_get(obj, "$.k.timestamp", "string").alias("timestamp"),
         F.try_variant_get(obj, "$.k.passenger_count", "bigint").alias("passenger_count"),
-        F.when(jsonmsg.is_json_number(meter), F.try_variant_get(obj, "$.k.meter_increment", "double")).alias("meter_increment"),
+        number("meter_increment"),
+        number("latitude"),
+        number("longitude"),
         error.alias("error"),
         F.col("value"),
     )
 
 
+def plain_status() -> Column:
+    """The ride status without surrounding spaces and in lower case (ASCII only)."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.trim("ride_status"), upper, upper.lower())
+
+
 def ingest_rides(messages: DataFrame, dedupe: bool = True) -> Routed:
     """Valid rides (``message_id, event_time, ride_id, ride_status, timestamp,
     passenger_count``, plus ``publish_time``) and dead letters (``message_id,

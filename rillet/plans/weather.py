@@ -26,6 +26,11 @@ from rillet.operators.filters import below_global_mean, filter_equals, project_f
 from rillet.sources.files import read_named, read_table
 from rillet.sources.tables import overwrite_table
 
+#: Marks a missing temperature in the readings.
+MISSING_TEMP = 9999.9
+#: Days before and after an anniversary that count as the same time of year.
+SEASON_DAYS = 7
+
 COLD_DAY_SCHEMA = StructType(
     [
         StructField("year", LongType()),
@@ -98,17 +103,57 @@ def run_cold_spells(spark: SparkSession, input_table: str, output_table: str) ->
     overwrite_table(cold_spells(read_table(spark, input_table)), output_table, COLD_SPELL_SCHEMA)
 
 
+def _season(day: Column) -> Column:
+    """The day of the year, as month * 100 + day of the month."""
+    return F.month(day) * 100 + F.dayofmonth(day)
+
+
+def unseasonable_days(table: DataFrame, min_departure: float = 15.0) -> DataFrame:
+    """Days on which a station was more than ``min_departure`` degrees off the median of that time of year.
+
+    That is the median of the station's temperatures on all days within a week
+    of an anniversary. All shuffles but the first carry different days only, so a
+    station's rows are bounded by the calendar, and it stays in one task.
+    """
+    known = table.select("station_number", _date().alias("day"), "mean_temp").where(
+        F.col("day").isNotNull() & ~F.isnan("mean_temp") & (F.col("mean_temp") != MISSING_TEMP)
+    )
+    daily = known.distinct().repartition("station_number").groupBy("station_number", "day").agg(F.avg("mean_temp").alias("temperature"))
+    around = F.transform(F.sequence(F.lit(-SEASON_DAYS), F.lit(SEASON_DAYS)), lambda days: F.date_add("day", days))
+    # Years without a 29 February keep its anniversary on the 28th.
+    stands_in = F.exists(around, lambda day: (_season(day) == 228) & (F.last_day(day) == day))
+    seasons = F.concat(F.transform(around, _season), F.when(stands_in, F.array(F.lit(229))).otherwise(F.array().cast("array<int>")))
+    normals = (
+        daily.select("station_number", "temperature", F.explode(seasons).alias("season"))
+        .groupBy("station_number", "season").agg(F.median("temperature").alias("normal"))
+    )
+    departure = F.col("temperature") - F.col("normal")
+    return (
+        daily.withColumn("season", _season(F.col("day"))).join(normals, ["station_number", "season"])
+        .select("station_number", "day", "temperature", "normal", departure.alias("departure"))
+        .where((F.abs("departure") > min_departure) & ~F.isnan("departure"))
+    )
+
+
+def run_unseasonable_days(spark: SparkSession, input_table: str, output_table: str, min_departure: float = 15.0) -> None:
+    """Read a readings table and overwrite ``output_table`` with its unseasonable days."""
+    overwrite_table(unseasonable_days(read_table(spark, input_table), min_departure), output_table)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Days of one month colder than the all-time mean.")
     parser.add_argument("--input", required=True, help="readings table (name or Parquet path)")
     parser.add_argument("--output", required=True, help="output table (name or path), overwritten")
     parser.add_argument("--month_filter", type=int, default=7, help="month to keep (1-12)")
     parser.add_argument("--spells_output", help="also overwrite this table with each station's cold spells")
+    parser.add_argument("--unseasonable_output", help="also overwrite this table with unusually warm or cold days")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("cold_days").getOrCreate()
     run_cold_days(spark, args.input, args.output, args.month_filter)
     if args.spells_output:
         run_cold_spells(spark, args.input, args.spells_output)
+    if args.unseasonable_output:
+        run_unseasonable_days(spark, args.input, args.unseasonable_output)
 
 
 def cold_days_job(spark: SparkSession, data_dir: str, month: int = 7) -> DataFrame:
