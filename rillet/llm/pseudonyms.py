@@ -5,8 +5,9 @@ addresses, e-mail addresses, dates and credentials are found and validated,
 and each is replaced by another value of its own format: digits stay digits, a
 card keeps a right check digit, a date stays a date. The replacement is a
 permutation chosen by a secret key. Equal values get equal pseudonyms in every
-document, so records stay linked, different values never collide, and nobody
-without the key can go back.
+document, so records stay linked, different values never collide (but for dates
+with slashes, of which some have the day first), and nobody without the key can
+go back.
 
 A value becomes a row of symbols, each with a number of possible values. Eight
 rounds shift one half of the symbols by amounts that a keyed SHA-256 digest of
@@ -15,6 +16,8 @@ the other half yields. All of it is built-in column functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ PATTERNS = {
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])\d{2}([./])\d{2}\1\d{4}(?![\d/])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?:(?<![\w+])\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .()-]{1,2}\d{2,8}){2,4}(?!\d)",
+    "phone": r"(?:(?<![\w+])\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .()-]{1,2}\d{2,8}){2,4}(?!\d)|(?<![\w+])\+[1-9]\d{9,14}(?!\d)",
     "card": r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -37,7 +40,10 @@ NEEDED = "[0-9@=:]|AKIA"
 #: Dates are permuted among FIRST_DAY and the DAYS[0] x DAYS[1] - 1 days after it (to 2194).
 FIRST_DAY = "1800-01-01"
 DAYS = (360, 400)
-DATE_FORMATS = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{2}/", "MM/dd/yyyy")]
+#: With slashes the month comes first, unless it can't be one.
+DATE_FORMATS = [
+    (r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^(?:1[3-9]|[2-9]\d)/", "dd/MM/yyyy"), (r"^\d{2}/", "MM/dd/yyyy"),
+]
 
 _SYMBOLS = "array<struct<first:int,value:int,size:int>>"
 
@@ -137,7 +143,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     top_level = F.length(F.substring_index(value, ".", -1))
     named = F.length(F.regexp_extract(value, r"""^(?:AKIA|\w+\s{0,2}[=:]\s{0,2}["']?)""", 0))
     in_america = F.length(F.regexp_replace(value, r"\D", "")).isin(10, 11) & ~value.rlike(r"^\+[2-9]")
-    abroad = F.when(in_america, 0).otherwise(F.length(F.regexp_extract(value, r"^\+\d+", 0)))
+    # Without spaces nothing tells where the country code ends; it has three digits at most.
+    abroad = F.when(in_america, 0).when(value.rlike(r"^\+\d+$"), 4).otherwise(F.length(F.regexp_extract(value, r"^\+\d+", 0)))
     area, group, serial = (F.split(value, "-")[i] for i in range(3))
     social = ~area.isin("000", "666") & (area < "900") & (group != "00") & (serial != "0000")
     return F.coalesce(
@@ -177,8 +184,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret in the session setting ``rillet.pseudonyms.key``; set it wherever pseudonyms must stay secret."""
-    return spark.conf.get("rillet.pseudonyms.key", "no secret set")
+    """The secret in the session setting ``rillet.pseudonyms.key``.
+
+    A session without one gets a random secret, which links equal values until
+    the session ends. Set it to link them for longer.
+    """
+    key = spark.conf.get("rillet.pseudonyms.key", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("rillet.pseudonyms.key", key)
+    return key
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
