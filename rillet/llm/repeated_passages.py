@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import WORD, cut, packed, unpacked
@@ -73,7 +73,7 @@ def _surviving(words: np.ndarray, length: int, window: int, repeated: np.ndarray
 
 
 def _shorter_windows(texts: DataFrame, length: int, before: int, window: int) -> DataFrame:
-    """``(a, b, doc_id, hashes)``: the different representatives of a text's surviving windows."""
+    """``(a, b, doc_id, hashes)``: the different representatives of each text's surviving windows."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,31 +108,43 @@ def _whole_windows(texts: DataFrame, before: int, window: int) -> DataFrame:
     return texts.select("a", "b", "doc_id", "text", "repeated").mapInArrow(found, f"a bigint, doc_id {kind}, start int, left bigint, right bigint")
 
 
+def _parity(key: str) -> Column:
+    """A column to group by beside ``key``.
+
+    The result is then shuffled again for a join by the key, so that Spark can split the
+    rows of a frequent key over several tasks, which it can't beside an aggregate.
+    """
+    return (F.col(key) % 2).alias("odd")
+
+
 def _first_holders(rows: DataFrame, *keys: str) -> DataFrame:
     """The smallest doc_id per key, for keys that a document with a larger doc_id, or with none, also has."""
-    # Grouping by one column more leaves the result to be shuffled again for a join by the keys. Spark
-    # can then split the rows of a frequent key over several tasks, which it can't beside an aggregate.
-    ids = rows.groupBy(*keys, (F.col(keys[0]) % 2).alias("odd")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
+    ids = rows.groupBy(*keys, _parity(keys[0])).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
     return ids.where("first < last OR (first IS NOT NULL AND unnamed > 0)").select(*keys, "first")
 
 
-def _repeated(found: DataFrame) -> DataFrame:
-    """``(a, b, repeated)``: the hashes of each text that another document has too."""
-    rows = found.select("a", "b", "doc_id", F.explode("hashes").alias("hash"))
-    return rows.join(_first_holders(rows, "hash").select("hash"), "hash").groupBy("a", "b").agg(F.collect_list("hash").alias("repeated"))
+def _repeated(found: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(a, b, owner, repeated)``: the hashes of each text that another text has too.
+
+    These rows are the most that is shuffled, so they carry half of a text's key. Should
+    two texts share it, each also gets the other's hashes, which can't add a passage.
+    """
+    rows = found.select("a", F.explode("hashes").alias("hash"))
+    common = rows.groupBy("hash", _parity("hash")).count().where("count > 1").select("hash")
+    return owners.join(rows.join(common, "hash").groupBy("a").agg(F.collect_list("hash").alias("repeated")), "a")
 
 
 def _later_windows(texts: DataFrame, owners: DataFrame, window: int, shortest: int) -> DataFrame:
     """``(a, b, starts)``: where, in the first document with a text, windows start that an earlier document has."""
-    first_of_each = lambda rows: rows.join(owners, ["a", "b"]).where(F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
+    first_of_each = lambda rows, known: rows.join(known, ["a", "b"]).where(F.col("doc_id").eqNullSafe(F.col("owner")))
     length = min(shortest, window)
     every = texts.withColumn("repeated", F.lit(None).cast("array<bigint>"))
-    candidates = cut(_repeated(first_of_each(_shorter_windows(every, length, length, window))))
+    candidates = cut(_repeated(first_of_each(_shorter_windows(every, length, length, window), owners), owners))
     while 2 * length < window and not candidates.isEmpty():
-        survivors = first_of_each(texts.join(candidates, ["a", "b"]))
-        candidates = cut(_repeated(_shorter_windows(survivors, 2 * length, length, window)))
+        survivors = first_of_each(texts, candidates)
+        candidates = cut(_repeated(_shorter_windows(survivors, 2 * length, length, window), owners))
         length *= 2
-    whole = _whole_windows(first_of_each(texts.join(candidates, ["a", "b"])), length, window)
+    whole = _whole_windows(first_of_each(texts, candidates), length, window)
     later = whole.join(_first_holders(whole, "left", "right"), ["left", "right"]).where("doc_id IS NULL OR first < doc_id")
     starts = later.groupBy("a", F.col("doc_id").alias("owner")).agg(F.collect_list("start").alias("starts"))
     joined = owners.alias("o").join(starts.alias("s"), (F.col("o.a") == F.col("s.a")) & F.col("o.owner").eqNullSafe(F.col("s.owner")), "left")
