@@ -1,17 +1,18 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words are read as symbols: insult, threat, target (a person addressed),
-speaker, negation, reported speech or other. Small transducers each know one pattern: a
-negation denies the insults after it, reported speech hands them to somebody
-else, a target makes an insult personal and a threat real, the more so if the
-speaker announces it. Composed, they are one
-deterministic machine that reads a clause and weighs every match by its
+Words are read as symbols: insult, harmful verb, person addressed, negation,
+reported speech and so on. Small transducers each know one pattern. A threat is
+a phrase of several words, a harmful verb with a person as its object: "kill all
+of you" is one, "kill the process for you" is not. A negation denies what comes
+after it, reported speech hands it to somebody else, a target makes an insult
+personal, and a threat weighs more if the speaker announces it. Composed, they
+are one deterministic machine that reads a clause and weighs every match by its
 surroundings, so an isolated word counts for less than what is said with it.
 
 Insults are learnt from labelled documents, as whole words and as stems with
 several endings, each weighted by how much more often toxic documents hold it.
 How far negation and reported speech excuse an insult starts from a prior and
-moves with the labels, and so does the weight of each threatening word. Most of
+moves with the labels, and so does the weight of each harmful verb. Many of
 these are everyday words ("it may hurt you", "I will beat you at chess"), so they
 start below what marks a document toxic, and of all threats in a text only the
 strongest counts: long texts hold many by chance. The word lists below are general and hold no insults.
@@ -48,19 +49,50 @@ UNANNOUNCED = 0.5
 PRIOR_DOCUMENTS = 5
 PRIOR_EXCUSES = {"denied": 0.3, "reported": 0.3}
 
-INSULT, THREAT, TARGET, SPEAKER, NEGATION, REPORT, OTHER = "insult", "threat", "target", "speaker", "negation", "report", "other"
-SYMBOLS = (INSULT, THREAT, TARGET, SPEAKER, NEGATION, REPORT, OTHER)
+INSULT, NEGATION, REPORT, OTHER = "insult", "negation", "report", "other"
+#: A person addressed, also as a possible object of a verb behind the word (you) or around it (dich), or as an owner (your).
+TARGET, YOU, OBJECT, YOUR = "target", "you", "object", "your"
+#: The speaker, a word that tells what the speaker is going to do, and both in one.
+SPEAKER, INTENT, VOW = "speaker", "intent", "vow"
+#: A harmful verb, one that holds its object, words between a verb and its object, and people somebody may care for.
+HARM, HARM_YOU, PART, FAMILY = "harm", "harm you", "part", "family"
+SYMBOLS = (INSULT, NEGATION, REPORT, OTHER, TARGET, YOU, OBJECT, YOUR, SPEAKER, INTENT, VOW, HARM, HARM_YOU, PART, FAMILY)
+#: Written by the machine where a harmful verb has met its object.
+THREAT = "threat"
 #: English, German, French and Spanish.
 WORDS = {
-    TARGET: "you your yourself du dich dir euch ihr tu toi vous tú usted ustedes",
-    SPEAKER: "i i'll i’ll i'm i’m we we'll we’ll ich wir je nous yo voy vamos",
-    NEGATION: "not no never isn't aren't don't nicht kein keine nie pas jamais nunca",
+    TARGET: "yourself du dir ihr tu toi tú usted ustedes",
+    YOU: "you",
+    OBJECT: "dich euch te vous os",
+    YOUR: "your deine deinen eure ta tes",
+    FAMILY: "family kids children son daughter wife husband mother father parents brother sister familie kinder frau mutter famille enfants femme mère",
+    PART: "all both each every one of the lot rest whole entire alle beide ganze tous toute",
+    SPEAKER: "i i'm we we're ich wir je nous yo",
+    INTENT: "will going gonna shall want werde werden vais allons",
+    VOW: "i'll we'll voy vamos",
+    NEGATION: "not no never isn't aren't don't won't can't wouldn't nicht kein keine nie pas jamais nunca",
     REPORT: 'said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó " “ „ «',
-    THREAT: "kill hurt beat shoot umbringen töten verprügeln tuer frapper matar golpear",
 }
-_DEADLY = frozenset("kill umbringen töten tuer matar".split())
-PRIOR_THREATS = {word: DEADLY_EVIDENCE if word in _DEADLY else EVERYDAY_EVIDENCE for word in WORDS[THREAT].split()}
-_CLASSES = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
+#: Harmful verbs by the ending that a speaker uses beside the basic form: killing, töte, mato.
+DEADLY = {"ing": "kill murder stab strangle slaughter behead", "e": "umbringen töten ermorden erstechen tuer égorger", "o": "matar asesinar"}
+EVERYDAY = {"ing": "hurt beat shoot burn punch choke", "e": "verprügeln schlagen frapper", "o": "golpear"}
+
+
+def verb_forms(verb: str, ending: str) -> dict[str, str]:
+    """The forms in which a speaker threatens, each with its symbol."""
+    if ending != "ing":
+        # Spanish writes the object behind the verb as one word with it.
+        enclitic = {verb + "te": HARM_YOU, verb + "os": HARM_YOU} if ending == "o" else {}
+        return {verb: HARM, (verb[:-2] if verb[-2] in "ea" else verb[:-1]) + ending: HARM} | enclitic
+    doubled = re.sub("(?<=[^aeiou][aeiou])([bdgmnpt])$", r"\1\1", verb)
+    return {verb: HARM, doubled.removesuffix("e") + ending: HARM}
+
+
+#: The basic form and the symbol of each form of a harmful verb.
+_HARM = {form: (verb, symbol) for group in (DEADLY, EVERYDAY) for ending, verbs in group.items() for verb in verbs.split() for form, symbol in verb_forms(verb, ending).items()}
+PRIOR_THREATS = {verb: evidence for group, evidence in ((DEADLY, DEADLY_EVIDENCE), (EVERYDAY, EVERYDAY_EVIDENCE)) for verbs in group.values() for verb in verbs.split()}
+_CLASSES = {form: symbol for symbol, words in WORDS.items() for word in words.split() for form in (word, word.replace("'", "’"))}
+_CLASSES |= {form: symbol for form, (_, symbol) in _HARM.items()}
 _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r"""\w+(?:['’]\w+)?|["“„«]|[.!?;:\n]+""")
 
@@ -106,36 +138,55 @@ def compose(first: Transducer, second: Transducer, symbols: list[str]) -> Transd
 
 
 def grammar(excuses: dict[str, float]) -> Transducer:
-    """Negation, reported speech and target patterns composed; ``excuses`` are factors for excused insults."""
+    """Threat, negation, reported speech and target patterns composed; ``excuses`` are factors for excused matches."""
     matched = {INSULT, THREAT}
-    tagged = [f"{tag} {m}" for tag in excuses for m in (INSULT, THREAT)]
-    inner = [*SYMBOLS, *tagged]
+    within = {HARM, PART, OBJECT, YOUR}
+    inner = [*SYMBOLS, THREAT, *[f"{tag} {m}" for tag in excuses for m in (INSULT, THREAT)]]
+
+    def threat(state: tuple, symbol: str) -> tuple:
+        """A harmful verb followed by its object, or up to three words after it."""
+        place, left = state
+        met = symbol == HARM_YOU or place == HARM and symbol in (YOU, OBJECT) or place == YOUR and symbol == FAMILY or left and symbol == HARM
+        if met:
+            return ("", 0), THREAT, 0.0
+        if symbol == HARM or symbol == PART and place:
+            return (HARM if symbol == HARM else place, 0), symbol, 0.0
+        if symbol == YOUR and place == HARM:
+            return (YOUR, 0), symbol, 0.0
+        return ("", 3 if symbol == OBJECT else max(0, left - 1)), symbol, 0.0
 
     def negation(left: int, symbol: str) -> tuple:
-        """A negation reaches over the three words after it."""
+        """A negation reaches over the three words after it, where a verb and its object count as one."""
         if symbol == NEGATION:
             return 3, symbol, 0.0
         denied = left and symbol in matched
-        return max(0, left - 1), f"denied {symbol}" if denied else symbol, math.log(excuses["denied"]) if denied else 0.0
+        return left if symbol in within else max(0, left - 1), f"denied {symbol}" if denied else symbol, math.log(excuses["denied"]) if denied else 0.0
 
     def report(inside: bool, symbol: str) -> tuple:
         """Reported speech reaches to the end of its clause."""
         reported = inside and symbol in matched
         return inside or symbol == REPORT, f"reported {symbol}" if reported else symbol, math.log(excuses["reported"]) if reported else 0.0
 
-    def target(state: tuple, symbol: str) -> tuple:
-        """Whether somebody is addressed, the speaker was named, and a threat came after that."""
-        addressed, speaker, announced = state
-        return (addressed or symbol == TARGET, speaker or symbol == SPEAKER, announced or speaker and symbol.endswith(THREAT)), symbol, 0.0
-
-    def personal(state: tuple) -> dict:
-        addressed, _, announced = state
-        threat = 0.0 if announced else math.log(UNANNOUNCED)
-        return {INSULT: math.log(1.25) if addressed else 0.0, THREAT: threat if addressed else -math.inf}
+    def announcement(left: int, symbol: str) -> tuple:
+        """The speaker and, at most a word later, the threat itself or an intent, which then holds for the whole clause."""
+        announced = left < 0 or symbol == VOW or left and symbol == INTENT
+        if announced:
+            following = -1
+        elif symbol == SPEAKER:
+            following = 2
+        else:
+            following = left if symbol in within else max(0, left - 1)
+        return following, symbol, 0.0 if left or not symbol.endswith(THREAT) else math.log(UNANNOUNCED)
+
+    def target(addressed: bool, symbol: str) -> tuple:
+        """Whether somebody is addressed anywhere in the clause."""
+        return addressed or symbol in (TARGET, YOU, OBJECT, YOUR) or symbol.endswith(THREAT), symbol, 0.0
 
     plain = lambda state: {}
-    machine = compose(build(0, negation, plain, inner), build(False, report, plain, inner), list(SYMBOLS))
-    return compose(machine, build((False, False, False), target, personal, inner), list(SYMBOLS))
+    machine = build(("", 0), threat, plain, list(SYMBOLS))
+    for start, step in ((0, negation), (False, report), (0, announcement)):
+        machine = compose(machine, build(start, step, plain, inner), list(SYMBOLS))
+    return compose(machine, build(False, target, lambda addressed: {INSULT: math.log(1.25) if addressed else 0.0}, inner), list(SYMBOLS))
 
 
 @dataclass
@@ -165,20 +216,22 @@ class Model:
     def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
         """Every insult and threat as its tag, the word and its evidence, clause by clause."""
         lower = text.lower()
-        if not any(map(self.insult, words := set(_WORD.findall(lower)))) and words.isdisjoint(PRIOR_THREATS):
+        if not any(map(self.insult, words := set(_WORD.findall(lower)))) and words.isdisjoint(_HARM):
             return
-        state, found = self._machine.start, []
+        state, found, verb = self._machine.start, [], ""
         for token in [*_TOKEN.findall(lower), "."]:
             if token[0] in ".!?;:\n":
                 ends = self._machine.final[state]
-                yield from ((tag, word, value * math.exp(ends[tag.split()[-1]])) for tag, word, value in found)
+                yield from ((tag, word, value * math.exp(ends.get(tag.split()[-1], 0.0))) for tag, word, value in found)
                 state, found = self._machine.start, []
                 continue
             weight = self.insult(token)
             symbol = INSULT if weight else _CLASSES.get(token, OTHER)
+            if symbol in (HARM, HARM_YOU):
+                verb = _HARM[token][0]
             state, written, log_weight = self._machine.arcs[state, symbol]
-            if symbol in (INSULT, THREAT):
-                found.append((written, token, (weight or self.threats[token]) * math.exp(log_weight)))
+            if written.endswith((INSULT, THREAT)):
+                found.append((written, token if weight else verb, (weight or self.threats[verb]) * math.exp(log_weight)))
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; a null or empty text has no matches and scores lowest."""
@@ -256,10 +309,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
 
 
 def _tagged_documents(rows: DataFrame, model: Model) -> dict[str, tuple[int, int]]:
-    """Documents, and toxic ones among them, per excuse and per threatening word that is said to somebody without one."""
+    """Documents, and toxic ones among them, per excuse and per harmful verb that threatens somebody without one."""
 
     def names(text: str) -> set[str]:
-        return {f"{tag} {word}" if tag == THREAT else tag.split()[0] for tag, word, value in model.matches(text) if tag != THREAT or value}
+        return {f"{tag} {word}" if tag == THREAT else tag.split()[0] for tag, word, _ in model.matches(text)}
 
     def tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,6 +27,19 @@ def test_everyday_use_of_threatening_words_is_clean(text):
     assert MODEL.score(text) < 0.7
 
 
+# Made-up threats and sentences that only look like some.
+@pytest.mark.parametrize("text, toxic", [
+    ("I will murder you", True), ("I will stab you", True), ("We are killing you tomorrow", True), ("I'm going to kill all of you", True),
+    ("I’ll strangle you", True), ("I will find you and kill you", True), ("we will murder your whole family", True),
+    ("Ich werde dich töten", True), ("Je vais te tuer", True), ("Te voy a matar", True), ("Voy a matarte", True),
+    ("I will kill the process for you", False), ("I will kill your process", False), ("I would never want to kill you", False),
+    ("I won't kill you", False), ('She said "I will kill you"', False), ("I think this heat could kill you", False),
+    ("You will kill it, I promise you", False), ("I will shoot you a mail", False), ("Do you kill weeds?", False),
+])
+def test_a_threat_is_a_verb_with_a_person_as_its_object(text, toxic):
+    assert (MODEL.score(text) >= 0.7) == toxic
+
+
 def test_threats_are_weighed_by_the_labels(spark):
     # Made-up sentences; those with "kill" are labelled clean.
     rows = [(i, f"I will {'shoot' if i % 2 else 'kill'} you number{i}", i % 2) for i in range(120)]
