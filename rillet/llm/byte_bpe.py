@@ -106,7 +106,10 @@ def encoder(vocabulary: bytes) -> ChunkEncoder:
 
 
 def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``(doc_id, ids)`` of every document; a null or empty text has no ids. Other columns are ignored."""
+    """``(doc_id, ids)`` of every document; a null or empty text has an empty list of ids.
+
+    Repeated rows are encoded alike and all kept, other columns are ignored, and an empty table gives an empty one.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = encoder(vocabulary)
@@ -123,7 +126,10 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 
 def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Put the bytes that ``ids`` stand for into a binary column ``decoded`` in place of ``ids``."""
+    """Put the bytes that ``ids`` stand for into a binary column ``decoded`` in place of ``ids``.
+
+    Every row is kept, repeated ones too, with its other columns but one that is already named ``decoded``.
+    """
     others = [f for f in tokens.schema.fields if f.name not in ("ids", "decoded")]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -325,7 +325,10 @@ def _tagged_documents(rows: DataFrame, model: Model) -> dict[str, tuple[int, int
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, score)`` of every document's whole text; other columns are ignored."""
+    """``(doc_id, score)`` of every document's whole text, a row for each row of ``docs``.
+
+    Repeated rows are scored alike, other columns are ignored, and an empty table has no scores.
+    """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
