@@ -20,8 +20,13 @@ def _u(seed: int, salt: str) -> Column:
     return F.pmod(h, F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def _between(seed: int, salt: str, lo: int, hi: int) -> Column:
-    return (F.floor(_u(seed, salt) * (hi - lo + 1)) + lo).cast("bigint")
+def _between(seed: int, salt: str, lo: int, hi: int, step: int = 1) -> Column:
+    """``lo``, ``lo + step`` and so on, up to ``hi``."""
+    return (F.floor(_u(seed, salt) * ((hi - lo) // step + 1)) * step + lo).cast("bigint")
+
+
+def _uniform(seed: int, salt: str, lo: float, hi: float) -> Column:
+    return F.lit(lo) + _u(seed, salt) * F.lit(hi - lo)
 
 
 def _uuid(seed: int, salt: str) -> Column:
@@ -57,13 +62,13 @@ def generate_rides(
     status = F.element_at(F.array(*[F.lit(s) for s in RIDE_STATUSES]), _between(seed, "status", 1, 4).cast("int"))
     payload = F.struct(
         _uuid(seed, "ride").alias("ride_id"),
-        (_between(seed, "point", 0, 299) * 3 + 100).alias("point_idx"),
+        _between(seed, "point", 100, 999, step=3).alias("point_idx"),
         _u(seed, "meter").alias("meter_increment"),
         _between(seed, "passengers", 1, 90).alias("passenger_count"),
         status.alias("ride_status"),
         _between(seed, "reading", 1, 199).alias("meter_reading"),
         F.lit(timestamp).alias("timestamp"),
-        (F.lit(40.699) + _u(seed, "lat") * F.lit(0.021)).alias("latitude"),
-        (F.lit(-74.747) + _u(seed, "lon") * F.lit(0.778)).alias("longitude"),
+        _uniform(seed, "lat", 40.699, 40.720).alias("latitude"),
+        _uniform(seed, "lon", -74.747, -73.969).alias("longitude"),
     )
     return spark.range(0, rows_per_file * files, numPartitions=files).select(F.to_json(payload).alias("value"))

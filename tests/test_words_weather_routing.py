@@ -46,9 +46,9 @@ def test_word_counts_match_python(spark, odd_dir):
 
 
 def test_tuple_lines(spark):
-    df = spark.createDataFrame([("data", 8), ("It's", 1)], "word string, count long")
+    df = spark.createDataFrame([("harbour", 3), ("It's", 1)], "word string, count long")
     got = [r[0] for r in df.select(text.python_tuple_line(F.col("word"), F.col("count"))).collect()]
-    assert got == [str(("data", 8)), str(("It's", 1))]
+    assert got == [str(("harbour", 3)), str(("It's", 1))]
 
 
 def test_cold_days_compare_with_the_mean_of_every_month(spark):
