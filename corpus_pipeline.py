@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``<data_dir>/documents.parquet``; the result is read from the last one's files."""
+    """All stages over ``<data_dir>/documents.parquet``; the result is read from the last one's files.
+
+    Of repeated rows the near-duplicate stage keeps one, null texts end up without token ids, and an empty table
+    passes through all stages.
+    """
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
