@@ -108,7 +108,7 @@ class TokenFile:
 
 #: A full stop or comma between a letter and white space: always a token of its own. Not so after İ, whose
 #: lower case ends in a combining dot, which the stop joins.
-_STOP = re.compile(r"(?<=[^\W\d_İ])[.,](?=\s|$)")
+_STOP = re.compile(r"[.,](?<=[^\W\d_İ].)(?=\s|$)")
 
 
 def split_words(text: str) -> list[str]:
