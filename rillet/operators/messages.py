@@ -67,9 +67,7 @@ def tag_rides(messages: DataFrame) -> DataFrame:
     )
     ride_id = jsonmsg.field(obj, "ride_id")
     number = lambda key: F.when(jsonmsg.is_json_number(jsonmsg.field(obj, key)), F.try_variant_get(obj, f"$.k.{key}", "double")).alias(key)
-    return messages.select(
-        "message_id",
-        "publish_time",
+    fields = [
         event_time.alias("event_time"),
         F.when(jsonmsg.is_json_string(ride_id), ride_id.cast("string")).alias("ride_id"),
         F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
@@ -79,8 +77,8 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         number("latitude"),
         number("longitude"),
         error.alias("error"),
-        F.col("value"),
-    )
+    ]
+    return jsonmsg.with_fields(messages, ["message_id", "publish_time", "value"], fields)
 
 
 def plain_status() -> Column:
@@ -112,13 +110,12 @@ def ride_payload_checks(messages: DataFrame) -> DataFrame:
     """Rides whose payload passes the JSON and key checks, ignoring the ts attribute."""
     messages = jsonmsg.with_object(messages)
     obj = F.col("_obj")
-    return messages.where(jsonmsg.first_failure(obj, RIDE_KEYS).isNull()).select(
-        "message_id",
-        "publish_time",
+    fields = [
         F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
         F.try_variant_get(obj, "$.k.timestamp", "string").alias("timestamp"),
         F.try_variant_get(obj, "$.k.passenger_count", "bigint").alias("passenger_count"),
-    )
+    ]
+    return jsonmsg.with_fields(messages.where(jsonmsg.first_failure(obj, RIDE_KEYS).isNull()), ["message_id", "publish_time"], fields)
 
 
 def ride_event_times(messages: DataFrame) -> DataFrame:
@@ -148,15 +145,13 @@ def tag_scores(messages: DataFrame) -> DataFrame:
         jsonmsg.first_failure(obj, SCORE_KEYS),
         F.when(~F.coalesce(in_range, F.lit(False)), F.lit("invalid value for 'timestamp'")),
     )
-    return messages.select(
-        "message_id",
-        "publish_time",
+    fields = [
         F.try_variant_get(obj, "$.k.player", "string").alias("player"),
         F.try_variant_get(obj, "$.k.score", "bigint").alias("score"),
         F.when(in_range, F.timestamp_seconds(seconds)).alias("event_time"),
         error.alias("error"),
-        F.col("value"),
-    )
+    ]
+    return jsonmsg.with_fields(messages, ["message_id", "publish_time", "value"], fields)
 
 
 def ingest_scores(messages: DataFrame, dedupe: bool = True) -> Routed:

@@ -9,7 +9,7 @@ import pytest
 
 import pyrules
 from rillet.operators import messages
-from rillet.plans import rides, scores
+from rillet.plans import rides, scores, taxis
 
 MESSAGE_SCHEMA = "message_id long, publish_time timestamp, attributes map<string,string>, value binary"
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -160,3 +160,16 @@ def test_topic_helpers(spark, tmp_path):
     tagged = back.withColumn("tag", F.when(F.col("message_id") == 1, "a").otherwise("b"))
     parts = split_by_tag(tagged, "tag", "a", "b")
     assert [parts[t].count() for t in ("a", "b")] == [1, 1]
+
+
+@pytest.mark.parametrize("report", [taxis.impossible_ride_messages])
+def test_parsed_rides_are_not_taken_for_a_small_table(spark, data_root, report, capsys):
+    table = data_root / "sf0.01" / "ride_messages.parquet"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(table.stat().st_size // 20))
+    try:
+        report(spark, str(table.parent)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
