@@ -87,10 +87,11 @@ def nearest_free(places: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFra
     everywhere. So pairs are only compared where taxis are few.
     """
     idle = idle_seconds * MICROS
+    places = places.select("message_id", "event_time", "status", "latitude", "longitude")
     span = floor_div(F.unix_micros("event_time"), idle)
     # A taxi is of use to pickups in its own stretch of time and in the next.
-    taxis = cut(places.where(F.col("status").isin("dropoff", "finished")).withColumn("span", F.explode(F.array(span, span + 1))))
-    waiting = cut(places.where("status = 'pickup'").withColumn("span", span))
+    taxis = cut(places.where(F.col("status").isin("dropoff", "finished")).withColumn("span", F.explode(F.array(span, span + 1))).drop("status"))
+    waiting = cut(places.where("status = 'pickup'").withColumn("span", span).drop("status"))
     found = []
     for edge in CELLS:
         offsets = F.array(*[F.struct(*[F.lit(o).alias(n) for n, o in zip("xyz", offset, strict=True)]) for offset in product((-1, 0, 1), repeat=3)])
@@ -98,7 +99,8 @@ def nearest_free(places: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFra
         around = waiting.withColumn("o", F.explode(offsets)).withColumns({n: c + F.col(f"o.{n}") for n, c in cells.items()})
         p, t = around.alias("p"), taxis.withColumns(cells).alias("t")
         passed = F.unix_micros("p.event_time") - F.unix_micros("t.event_time")
-        near = p.join(t, [F.col(f"p.{k}") == F.col(f"t.{k}") for k in ("span", "x", "y", "z")]).where(passed.between(0, idle))
+        # Spark doesn't count the 27 copies of each pickup, and would broadcast them.
+        near = p.join(t.hint("merge"), [F.col(f"p.{k}") == F.col(f"t.{k}") for k in ("span", "x", "y", "z")]).where(passed.between(0, idle))
         best = F.min(F.struct(_haversine("p", "t").alias("h"), passed.alias("passed"), F.col("t.message_id").alias("taxi")))
         nearest = near.groupBy(F.col("p.message_id").alias("message_id")).agg(best.alias("best"))
         # A little less than the edge, for rounding.

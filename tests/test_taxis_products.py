@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.plans import products, rides, store_sales, taxis, trips
+from rillet.sources.scratch import cut
 
 TABLES = ["odd", "sf0.001"]
 ORDER = ["pickup", "enroute", "dropoff", "finished"]
@@ -81,6 +82,18 @@ def test_nearest_free_taxi_equals_comparison_of_all_pairs(spark):
         assert got[message_id].distance_m == (None if taxi is None else pytest.approx(distance, abs=0.001))
 
 
+def test_search_for_taxis_never_broadcasts_the_neighbouring_cells(spark, monkeypatch, capsys, tmp_path):
+    plans = []
+    monkeypatch.setattr(taxis, "cut", lambda frame: (frame.explain(), plans.append(capsys.readouterr().out), cut(frame))[-1])
+    at = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(i, at + timedelta(seconds=i), "pickup" if i % 2 else "dropoff", 40.7, -74.0) for i in range(20)]
+    schema = "message_id bigint, event_time timestamp, status string, latitude double, longitude double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/places")
+    assert taxis.nearest_free(spark.read.parquet(f"{tmp_path}/places")).count() == 10
+    searches = [p for p in plans if "[span" in p and "Inner" in p]
+    assert searches and all("SortMergeJoin [span" in p and "BroadcastHashJoin [span" not in p for p in searches)
+
+
 def test_nearest_free_taxi_runs_over_the_table(spark, odd_dir):
     pickups = rides.valid_rides(spark, odd_dir).where("lower(trim(ride_status)) = 'pickup'").count()
     got = taxis.nearest_free_taxi(spark, odd_dir)
