@@ -162,7 +162,7 @@ def test_topic_helpers(spark, tmp_path):
     assert [parts[t].count() for t in ("a", "b")] == [1, 1]
 
 
-@pytest.mark.parametrize("report", [taxis.impossible_ride_messages])
+@pytest.mark.parametrize("report", [taxis.impossible_ride_messages, rides.ride_late_drop_summary])
 def test_parsed_rides_are_not_taken_for_a_small_table(spark, data_root, report, capsys):
     table = data_root / "sf0.01" / "ride_messages.parquet"
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
