@@ -93,6 +93,16 @@ def earlier_maximum(batched: DataFrame, value: Column) -> DataFrame:
     )
 
 
+def join_minutes(batched: DataFrame, minutes: DataFrame) -> DataFrame:
+    """``batched`` rows, each with the columns of its minute in ``minutes``.
+
+    The join is by sorting. Left to choose, Spark may take the rows for a small
+    table, since it judges them by the size of compressed files, and gather them
+    all in the driver to broadcast them.
+    """
+    return batched.join(minutes.hint("merge"), "_batch")
+
+
 def replay_late_drop(
     rows: DataFrame,
     time: str,
@@ -113,7 +123,7 @@ def replay_late_drop(
         "_batch", (F.col("_prior") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_watermark")
     )
     counted = (
-        explode_windows(batched.join(marks, "_batch"), time, size_seconds, slide_seconds)
+        explode_windows(join_minutes(batched, marks), time, size_seconds, slide_seconds)
         .where(F.col("_watermark").isNull() | (F.col("window_end") > F.col("_watermark")))
     )
     return counted.groupBy("window_start", "window_end", *keys).agg(
@@ -151,7 +161,7 @@ def late_share(
     )
     prior = earlier_maximum(batched, F.col("_t"))
     delays = F.explode(F.array(*[F.lit(int(d)) for d in delays_seconds])).alias("delay_seconds")
-    expanded = batched.join(prior, "_batch").select(*keys, "_first_end", "_last_end", "_prior", delays)
+    expanded = join_minutes(batched, prior).select(*keys, "_first_end", "_last_end", "_prior", delays)
     watermark = F.col("_prior") - F.col("delay_seconds") * F.lit(MICROS)
     return expanded.groupBy(*keys, "delay_seconds").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -197,7 +207,7 @@ def open_groups(
     marks = earlier_maximum(batched, F.unix_micros(time)).select(
         "_batch", (F.col("_prior") - delay).alias("_before"), (F.greatest("_prior", "_max") - delay).alias("_after")
     )
-    timed = batched.where(F.col(time).isNotNull()).join(marks.select("_batch", "_before"), "_batch")
+    timed = join_minutes(batched.where(F.col(time).isNotNull()), marks.select("_batch", "_before"))
     groups = (
         explode_windows(timed, time, size_seconds, slide_seconds)
         .withColumn("_end", F.unix_micros("window_end"))

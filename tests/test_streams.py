@@ -4,6 +4,7 @@ import json
 import uuid
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 import pyrules
@@ -13,7 +14,7 @@ from rillet.sources.messages import MESSAGE_SCHEMA, kafka_to_messages, messages_
 from rillet.streaming import rides as ride_stream
 from rillet.streaming import scores as score_stream
 from rillet.streaming import transactions as txn_stream
-from rillet.streaming.watermark import replay_late_drop, watermarked_windows
+from rillet.streaming.watermark import late_share, open_groups, replay_late_drop, watermarked_windows
 
 
 def _root(tmp_path):
@@ -220,6 +221,20 @@ def test_late_drop_replay_matches_rule_across_hours(spark):
         assert got == _simulate_late_drop(rows, 30, 20, delay)
 
 
+@pytest.mark.parametrize("replay", [
+    lambda rows: replay_late_drop(rows, "event_time", "publish_time", 0, 30, 20, ["player"], {"total": F.sum("score")}),
+    lambda rows: late_share(rows, "event_time", "publish_time", [0], 30, 20, ["player"]),
+    lambda rows: open_groups(rows, "event_time", "publish_time", 0, 30, 20, ["player"]),
+], ids=["late_drop", "late_share", "open_groups"])
+def test_replays_never_gather_their_rows_for_a_broadcast(spark, replay, tmp_path, capsys):
+    # The few made-up rows pass for a small table, as those of a well compressed large file do.
+    topic = _root(tmp_path)
+    _score_messages(spark, [(1, 5, "ann", 10, 0), (2, 65, "bob", 1, 15)]).write.parquet(topic)
+    replay(message_ops.ingest_scores(spark.read.parquet(topic)).valid).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [_batch" in line]
+    assert "SortMergeJoin" in joins[-1]
+
+
 def test_score_stream_late_drop_mode(spark, small_dir, tmp_path):
     root = _root(tmp_path)
     _stage_in_order(spark.read.parquet(f"{small_dir}/score_messages.parquet"), f"{root}/in", slices=6)
