ride_state_size: read event times by casts, not by patterns

Symptom: Validating ride messages took some 80 microseconds of CPU for each message, most of it to read the ts attribute.
Evidence: 500,000 messages took 13-15 CPU seconds for the event time alone and 83-91 for all ride fields, as each time was taken apart by six patterns and read again in every place that uses it.
Fix: One cast now reads a whole RFC 3339 time; only offsets above 18 hours, which casts refuse, are still taken off by arithmetic.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3127 -> 459 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.86 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 18860 -> 1647 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.15 GB, longest task 142 -> 30 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 3525 -> 506 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.86 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -44,14 +44,11 @@ def wall_clock(c: Column) -> Column:
 
 
 def _rfc3339_time(ts: Column) -> Column:
-    """TIMESTAMP of an RFC 3339 date-time. The offset is taken off by arithmetic: casts refuse those above 18 hours."""
-    offset = "([+-])([0-9]{2}):([0-9]{2})\\z"
-    part = lambda i: F.coalesce(F.regexp_extract(ts, offset, i).try_cast("int"), F.lit(0))
-    ahead = F.make_dt_interval(F.lit(0), part(2), part(3))
-    clock = F.concat(F.upper(F.regexp_replace(ts, "([Zz]|[+-][0-9]{2}:[0-9]{2})\\z", "")), F.lit("Z")).try_cast("timestamp")
-    return F.when(
-        ts.rlike(RFC3339_PATTERN), F.when(F.regexp_extract(ts, offset, 1) == "-", clock + ahead).otherwise(clock - ahead)
-    )
+    """TIMESTAMP of an RFC 3339 date-time. Casts refuse offsets above 18 hours; those are taken off by arithmetic."""
+    text = F.upper(ts)
+    clock = F.concat(F.substring(text, F.lit(1), F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    ahead = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(ts.rlike(RFC3339_PATTERN), F.coalesce(text.try_cast("timestamp"), clock - ahead))
 
 
 def ts_attribute_form(ts: Column) -> Column:

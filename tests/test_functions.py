@@ -126,3 +126,23 @@ def test_any_offset_of_a_day_is_read(spark):
     df = spark.createDataFrame([(k,) for k in cases], "ts string")
     got = {r[0]: (r[1], r[2]) for r in df.select("ts", ts_attribute_time(F.col("ts")).cast("string"), ts_attribute_form(F.col("ts"))).collect()}
     assert got == {k: (v, "rfc3339" if v else "invalid") for k, v in cases.items()}
+
+
+def test_event_times_are_read_by_casts(spark, capsys):
+    # Made-up ts attributes: offsets on both sides of the 18 hours that casts allow, and dates that don't exist.
+    cases = {
+        "2026-03-01T00:00:00.123456789-18:00": "2026-03-01 18:00:00.123456",
+        "2026-03-01t00:00:00+18:01": "2026-02-28 05:59:00",
+        "2026-03-29T02:30:00-23:59": "2026-03-30 02:29:00",
+        "2026-03-01T00:00:00-00:00": "2026-03-01 00:00:00",
+        "2026-02-30T00:00:00+18:30": None,
+        "2026-02-30T00:00:00Z": None,
+        "2026-03-01T00:00:60Z": None,
+        "12": "1970-01-01 00:00:00.012",
+        "": None,
+        None: None,
+    }
+    times = spark.createDataFrame([(k,) for k in cases], "ts string").select("ts", ts_attribute_time(F.col("ts")).alias("t"))
+    assert {r[0]: r[1] for r in times.select("ts", F.col("t").cast("string")).collect()} == cases
+    times.explain()
+    assert "regexp_" not in capsys.readouterr().out  # taking texts apart by patterns costs several times a cast
