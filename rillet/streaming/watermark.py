ride_late_drop_summary: compute the latest time of each minute once

Symptom: The summary parsed all ride messages three times, once for its rows and twice for the watermark.
Evidence: Three scans of the table stood in the executed plan. The watermark joins the minutes to their days; the inner join's null filter was pushed down to the input on one side only, so Spark could not see that both sides share a shuffle.
Fix: The minutes are joined to their days by a left join, and minutes without a time are dropped after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1845 -> 415 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.48 GB, longest task 57 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10141 -> 1228 s, shuffle 2.93 -> 2.92 GB, spill 0.03 -> 0.03 GB, read 4.30 -> 2.90 GB, longest task 154 -> 24 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1898 -> 374 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.48 GB, longest task 59 -> 20 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -82,13 +82,15 @@ def earlier_maximum(batched: DataFrame, value: Column) -> DataFrame:
 
     Minutes are ordered within their day and the days' maxima among each
     other, so one task never orders more than a day's minutes or a row per day.
+    An inner join would filter one of the two uses of the minutes down to the
+    input, and Spark would compute them twice.
     """
     minutes = batched.groupBy("_batch").agg(F.max(value).alias("_max")).withColumn("_day", floor_div(F.col("_batch"), 1440))
     days = minutes.groupBy("_day").agg(F.max("_max").alias("_day_max"))
     before = (Window.unboundedPreceding, -1)
     earlier_days = days.select("_day", F.max("_day_max").over(Window.orderBy("_day").rowsBetween(*before)).alias("_days_before"))
     same_day = F.max("_max").over(Window.partitionBy("_day").orderBy("_batch").rowsBetween(*before))
-    return minutes.withColumn("_today", same_day).join(earlier_days, "_day").select(
+    return minutes.withColumn("_today", same_day).join(earlier_days, "_day", "left").where("_batch IS NOT NULL").select(
         "_batch", "_max", F.greatest("_today", "_days_before").alias("_prior")
     )
 

@@ -235,6 +235,34 @@ def test_replays_never_gather_their_rows_for_a_broadcast(spark, replay, tmp_path
     assert "SortMergeJoin" in joins[-1]
 
 
+@pytest.mark.parametrize("replay, scans", [
+    (lambda rows: replay_late_drop(rows, "event_time", "publish_time", 0, 30, 20, ["player"], {"total": F.sum("score")}), 2),
+    (lambda rows: late_share(rows, "event_time", "publish_time", [0], 30, 20, ["player"]), 2),
+], ids=["late_drop", "late_share"])
+def test_replays_parse_their_messages_no_more_than_needed(spark, replay, scans, tmp_path, capsys):
+    topic = _root(tmp_path)
+    _score_messages(spark, [(1, 5, "ann", 10, 0), (2, 65, "bob", 1, 15)]).write.parquet(topic)
+    result = replay(message_ops.ingest_scores(spark.read.parquet(topic)).valid)
+    result.collect()
+    result.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == scans
+
+
+def test_rows_without_arrival_time_only_move_the_watermark(spark):
+    # Made-up scores. The first never arrived, so it counts nowhere, but the watermark starts from its time.
+    at = lambda s: None if s is None else BASE + timedelta(seconds=s)
+    rows = spark.createDataFrame(
+        [("ann", 1, at(None), at(100)), ("ann", 2, at(65), at(5)), ("bob", 4, at(70), at(95)), (None, 8, at(130), at(119))],
+        "player string, score long, publish_time timestamp, event_time timestamp",
+    )
+    totals = replay_late_drop(rows, "event_time", "publish_time", 0, 30, 30, ["player"], {"total": F.sum("score")})
+    assert {(r["player"], r["total"]) for r in totals.collect()} == {("bob", 4), (None, 8)}
+    shares = late_share(rows, "event_time", "publish_time", [0], 30, 30, ["player"])
+    assert {(r["player"], r["messages"], r["dropped_all"]) for r in shares.collect()} == {("ann", 1, 1), ("bob", 1, 0), (None, 1, 0)}
+    state = open_groups(rows, "event_time", "publish_time", 0, 30, 30, ["player"])
+    assert [r["open_groups"] for r in state.orderBy("batch_start").collect()] == [1, 2]
+
+
 def test_score_stream_late_drop_mode(spark, small_dir, tmp_path):
     root = _root(tmp_path)
     _stage_in_order(spark.read.parquet(f"{small_dir}/score_messages.parquet"), f"{root}/in", slices=6)
