ride_trips_job: read only the needed fields of messages, in compiled code

Symptom: The job spent most of its CPU time on reading fields from parsed ride messages.
Evidence: All fields, also unused ones, were computed inside a generator, which Spark interprets row by row and cannot prune. Each payload was also parsed twice to find text behind it.
Fix: Payloads are parsed and fields read in plain projections. The second parse is left to payloads with a closing bracket, the only ones that need it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1360 -> 359 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 65 -> 12 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 7049 -> 1248 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 157 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1283 -> 341 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -5,7 +5,8 @@ object: double quotes, no trailing text, no duplicate keys, no NaN/Infinity.
 Spark's variant parser already rejects single quotes, NaN and duplicate keys,
 but it stops after the first complete value, so trailing text is caught by
 parsing the payload wrapped two ways: as ``[payload]`` (which must hold one
-element) and as ``{"k": payload}``. Any trailing text breaks at least one.
+element) and as ``{"k": payload}``. Any trailing text breaks at least one. Only
+a payload with a closing bracket can end the list early and needs the second parse.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 MALFORMED = "malformed JSON"
 
-# Leading white space JSON allows before a value, then an opening brace.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# White space that JSON allows before a value.
+_WHITE_SPACE = " \t\n\r"
 
 
 def payload_text(value: Column) -> Column:
@@ -25,49 +26,33 @@ def payload_text(value: Column) -> Column:
 
 
 def with_object(df: DataFrame, value: str = "value", name: str = "_obj") -> DataFrame:
-    """``df`` plus a VARIANT column ``name`` holding ``{"k": payload}`` when the bytes in
+    """``df`` plus a VARIANT column ``name`` holding ``[payload]`` when the bytes in
     ``value`` are one strict JSON object, else null.
 
-    Keys of the object are then read with :func:`field` as ``$.k.<key>``. Both
-    parses happen inside a generator, so each runs once per row: Catalyst
-    neither inlines them into later expressions nor pushes filters below them.
+    Keys of the object are then read with :func:`field` as ``$[0].<key>``. The
+    parsed payload passes through a generator, so it is parsed once per row:
+    Catalyst neither inlines the parse into later expressions nor pushes filters
+    below it. The parse itself stays outside, where Spark compiles it and counts
+    the width of a variant (2 KB) in when it guesses the size of the rows; fields
+    read from it would else pass for a table small enough to broadcast.
     """
     text = F.col(value).cast("string")
-    parsed = df.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_listed"),
-                    F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).alias("_wrapped"),
-                )
-            )
-        ),
-    )
-    listed = F.col("_listed")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     ok = (
         F.is_valid_utf8(text)
-        & text.rlike(_OBJECT_START)
+        & F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
         & listed.isNotNull()
         & F.try_variant_get(listed, "$[1]", "variant").isNull()
+        & (~text.contains("]") | wrapped.isNotNull())
     )
-    return parsed.withColumn(name, F.when(ok, F.col("_wrapped"))).drop("_listed", "_wrapped")
-
-
-def with_fields(df: DataFrame, kept: list[str], fields: list[Column]) -> DataFrame:
-    """The ``kept`` columns of ``df`` and the named ``fields`` read from its parsed payloads.
-
-    The fields come out of a generator of their own. Spark guesses the size of
-    rows from the widths of their columns and takes a variant for 2 KB, so
-    fields selected from beside one would pass for a fiftieth of their size,
-    and joins would broadcast tables that no single machine can hold.
-    """
-    return df.select(*kept, F.inline(F.array(F.struct(*fields))))
+    parsed = df.withColumn("_parsed", F.when(ok, listed))
+    return parsed.select("*", F.inline(F.array(F.struct(F.col("_parsed").alias(name))))).drop("_parsed")
 
 
 def field(obj: Column, key: str) -> Column:
     """The variant value of ``key`` in a parsed object; SQL null when the key is absent."""
-    return F.try_variant_get(obj, f"$.k.{key}", "variant")
+    return F.try_variant_get(obj, f"$[0].{key}", "variant")
 
 
 def kind(v: Column) -> Column:

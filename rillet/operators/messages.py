@@ -66,19 +66,19 @@ def tag_rides(messages: DataFrame) -> DataFrame:
         F.when(event_time.isNull(), F.lit(INVALID_TS)),
     )
     ride_id = jsonmsg.field(obj, "ride_id")
-    number = lambda key: F.when(jsonmsg.is_json_number(jsonmsg.field(obj, key)), F.try_variant_get(obj, f"$.k.{key}", "double")).alias(key)
+    number = lambda key: F.when(jsonmsg.is_json_number(jsonmsg.field(obj, key)), F.try_variant_get(obj, f"$[0].{key}", "double")).alias(key)
     fields = [
         event_time.alias("event_time"),
         F.when(jsonmsg.is_json_string(ride_id), ride_id.cast("string")).alias("ride_id"),
-        F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
-        F.try_variant_get(obj, "$.k.timestamp", "string").alias("timestamp"),
-        F.try_variant_get(obj, "$.k.passenger_count", "bigint").alias("passenger_count"),
+        F.try_variant_get(obj, "$[0].ride_status", "string").alias("ride_status"),
+        F.try_variant_get(obj, "$[0].timestamp", "string").alias("timestamp"),
+        F.try_variant_get(obj, "$[0].passenger_count", "bigint").alias("passenger_count"),
         number("meter_increment"),
         number("latitude"),
         number("longitude"),
         error.alias("error"),
     ]
-    return jsonmsg.with_fields(messages, ["message_id", "publish_time", "value"], fields)
+    return messages.select("message_id", "publish_time", "value", *fields)
 
 
 def plain_status() -> Column:
@@ -111,11 +111,11 @@ def ride_payload_checks(messages: DataFrame) -> DataFrame:
     messages = jsonmsg.with_object(messages)
     obj = F.col("_obj")
     fields = [
-        F.try_variant_get(obj, "$.k.ride_status", "string").alias("ride_status"),
-        F.try_variant_get(obj, "$.k.timestamp", "string").alias("timestamp"),
-        F.try_variant_get(obj, "$.k.passenger_count", "bigint").alias("passenger_count"),
+        F.try_variant_get(obj, "$[0].ride_status", "string").alias("ride_status"),
+        F.try_variant_get(obj, "$[0].timestamp", "string").alias("timestamp"),
+        F.try_variant_get(obj, "$[0].passenger_count", "bigint").alias("passenger_count"),
     ]
-    return jsonmsg.with_fields(messages.where(jsonmsg.first_failure(obj, RIDE_KEYS).isNull()), ["message_id", "publish_time"], fields)
+    return messages.where(jsonmsg.first_failure(obj, RIDE_KEYS).isNull()).select("message_id", "publish_time", *fields)
 
 
 def ride_event_times(messages: DataFrame) -> DataFrame:
@@ -139,19 +139,19 @@ def tag_scores(messages: DataFrame) -> DataFrame:
     """Every message with score fields, ``event_time`` from the payload and ``error``."""
     messages = jsonmsg.with_object(messages)
     obj = F.col("_obj")
-    seconds = F.try_variant_get(obj, "$.k.timestamp", "decimal(38,6)")
+    seconds = F.try_variant_get(obj, "$[0].timestamp", "decimal(38,6)")
     in_range = F.abs(seconds) < MAX_EPOCH_SECONDS
     error = F.coalesce(
         jsonmsg.first_failure(obj, SCORE_KEYS),
         F.when(~F.coalesce(in_range, F.lit(False)), F.lit("invalid value for 'timestamp'")),
     )
     fields = [
-        F.try_variant_get(obj, "$.k.player", "string").alias("player"),
-        F.try_variant_get(obj, "$.k.score", "bigint").alias("score"),
+        F.try_variant_get(obj, "$[0].player", "string").alias("player"),
+        F.try_variant_get(obj, "$[0].score", "bigint").alias("score"),
         F.when(in_range, F.timestamp_seconds(seconds)).alias("event_time"),
         error.alias("error"),
     ]
-    return jsonmsg.with_fields(messages, ["message_id", "publish_time", "value"], fields)
+    return messages.select("message_id", "publish_time", "value", *fields)
 
 
 def ingest_scores(messages: DataFrame, dedupe: bool = True) -> Routed:

@@ -173,3 +173,15 @@ def test_parsed_rides_are_not_taken_for_a_small_table(spark, data_root, report,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_only_the_fields_asked_for_are_read_from_strict_payloads(spark, capsys):
+    # Made-up payloads, some with text behind the object.
+    ok = b'{"timestamp": "t", "passenger_count": 1, "ride_status": "x", "stops": [[1], {"a": "]"}]}'
+    payloads = [(ok, None), (ok + b" \n", None), (ok + b"]", "malformed JSON"), (ok + b"], [{}", "malformed JSON"), (ok + b"}", "malformed JSON"),
+                (ok + b", {}", "malformed JSON"), (b"\x0b" + ok, "malformed JSON"), (b"[" + ok + b"]", "malformed JSON")]
+    tagged = messages.tag_rides(_messages(spark, payloads, [{"ts": "1772323596000"}]))
+    assert {r["message_id"]: r["error"] for r in tagged.collect()} == {i: e for i, (_, e) in enumerate(payloads)}
+    tagged.select("latitude").explain()
+    plan = capsys.readouterr().out
+    assert "$[0].latitude" in plan and "$[0].longitude" not in plan
